@@ -54,3 +54,13 @@ def record_hash(*cols: Column, sep: str = "", length: int = 16) -> Column:
     """MD5 of the values concatenated with ``sep`` (nulls as empty text)."""
     parts = [F.coalesce(_as_text(c), F.lit("")) for c in cols]
     return F.substring(F.md5(F.concat_ws(sep, *parts)), 1, length)
+
+
+def exact_key(*cols: Column, length: int = 16) -> Column:
+    """Hashed key of the values exactly as they are (case, padding and nulls kept).
+
+    The values are serialised as a JSON object with positional field names, so
+    different inputs give different text and, up to hash collisions, different keys.
+    """
+    named = [c.alias(f"k{i}") for i, c in enumerate(cols)]
+    return F.substring(F.md5(F.to_json(F.struct(*named))), 1, length)

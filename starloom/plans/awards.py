@@ -20,6 +20,7 @@ from starloom.functions.text import acronym, strip_all, upper_name
 from starloom.operators.pick import latest_version
 from starloom.operators.quality import orphan_report, star_validation
 from starloom.operators.ranking import average_rank, top_k_per_group
+from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import write_tables
 from starloom.sources.tables import read_table
@@ -194,9 +195,10 @@ def quarter_change(current: DataFrame) -> DataFrame:
 def vendor_movers(current: DataFrame, top: int = 5) -> DataFrame:
     """Vendors whose average-tie rank improved most from the prior to the latest fiscal year."""
     vt = _vendor_year_totals(current).where(F.col("fiscal_year").isNotNull())
-    latest = vt.agg(F.max("fiscal_year").alias("y"))
-    two = vt.join(F.broadcast(latest), (vt["fiscal_year"] == latest["y"]) | (vt["fiscal_year"] == latest["y"] - 1))
-    two = two.withColumn("_recent", F.col("fiscal_year") == F.col("y"))
+    y = scalar_row(vt, F.max("fiscal_year").alias("y"))["y"]
+    if y is None:
+        y = 0
+    two = vt.where(F.col("fiscal_year").isin(y, y - 1)).withColumn("_recent", F.col("fiscal_year") == y)
     ranked = two.withColumn("_rank", average_rank(["fiscal_year"], [("vendor_total", True)]))
     both = ranked.groupBy("vendor").agg(
         F.max(F.when(~F.col("_recent"), F.col("_rank"))).alias("prior_rank"),
@@ -276,10 +278,11 @@ def state_distribution(current: DataFrame) -> DataFrame:
 
 
 def _with_share_of_all(g: DataFrame, current: DataFrame) -> DataFrame:
-    grand = current.agg(F.sum("award_amount").alias("_grand"))
-    return g.join(F.broadcast(grand), how="left").withColumn(
-        "pct_of_total", F.when(F.col("_grand") != 0, F.col("total") / F.col("_grand") * 100)
-    ).drop("_grand")
+    grand = scalar_row(current, F.sum("award_amount").alias("grand"))["grand"]
+    g = g.withColumn("_grand", lit_or_null(grand, "double"))
+    return g.withColumn("pct_of_total", F.when(F.col("_grand") != 0, F.col("total") / F.col("_grand") * 100)).drop(
+        "_grand"
+    )
 
 
 def type_mix(current: DataFrame) -> DataFrame:
@@ -324,11 +327,11 @@ def freshness_gate(awards: DataFrame, as_of: dt.date, max_age_days: int = 730, t
 def value_sanity_gate(current: DataFrame, z_limit: float = 5.0) -> DataFrame:
     """Negative share and extreme z-score share of award amounts, penalty-scored."""
     vals = current.select(F.col("award_amount").alias("x")).where(F.col("x").isNotNull())
-    moments = vals.agg(F.avg("x").alias("mu"), F.stddev_samp("x").alias("sd"))
-    # The moments are one row; it is joined to every amount as a broadcast.
-    z = F.abs((F.col("x") - F.col("mu")) / F.col("sd"))
-    extreme = F.when((F.col("sd").isNull()) | (F.col("sd") == 0), F.lit(False)).otherwise(z > z_limit)
-    res = vals.join(F.broadcast(moments), how="inner").agg(
+    m = scalar_row(vals, F.avg("x").alias("mu"), F.stddev_samp("x").alias("sd"))
+    mu, sd = lit_or_null(m["mu"], "double"), lit_or_null(m["sd"], "double")
+    z = F.abs((F.col("x") - mu) / sd)
+    extreme = F.when(sd.isNull() | (sd == 0), F.lit(False)).otherwise(z > z_limit)
+    res = vals.agg(
         F.count(F.lit(1)).alias("n"),
         F.try_divide(F.count_if(F.col("x") < 0).cast("double"), F.count(F.lit(1)).cast("double")).alias("negative_share"),
         F.try_divide(F.count_if(extreme).cast("double"), F.count(F.lit(1)).cast("double")).alias("extreme_share"),
