@@ -110,3 +110,23 @@ def global_rank(
     ranked_values = numbered.select(F.col(value).alias("_rv"), r.alias(rank_col))
     joined = df.join(ranked_values, df[value].eqNullSafe(ranked_values["_rv"]), "left")
     return joined.drop("_rv")
+
+
+def rank_within(df: DataFrame, partition_by: Sequence[str], value: str, descending: bool = True, rank_col: str = "rank") -> DataFrame:
+    """Min-tie rank of ``value`` within each group: 1 + rows of the group with a better value.
+
+    The window runs over distinct (group, value) pairs with their row counts, so
+    a group holding a third of all rows still sends only its distinct values
+    to one task; ranks are joined back on (group, value), null-safe.
+    """
+    keys = list(partition_by) + [value]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    c = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    w = Window.partitionBy(*partition_by).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.withColumn(rank_col, F.coalesce(F.sum("_cnt").over(w), F.lit(0)) + 1)
+    ranks = ranks.select(*[F.col(k).alias(f"_r_{k}") for k in keys], rank_col)
+    cond = None
+    for k in keys:
+        e = df[k].eqNullSafe(ranks[f"_r_{k}"])
+        cond = e if cond is None else cond & e
+    return df.join(ranks, cond, "left").drop(*[f"_r_{k}" for k in keys])
