@@ -62,6 +62,13 @@ def duck_rows(sql: str, base_dir: str, tables: list[str]) -> list[tuple]:
 
 
 def _norm(v):
+    import datetime as dt
+    import decimal
+
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -1,0 +1,55 @@
+"""Jobs against their reference SQL, on the regular tables and on the odd ones
+(nulls, repeated rows, repeated keys)."""
+
+import pytest
+
+from starloom.plans import (
+    filings, filings_sql, grid, grid_sql, media, media_sql, prescriptions, prescriptions_sql, sports, sports_sql,
+)
+from tests.conftest import check_against_sql
+
+CASES = [
+    (filings.restatement_rate_job, filings_sql.RESTATEMENT_RATE, ["filing_facts"]),
+    (filings.unit_consistency_job, filings_sql.UNIT_CONSISTENCY, ["filing_facts"]),
+    (filings.period_logic_job, filings_sql.PERIOD_LOGIC, ["filing_facts"]),
+    (filings.metric_coverage_gate_job, filings_sql.METRIC_COVERAGE_GATE, ["filing_facts"]),
+    (filings.headline_metrics_job, filings_sql.HEADLINE_METRICS, ["filing_facts"]),
+    (filings.latest_year_metrics_job, filings_sql.LATEST_YEAR_METRICS, ["filing_facts"]),
+    (filings.dense_company_ids_job, filings_sql.DENSE_COMPANY_IDS, ["filing_facts"]),
+    (prescriptions.prescriber_summary_job, prescriptions_sql.PRESCRIBER_SUMMARY, ["prescriptions"]),
+    (prescriptions.drug_utilization_job, prescriptions_sql.DRUG_UTILIZATION, ["prescriptions"]),
+    (prescriptions.opioid_prescribers_job, prescriptions_sql.OPIOID_PRESCRIBERS, ["prescriptions"]),
+    (prescriptions.specialty_summary_job, prescriptions_sql.SPECIALTY_SUMMARY, ["prescriptions"]),
+    (prescriptions.state_summary_job, prescriptions_sql.STATE_SUMMARY, ["prescriptions"]),
+    (prescriptions.specialty_year_view_job, prescriptions_sql.SPECIALTY_YEAR_VIEW, ["prescriptions"]),
+    (prescriptions.suppression_gate_job, prescriptions_sql.SUPPRESSION_GATE, ["prescriptions"]),
+    (grid.demand_by_authority_job, grid_sql.DEMAND_BY_AUTHORITY, ["grid_readings"]),
+    (grid.generation_mix_job, grid_sql.GENERATION_MIX, ["grid_readings"]),
+    (grid.renewable_share_job, grid_sql.RENEWABLE_SHARE, ["grid_readings"]),
+    (grid.hourly_profile_job, grid_sql.HOURLY_PROFILE, ["grid_readings"]),
+    (grid.regional_summary_job, grid_sql.REGIONAL_SUMMARY, ["grid_readings"]),
+    (grid.daily_penetration_job, grid_sql.DAILY_PENETRATION, ["grid_readings"]),
+    (grid.regional_demand_hourly_job, grid_sql.REGIONAL_DEMAND_HOURLY, ["grid_readings"]),
+    (grid.forecast_accuracy_job, grid_sql.FORECAST_ACCURACY, ["grid_readings"]),
+    (grid.gap_report_job, grid_sql.GAP_REPORT, ["grid_readings"]),
+    (sports.team_performance_job, sports_sql.TEAM_PERFORMANCE, ["matches"]),
+    (sports.team_season_view_job, sports_sql.TEAM_SEASON_VIEW, ["matches"]),
+    (sports.betting_trends_job, sports_sql.BETTING_TRENDS, ["matches"]),
+    (sports.scoring_trends_job, sports_sql.SCORING_TRENDS, ["matches"]),
+    (sports.upset_rate_job, sports_sql.UPSET_RATE, ["matches"]),
+    (media.popularity_ranks_job, media_sql.POPULARITY_RANKS, ["titles"]),
+    (media.content_by_type_job, media_sql.CONTENT_BY_TYPE, ["titles"]),
+    (media.titles_by_decade_job, media_sql.TITLES_BY_DECADE, ["titles"]),
+    (media.top_rated_films_job, media_sql.TOP_RATED_FILMS, ["titles"]),
+]
+IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
+
+
+@pytest.mark.parametrize("job,sql,tables", CASES, ids=IDS)
+def test_matches_sql(spark, sf_small, job, sql, tables):
+    check_against_sql(spark, job, sql, sf_small, tables)
+
+
+@pytest.mark.parametrize("job,sql,tables", CASES, ids=IDS)
+def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql, tables):
+    check_against_sql(spark, job, sql, odd_dir, tables)
