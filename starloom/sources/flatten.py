@@ -37,3 +37,38 @@ def malformed_count(docs: DataFrame, text_col: str = "value") -> DataFrame:
     return docs.agg(
         F.count_if(F.json_object_keys(F.col(text_col)).isNull()).alias("malformed"), F.count(F.lit(1)).alias("documents")
     )
+
+
+_COMPETITOR = (
+    "struct<homeAway: string, score: string, team: struct<id: string, displayName: string>, "
+    "moneyline: int>"
+)
+SCOREBOARD_SCHEMA = (
+    "league string, events array<struct<id: string, date: string, status: struct<type: struct<name: string>>, "
+    f"competitions: array<struct<neutralSite: boolean, attendance: int, venue: struct<id: string, fullName: string>, "
+    f"competitors: array<{_COMPETITOR}>, odds: array<struct<spread: double, overUnder: double>>>>>>"
+)
+
+
+def scoreboard_games(docs: DataFrame, text_col: str = "value", final_only: bool = True) -> DataFrame:
+    """One row per game from scoreboard documents: first competition, home and away sides, first odds entry."""
+    d = docs.where(F.json_object_keys(F.col(text_col)).isNotNull()).select(F.from_json(F.col(text_col), SCOREBOARD_SCHEMA).alias("d"))
+    ev = d.select(F.col("d.league").alias("league"), F.explode("d.events").alias("e"))
+    comp = F.try_element_at(F.col("e.competitions"), F.lit(1))
+    ev = ev.select("league", "e", comp.alias("c"))
+
+    def side(which: str):
+        return F.try_element_at(F.filter(F.col("c.competitors"), lambda x: x["homeAway"] == which), F.lit(1))
+
+    odds = F.try_element_at(F.col("c.odds"), F.lit(1))
+    out = ev.select(
+        F.col("e.id").alias("game_id"), "league", F.col("e.date").alias("date"), F.col("e.status.type.name").alias("status"),
+        side("home")["team"]["id"].alias("home_team_id"), side("home")["team"]["displayName"].alias("home_team_name"),
+        side("away")["team"]["id"].alias("away_team_id"), side("away")["team"]["displayName"].alias("away_team_name"),
+        F.col("c.venue.id").alias("venue_id"), F.col("c.venue.fullName").alias("venue_name"),
+        side("home")["score"].try_cast("int").alias("home_score"), side("away")["score"].try_cast("int").alias("away_score"),
+        F.col("c.attendance").alias("attendance"), F.col("c.neutralSite").alias("is_neutral_site"),
+        odds["spread"].alias("spread"), odds["overUnder"].alias("over_under"),
+        side("home")["moneyline"].alias("home_moneyline"), side("away")["moneyline"].alias("away_moneyline"),
+    )
+    return out.where(F.col("status") == "STATUS_FINAL") if final_only else out
