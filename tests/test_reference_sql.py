@@ -4,7 +4,8 @@
 import pytest
 
 from starloom.plans import (
-    filings, filings_sql, grid, grid_sql, media, media_sql, prescriptions, prescriptions_sql, sports, sports_sql,
+    crypto, crypto_sql, filings, filings_sql, games, games_sql, grid, grid_sql, media, media_sql, ops, ops_sql,
+    prescriptions, prescriptions_sql, sports, sports_sql,
 )
 from tests.conftest import check_against_sql
 
@@ -41,6 +42,21 @@ CASES = [
     (media.content_by_type_job, media_sql.CONTENT_BY_TYPE, ["titles"]),
     (media.titles_by_decade_job, media_sql.TITLES_BY_DECADE, ["titles"]),
     (media.top_rated_films_job, media_sql.TOP_RATED_FILMS, ["titles"]),
+    (crypto.market_overview_job, crypto_sql.MARKET_OVERVIEW, ["coin_history"]),
+    (crypto.cap_tiers_job, crypto_sql.CAP_TIERS, ["coin_history"]),
+    (crypto.category_summary_job, crypto_sql.CATEGORY_SUMMARY, ["coin_history"]),
+    (crypto.dominance_daily_job, crypto_sql.DOMINANCE_DAILY, ["coin_history"]),
+    (crypto.top_movers_job, crypto_sql.TOP_MOVERS, ["coin_history"]),
+    (crypto.volatility_30d_job, crypto_sql.VOLATILITY_30D, ["coin_history"]),
+    (ops.stuck_jobs_job, ops_sql.STUCK_JOBS, ["service_events"]),
+    (ops.audit_log_query_job, ops_sql.AUDIT_LOG_QUERY, ["service_events"]),
+    (ops.run_log_summary_job, ops_sql.RUN_LOG_SUMMARY, ["service_events"]),
+    (games.player_metrics_job, games_sql.PLAYER_METRICS, ["games"]),
+    (games.critic_bands_job, games_sql.CRITIC_BANDS, ["games"]),
+    (games.review_metrics_job, games_sql.REVIEW_METRICS, ["games"]),
+    (games.financials_job, games_sql.FINANCIALS, ["games"]),
+    (games.top_revenue_job, games_sql.TOP_REVENUE, ["games"]),
+    (games.genre_leaders_job, games_sql.GENRE_LEADERS, ["games"]),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
