@@ -5,7 +5,7 @@ import pytest
 
 from starloom.plans import (
     crypto, crypto_sql, filings, filings_sql, games, games_sql, grid, grid_sql, media, media_sql, ops, ops_sql,
-    prescriptions, prescriptions_sql, sports, sports_sql,
+    prescriptions, prescriptions_sql, sports, sports_sql, vulns, vulns_sql,
 )
 from tests.conftest import check_against_sql
 
@@ -57,6 +57,9 @@ CASES = [
     (games.financials_job, games_sql.FINANCIALS, ["games"]),
     (games.top_revenue_job, games_sql.TOP_REVENUE, ["games"]),
     (games.genre_leaders_job, games_sql.GENRE_LEADERS, ["games"]),
+    (vulns.priority_top_job, vulns_sql.PRIORITY_TOP, ["cves", "cve_signals"]),
+    (vulns.severity_kpis_job, vulns_sql.SEVERITY_KPIS, ["cves", "cve_signals"]),
+    (vulns.top_weaknesses_job, vulns_sql.TOP_WEAKNESSES, ["cves", "cve_signals"]),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
