@@ -24,14 +24,6 @@ def _sort_cols(order: Sequence[OrderItem]) -> list[Column]:
     return out
 
 
-def average_rank(partition_by: Sequence[str], order: Sequence[OrderItem]) -> Column:
-    """Rank where tied rows share the mean of their 1-based positions."""
-    w = Window.partitionBy(*partition_by).orderBy(*_sort_cols(order))
-    tie_cols = [F.col(i) if isinstance(i, str) else i for i, _ in order]
-    ties = F.count(F.lit(1)).over(Window.partitionBy(*partition_by, *tie_cols))
-    return F.rank().over(w) + (ties - 1) / 2.0
-
-
 def top_k_per_group(df: DataFrame, partition_by: Sequence[str], order: Sequence[OrderItem], k: int) -> DataFrame:
     """The first ``k`` rows of each group under a total ``order``.
 
@@ -87,46 +79,85 @@ def dense_ids(
     return out.drop("_mid", "_part", "_pos", "_offset", "_woffset", "_wlocal")
 
 
-def global_rank(
-    df: DataFrame, value: str, descending: bool = True, method: str = "min", rank_col: str = "rank"
+def rank_within(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    value: str,
+    descending: bool = True,
+    rank_col: str = "rank",
+    method: str = "min",
 ) -> DataFrame:
-    """Rank all rows by one column without a single-task window; nulls rank last.
+    """Rank ``value`` within each group without a per-group single-task window.
 
-    ``method`` is ``min`` (ties share the lowest rank), ``dense`` or ``average``.
-    Distinct values are counted, numbered in order with :func:`dense_ids` (which
-    also sums the rows before each value) and joined back on the value; a hot
-    value is handled by the adaptive skew join.
+    ``method`` is ``min`` (ties share the lowest rank), ``dense`` or ``average``
+    (ties share the mean of their positions); nulls rank last. Distinct
+    (group, value) pairs are counted, numbered in (group, value) order by
+    :func:`dense_ids` with running row counts, and each group's starting count
+    is subtracted; the ranks are joined back on (group, value), null-safe.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    numbered = dense_ids(counts, [(value, descending)], id_col="_dense", weight="_cnt", before_col="_before")
+    keys = list(partition_by) + [value]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    order = [(k, False) for k in partition_by] + [(value, descending)]
+    numbered = dense_ids(counts, order, id_col="_dense", weight="_cnt", before_col="_before")
+    if partition_by:
+        # One row per group: where each group's numbering starts.
+        starts = numbered.groupBy(*partition_by).agg(F.min("_before").alias("_start"), F.min("_dense").alias("_first"))
+        starts = starts.withColumnsRenamed({k: f"_s_{k}" for k in partition_by})
+        numbered = numbered.join(starts, _all_eq(numbered, partition_by), "inner")
+    else:
+        numbered = numbered.withColumn("_start", F.lit(0)).withColumn("_first", F.lit(1))
+    before = F.col("_before") - F.col("_start")
     if method == "min":
-        r = F.col("_before") + 1
+        r = before + 1
     elif method == "dense":
-        r = F.col("_dense")
+        r = F.col("_dense") - F.col("_first") + 1
     elif method == "average":
-        r = F.col("_before") + (F.col("_cnt") + 1) / 2.0
+        r = before + (F.col("_cnt") + 1) / 2.0
     else:
         raise ValueError(f"unknown rank method {method!r}")
-    ranked_values = numbered.select(F.col(value).alias("_rv"), r.alias(rank_col))
-    joined = df.join(ranked_values, df[value].eqNullSafe(ranked_values["_rv"]), "left")
-    return joined.drop("_rv")
-
-
-def rank_within(df: DataFrame, partition_by: Sequence[str], value: str, descending: bool = True, rank_col: str = "rank") -> DataFrame:
-    """Min-tie rank of ``value`` within each group: 1 + rows of the group with a better value.
-
-    The window runs over distinct (group, value) pairs with their row counts, so
-    a group holding a third of all rows still sends only its distinct values
-    to one task; ranks are joined back on (group, value), null-safe.
-    """
-    keys = list(partition_by) + [value]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    c = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    w = Window.partitionBy(*partition_by).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.withColumn(rank_col, F.coalesce(F.sum("_cnt").over(w), F.lit(0)) + 1)
-    ranks = ranks.select(*[F.col(k).alias(f"_r_{k}") for k in keys], rank_col)
+    ranks = numbered.select(*[F.col(k).alias(f"_r_{k}") for k in keys], r.alias(rank_col))
     cond = None
     for k in keys:
         e = df[k].eqNullSafe(ranks[f"_r_{k}"])
         cond = e if cond is None else cond & e
     return df.join(ranks, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def _all_eq(numbered: DataFrame, partition_by: Sequence[str]) -> Column:
+    cond = None
+    for k in partition_by:
+        e = numbered[k].eqNullSafe(F.col(f"_s_{k}"))
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def global_rank(
+    df: DataFrame, value: str, descending: bool = True, method: str = "min", rank_col: str = "rank"
+) -> DataFrame:
+    """Rank all rows by one column without a single-task window; nulls rank last."""
+    return rank_within(df, [], value, descending, rank_col, method)
+
+
+def exact_percentiles(df: DataFrame, value: str, quantiles: Sequence[float]) -> list[float | None]:
+    """Exact percentiles of a column (linear interpolation between order statistics).
+
+    The values are numbered in sorted order by :func:`dense_ids`, so no task
+    holds more than its range partition; only the few order statistics the
+    quantiles need reach the driver.
+    """
+    import math
+
+    vals = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    n = vals.count()
+    if n == 0:
+        return [None for _ in quantiles]
+    wanted = set()
+    spots = []
+    for q in quantiles:
+        pos = q * (n - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        spots.append((pos, lo, hi))
+        wanted |= {lo + 1, hi + 1}
+    numbered = dense_ids(vals, [("_v", False)], id_col="_order_pos")
+    got = {r["_order_pos"]: r["_v"] for r in numbered.where(F.col("_order_pos").isin(sorted(wanted))).collect()}
+    return [got[lo + 1] + (pos - lo) * (got[hi + 1] - got[lo + 1]) for pos, lo, hi in spots]

@@ -19,7 +19,7 @@ from starloom.functions.keys import folded_key
 from starloom.functions.text import acronym, strip_all, upper_name
 from starloom.operators.pick import latest_version
 from starloom.operators.quality import orphan_report, star_validation
-from starloom.operators.ranking import average_rank, top_k_per_group
+from starloom.operators.ranking import exact_percentiles, rank_within, top_k_per_group
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import write_tables
@@ -199,7 +199,7 @@ def vendor_movers(current: DataFrame, top: int = 5) -> DataFrame:
     if y is None:
         y = 0
     two = vt.where(F.col("fiscal_year").isin(y, y - 1)).withColumn("_recent", F.col("fiscal_year") == y)
-    ranked = two.withColumn("_rank", average_rank(["fiscal_year"], [("vendor_total", True)]))
+    ranked = rank_within(two, ["fiscal_year"], "vendor_total", descending=True, rank_col="_rank", method="average")
     both = ranked.groupBy("vendor").agg(
         F.max(F.when(~F.col("_recent"), F.col("_rank"))).alias("prior_rank"),
         F.max(F.when(F.col("_recent"), F.col("_rank"))).alias("recent_rank"),
@@ -212,13 +212,16 @@ def vendor_movers(current: DataFrame, top: int = 5) -> DataFrame:
 
 
 def summary_stats(current: DataFrame) -> DataFrame:
-    """One-row distribution of award amounts with award, vendor and agency counts."""
+    """One-row distribution of award amounts with award, vendor and agency counts.
+
+    Quantiles are exact order statistics computed by a distributed sort, so no
+    single task holds every distinct amount.
+    """
     a = F.col("award_amount")
-    q = F.percentile(a, [0.5, 0.25, 0.75, 0.95])
+    median, p25, p75, p95 = exact_percentiles(current, "award_amount", [0.5, 0.25, 0.75, 0.95])
     return current.agg(
         F.sum(a).alias("total"),
         F.avg(a).alias("mean"),
-        q.alias("_q"),
         F.stddev_samp(a).alias("stddev"),
         F.min(a).alias("min"),
         F.max(a).alias("max"),
@@ -226,8 +229,8 @@ def summary_stats(current: DataFrame) -> DataFrame:
         F.count_distinct(upper_name(F.col("recipient_name"))).alias("vendors"),
         F.count_distinct("awarding_agency").alias("agencies"),
     ).select(
-        "total", "mean", F.col("_q")[0].alias("median"), "stddev", "min", "max",
-        F.col("_q")[1].alias("p25"), F.col("_q")[2].alias("p75"), F.col("_q")[3].alias("p95"),
+        "total", "mean", lit_or_null(median, "double").alias("median"), "stddev", "min", "max",
+        lit_or_null(p25, "double").alias("p25"), lit_or_null(p75, "double").alias("p75"), lit_or_null(p95, "double").alias("p95"),
         "awards", "vendors", "agencies",
     )
 

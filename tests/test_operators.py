@@ -104,3 +104,27 @@ def test_fingerprint_laws(spark):
     assert fingerprint(spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", 0)], "s string, n int")).first()["fingerprint"] != base
     swapped = spark.createDataFrame([("a", 1), ("a", 1), ("2", None), ("b", None)], "s string, n int")
     assert fingerprint(swapped).first()["fingerprint"] != base
+
+
+def test_rank_within_average_and_dense(spark):
+    rows = [("y1", "a", 10.0), ("y1", "b", 10.0), ("y1", "c", 5.0), ("y2", "a", 1.0), ("y2", "d", 3.0), ("y2", "e", 3.0), ("y2", "f", 3.0)]
+    df = spark.createDataFrame(rows, "g string, k string, v double")
+    avg = {(r["g"], r["k"]): r["rank"] for r in rank_within(df, ["g"], "v", method="average").collect()}
+    assert avg == {("y1", "a"): 1.5, ("y1", "b"): 1.5, ("y1", "c"): 3.0, ("y2", "d"): 2.0, ("y2", "e"): 2.0, ("y2", "f"): 2.0, ("y2", "a"): 4.0}
+    dense = {(r["g"], r["k"]): r["rank"] for r in rank_within(df, ["g"], "v", method="dense").collect()}
+    assert dense[("y1", "c")] == 2 and dense[("y2", "a")] == 2
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from starloom.operators.ranking import exact_percentiles
+
+    random.seed(11)
+    vals = [random.choice([None, random.uniform(-100, 100), 7.0]) for _ in range(777)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = exact_percentiles(df, "x", [0.0, 0.25, 0.5, 0.95, 1.0])
+    arr = np.array([v for v in vals if v is not None])
+    for g, q in zip(got, [0.0, 0.25, 0.5, 0.95, 1.0]):
+        assert abs(g - np.quantile(arr, q)) < 1e-9
+    assert exact_percentiles(df.where("x is null"), "x", [0.5]) == [None]
