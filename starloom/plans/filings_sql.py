@@ -90,3 +90,119 @@ DENSE_COMPANY_IDS = """
 WITH p AS (SELECT cik, min(filed) AS first_filed, count(*) AS facts FROM filing_facts GROUP BY cik)
 SELECT cik, row_number() OVER (ORDER BY first_filed, cik) AS company_id, first_filed, facts FROM p
 """
+
+_CATEGORY = """CASE
+    WHEN regexp_matches(lower(concept), 'revenue|sales|income|expense|cost|profit|loss|earning') THEN 'Income Statement'
+    WHEN regexp_matches(lower(concept), 'asset|cash|inventory|receivable|property|equipment') THEN 'Balance Sheet - Assets'
+    WHEN regexp_matches(lower(concept), 'liabilit|payable|debt|obligation') THEN 'Balance Sheet - Liabilities'
+    WHEN regexp_matches(lower(concept), 'equity|stock|retain|capital') THEN 'Balance Sheet - Equity'
+    WHEN regexp_matches(lower(concept), 'cashflow|operating|investing|financing') THEN 'Cash Flow'
+    WHEN regexp_matches(lower(concept), 'share|eps|dilut') THEN 'Per Share Data'
+    ELSE 'Other' END"""
+
+FACT_VIEW = f"""
+WITH d AS (SELECT DISTINCT * FROM filing_facts WHERE form IN ('10-K', '10-Q', '10-K/A', '10-Q/A') AND value IS NOT NULL),
+n AS (SELECT cik, company_name FROM (
+  SELECT cik, regexp_replace(entity_name, '^\\s+|\\s+$', '', 'g') AS company_name,
+    row_number() OVER (PARTITION BY cik ORDER BY filed DESC NULLS LAST, accession_number DESC NULLS LAST,
+                       regexp_replace(entity_name, '^\\s+|\\s+$', '', 'g')) AS rn FROM d) WHERE rn = 1)
+SELECT d.cik, n.company_name, concept, {_CATEGORY} AS metric_category,
+  CASE WHEN fiscal_period IS NOT NULL AND fiscal_year IS NOT NULL THEN fiscal_period || ' ' || fiscal_year END AS period_label,
+  unit, value, form, filed
+FROM d LEFT JOIN n ON d.cik = n.cik
+"""
+
+CLEAN_FACTS = """
+WITH d AS (SELECT DISTINCT * FROM filing_facts WHERE value IS NOT NULL AND end_date IS NOT NULL)
+SELECT cik, concept, CASE
+    WHEN concept IN ('Revenues', 'RevenueFromContractWithCustomerExcludingAssessedTax', 'SalesRevenueNet', 'RevenuesNetOfInterestExpense') THEN 'revenue'
+    WHEN concept IN ('CostOfGoodsAndServicesSold', 'CostOfRevenue', 'CostOfGoodsSold') THEN 'cost_of_revenue'
+    WHEN concept = 'GrossProfit' THEN 'gross_profit' WHEN concept IN ('OperatingIncomeLoss', 'OperatingIncome') THEN 'operating_income'
+    WHEN concept IN ('NetIncomeLoss', 'NetIncome', 'ProfitLoss') THEN 'net_income'
+    WHEN concept IN ('EarningsPerShareDiluted', 'EarningsPerShareBasic') THEN 'eps' WHEN concept = 'Assets' THEN 'assets'
+    WHEN concept = 'Liabilities' THEN 'liabilities'
+    WHEN concept IN ('StockholdersEquity', 'StockholdersEquityIncludingPortionAttributableToNoncontrollingInterest') THEN 'equity'
+    WHEN concept IN ('CashAndCashEquivalentsAtCarryingValue', 'Cash') THEN 'cash' WHEN concept = 'AssetsCurrent' THEN 'current_assets'
+    WHEN concept = 'LiabilitiesCurrent' THEN 'current_liabilities'
+    WHEN concept = 'NetCashProvidedByUsedInOperatingActivities' THEN 'operating_cash_flow'
+    WHEN concept = 'NetCashProvidedByUsedInInvestingActivities' THEN 'investing_cash_flow'
+    WHEN concept = 'NetCashProvidedByUsedInFinancingActivities' THEN 'financing_cash_flow'
+    WHEN concept = 'PaymentsToAcquirePropertyPlantAndEquipment' THEN 'capex' END AS metric,
+  unit, value, start_date, end_date,
+  CASE WHEN start_date IS NULL THEN 'instant' WHEN end_date - start_date < 100 THEN 'quarterly'
+       WHEN end_date - start_date < 400 THEN 'annual' ELSE 'multi-year' END AS period_type,
+  form, accession_number, filed
+FROM d
+"""
+
+COVERAGE_STATS = """
+WITH d AS (SELECT DISTINCT * FROM filing_facts),
+m AS (SELECT *, CASE
+    WHEN concept IN ('Revenues', 'RevenueFromContractWithCustomerExcludingAssessedTax', 'SalesRevenueNet') THEN 'revenue'
+    WHEN concept IN ('NetIncomeLoss', 'ProfitLoss') THEN 'net_income' WHEN concept = 'Assets' THEN 'total_assets'
+    WHEN concept = 'Liabilities' THEN 'total_liabilities' WHEN concept = 'StockholdersEquity' THEN 'equity'
+    WHEN concept = 'CashAndCashEquivalentsAtCarryingValue' THEN 'cash' WHEN concept = 'OperatingIncomeLoss' THEN 'operating_income'
+    WHEN concept = 'GrossProfit' THEN 'gross_profit' WHEN concept = 'EarningsPerShareBasic' THEN 'eps_basic'
+    WHEN concept = 'EarningsPerShareDiluted' THEN 'eps_diluted' END AS metric FROM d),
+t AS (SELECT count(DISTINCT cik) AS ciks, count(metric) / count(*) AS mapped_share FROM m)
+SELECT metric, count(DISTINCT cik) AS companies, count(DISTINCT cik) / ciks AS company_share, mapped_share
+FROM m, t WHERE metric IS NOT NULL GROUP BY metric, ciks, mapped_share
+"""
+
+OUTLIER_FACTS = """
+WITH d AS (SELECT DISTINCT * FROM filing_facts WHERE value IS NOT NULL),
+s AS (SELECT cik, concept, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev FROM d GROUP BY cik, concept)
+SELECT d.cik, d.concept, accession_number, end_date, value, n, mean, stddev, (value - mean) / stddev AS z
+FROM d JOIN s ON d.cik = s.cik AND d.concept = s.concept
+WHERE n >= 3 AND stddev > 0 AND abs((value - mean) / stddev) > 5
+"""
+
+COHORT_BENCHMARKS = """
+WITH d AS (SELECT DISTINCT * FROM filing_facts WHERE value IS NOT NULL AND fiscal_year IS NOT NULL AND unit = 'USD'),
+y AS (SELECT max(fiscal_year) AS y FROM d),
+m AS (SELECT d.*, CASE
+      WHEN concept IN ('Revenues', 'RevenueFromContractWithCustomerExcludingAssessedTax', 'SalesRevenueNet') THEN 'revenue'
+      WHEN concept IN ('NetIncomeLoss', 'ProfitLoss') THEN 'net_income' WHEN concept = 'Assets' THEN 'total_assets' END AS metric,
+    CASE concept WHEN 'RevenueFromContractWithCustomerExcludingAssessedTax' THEN 1 WHEN 'SalesRevenueNet' THEN 2
+                 WHEN 'ProfitLoss' THEN 1 ELSE 0 END AS alias_rank
+  FROM d, y WHERE d.fiscal_year = y.y),
+p AS (SELECT metric, value FROM (SELECT *, row_number() OVER (PARTITION BY metric, cik ORDER BY end_date DESC NULLS LAST,
+        filed DESC NULLS LAST, alias_rank, accession_number DESC NULLS LAST, value) AS rn FROM m WHERE metric IS NOT NULL) WHERE rn = 1)
+SELECT metric, (SELECT y FROM y) AS fiscal_year, count(*) AS companies, min(value) AS min, quantile_cont(value, 0.25) AS p25,
+  quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS p75, max(value) AS max, avg(value) AS mean,
+  stddev_samp(value) AS stddev
+FROM p GROUP BY metric
+"""
+
+PERIOD_KPIS = """
+WITH d AS (SELECT DISTINCT * FROM filing_facts WHERE value IS NOT NULL AND form IN ('10-K', '10-Q', '10-K/A', '10-Q/A')),
+m AS (SELECT *, CASE
+    WHEN concept IN ('Revenues', 'RevenueFromContractWithCustomerExcludingAssessedTax', 'SalesRevenueNet', 'RevenueNet') THEN 'revenue'
+    WHEN concept = 'GrossProfit' THEN 'gross' WHEN concept = 'OperatingIncomeLoss' THEN 'operating'
+    WHEN concept IN ('NetIncomeLoss', 'ProfitLoss') THEN 'net' WHEN concept = 'Assets' THEN 'assets'
+    WHEN concept = 'StockholdersEquity' THEN 'equity' WHEN concept = 'AssetsCurrent' THEN 'current_assets'
+    WHEN concept = 'LiabilitiesCurrent' THEN 'current_liabilities'
+    WHEN concept IN ('CashAndCashEquivalentsAtCarryingValue', 'Cash') THEN 'cash' WHEN concept = 'InventoryNet' THEN 'inventory'
+    WHEN concept IN ('DebtLongtermAndShorttermCombinedAmount', 'LongTermDebt') THEN 'debt' END AS metric,
+  CASE concept WHEN 'RevenueFromContractWithCustomerExcludingAssessedTax' THEN 1 WHEN 'SalesRevenueNet' THEN 2 WHEN 'RevenueNet' THEN 3
+               WHEN 'ProfitLoss' THEN 1 WHEN 'Cash' THEN 1 WHEN 'LongTermDebt' THEN 1 ELSE 0 END AS alias_rank FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY cik, fiscal_year, fiscal_period, metric ORDER BY alias_rank, end_date DESC NULLS LAST,
+        filed DESC NULLS LAST, accession_number DESC NULLS LAST, value) AS rn FROM m WHERE metric IS NOT NULL),
+w AS (SELECT cik, fiscal_year, fiscal_period,
+        max(CASE WHEN metric = 'revenue' THEN value END) AS revenue, max(CASE WHEN metric = 'gross' THEN value END) AS gross,
+        max(CASE WHEN metric = 'operating' THEN value END) AS operating, max(CASE WHEN metric = 'net' THEN value END) AS net,
+        max(CASE WHEN metric = 'assets' THEN value END) AS assets, max(CASE WHEN metric = 'equity' THEN value END) AS equity,
+        max(CASE WHEN metric = 'current_assets' THEN value END) AS ca, max(CASE WHEN metric = 'current_liabilities' THEN value END) AS cl,
+        max(CASE WHEN metric = 'cash' THEN value END) AS cash, max(CASE WHEN metric = 'inventory' THEN value END) AS inventory,
+        max(CASE WHEN metric = 'debt' THEN value END) AS debt
+      FROM r WHERE rn = 1 GROUP BY cik, fiscal_year, fiscal_period),
+k AS (SELECT cik, fiscal_year, fiscal_period,
+  round(gross / nullif(revenue, 0) * 100, 2) AS gross_margin, round(operating / nullif(revenue, 0) * 100, 2) AS operating_margin,
+  round(net / nullif(revenue, 0) * 100, 2) AS net_margin, round(net / nullif(assets, 0) * 100, 2) AS roa,
+  round(net / nullif(equity, 0) * 100, 2) AS roe, round(ca / nullif(cl, 0), 2) AS current_ratio,
+  round((ca - coalesce(inventory, 0)) / nullif(cl, 0), 2) AS quick_ratio, round(cash / nullif(cl, 0), 2) AS cash_ratio,
+  round(debt / nullif(equity, 0), 2) AS debt_to_equity, round(debt / nullif(assets, 0) * 100, 2) AS debt_to_assets,
+  round(equity / nullif(assets, 0) * 100, 2) AS equity_ratio FROM w)
+SELECT * FROM k WHERE coalesce(gross_margin, operating_margin, net_margin, roa, roe, current_ratio, quick_ratio, cash_ratio,
+  debt_to_equity, debt_to_assets, equity_ratio) IS NOT NULL
+"""

@@ -74,3 +74,11 @@ SELECT respondent, data_type, fueltype, first_period, last_period,
   observed_hours / (date_diff('hour', first_period, last_period) + 1) AS coverage
 FROM g
 """
+
+TOP_RENEWABLE_DAYS = _D + """,
+g AS (SELECT respondent, CAST(period AS DATE) AS day,
+        coalesce(sum(CASE WHEN fueltype IN ('SUN','WND','WAT','GEO','BIO','OTH') THEN value END), 0) AS ren, sum(value) AS total_mwh
+      FROM d WHERE data_type = 'generation' AND value IS NOT NULL GROUP BY 1, 2)
+SELECT respondent, day, ren / total_mwh * 100 AS renewable_pct, total_mwh FROM g WHERE total_mwh > 0
+ORDER BY renewable_pct DESC, respondent, day LIMIT 10
+"""

@@ -64,3 +64,18 @@ SELECT league, count(*) FILTER (WHERE priced) AS priced_games,
   avg(CASE WHEN spread IS NOT NULL THEN home_score - away_score + spread END) AS ats_margin
 FROM p GROUP BY league
 """
+
+HOME_ADVANTAGE = "WITH " + FINAL_GAMES + """
+SELECT league, count(*) AS games, count(*) FILTER (WHERE home_score > away_score) AS home_wins,
+  (count(*) FILTER (WHERE home_score > away_score)) * 100.0 / count(*) AS home_win_pct, avg(home_score - away_score) AS mean_margin
+FROM g WHERE NOT is_neutral_site GROUP BY ROLLUP (league)
+"""
+
+TEAM_KEYS = """
+WITH p AS (SELECT DISTINCT league, home_team_id AS team_id FROM matches UNION SELECT DISTINCT league, away_team_id FROM matches)
+SELECT league, team_id,
+  substr(md5(coalesce(lower(regexp_replace(league, '^\\s+|\\s+$', '', 'g')), '__NULL__') || '|' ||
+             coalesce(lower(regexp_replace(team_id, '^\\s+|\\s+$', '', 'g')), '__NULL__')), 1, 16) AS key_folded,
+  substr(md5(concat_ws('|', 'team', league, team_id)), 1, 16) AS key_tagged
+FROM p
+"""

@@ -60,6 +60,18 @@ CASES = [
     (vulns.priority_top_job, vulns_sql.PRIORITY_TOP, ["cves", "cve_signals"]),
     (vulns.severity_kpis_job, vulns_sql.SEVERITY_KPIS, ["cves", "cve_signals"]),
     (vulns.top_weaknesses_job, vulns_sql.TOP_WEAKNESSES, ["cves", "cve_signals"]),
+    (filings.fact_view_job, filings_sql.FACT_VIEW, ["filing_facts"]),
+    (filings.clean_facts_job, filings_sql.CLEAN_FACTS, ["filing_facts"]),
+    (filings.coverage_stats_job, filings_sql.COVERAGE_STATS, ["filing_facts"]),
+    (filings.outlier_facts_job, filings_sql.OUTLIER_FACTS, ["filing_facts"]),
+    (filings.cohort_benchmarks_job, filings_sql.COHORT_BENCHMARKS, ["filing_facts"]),
+    (filings.period_kpis_job, filings_sql.PERIOD_KPIS, ["filing_facts"]),
+    (media.genre_analysis_job, media_sql.GENRE_ANALYSIS, ["titles"]),
+    (media.rating_bins_job, media_sql.RATING_BINS, ["titles"]),
+    (media.talent_leaders_job, media_sql.TALENT_LEADERS, ["titles", "credits"]),
+    (grid.top_renewable_days_job, grid_sql.TOP_RENEWABLE_DAYS, ["grid_readings"]),
+    (sports.home_advantage_job, sports_sql.HOME_ADVANTAGE, ["matches"]),
+    (sports.team_keys_job, sports_sql.TEAM_KEYS, ["matches"]),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
