@@ -22,7 +22,7 @@ from starloom.operators.quality import orphan_report, star_validation
 from starloom.operators.ranking import exact_percentiles, rank_within, top_k_per_group
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
-from starloom.sources.sinks import write_tables
+from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
 
 # Recipient type by the first keyword found in the recipient name (case-insensitive).
@@ -115,8 +115,8 @@ def validate(star: dict[str, DataFrame]) -> DataFrame:
 def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build, validate and write the awards star; returns the written fact."""
     configure(spark)
-    star = model(current_awards(read_table(spark, base_dir, "awards")))
     out = output_dir(spark, "awards_star_schema")
+    star = model(stage(current_awards(read_table(spark, base_dir, "awards")), out))
     write_tables({**star, "validation": validate(star)}, out)
     return spark.read.parquet(f"{out}/fact_awards")
 

@@ -16,7 +16,7 @@ from starloom.operators.pick import order_key, pick_per_key
 from starloom.operators.ranking import top_k_per_group
 from starloom.operators.scalars import scalar_row
 from starloom.session import configure, output_dir
-from starloom.sources.sinks import write_tables
+from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
 
 # Asset classes by upper-cased symbol.
@@ -56,8 +56,12 @@ def asset_category(symbol: Column, platform: Column) -> Column:
 # ---------------------------------------------------------------- star
 
 
-def model(history: DataFrame) -> dict[str, DataFrame]:
-    bars = daily_bars(history)
+def model(history: DataFrame, prepared: bool = False) -> dict[str, DataFrame]:
+    """Asset, category and day dimensions, the category bridge and the daily OHLCV fact.
+
+    ``prepared`` means ``history`` already holds one bar per coin and day.
+    """
+    bars = history if prepared else daily_bars(history)
     latest = pick_per_key(bars, ["coin_id"], [("day", True)], ["symbol", "name", "platform", "categories"])
     assets = latest.withColumn("asset_category", asset_category(F.col("symbol"), F.col("platform"))).withColumn(
         "asset_key", exact_key(F.col("coin_id"))
@@ -83,8 +87,8 @@ def model(history: DataFrame) -> dict[str, DataFrame]:
 
 def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the crypto star, the fact partitioned by month; returns the fact."""
-    star = model(load(spark, base_dir))
     out = output_dir(spark, "crypto_star_schema")
+    star = model(stage(daily_bars(load(spark, base_dir)), out), prepared=True)
     write_tables(star, out, partition_by={"fact_ohlcv": ["month"]})
     return spark.read.parquet(f"{out}/fact_ohlcv").drop("month")
 

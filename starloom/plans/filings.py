@@ -20,7 +20,7 @@ from starloom.operators.quality import star_validation, weighted_score
 from starloom.operators.ranking import dense_ids
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
-from starloom.sources.sinks import write_tables
+from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
 
 # Periodic report forms and their amendments.
@@ -179,9 +179,12 @@ def company_names(facts: DataFrame) -> DataFrame:
     )
 
 
-def model(facts: DataFrame) -> dict[str, DataFrame]:
-    """Company, metric and period dimensions and the financial fact."""
-    f = periodic_facts(facts)
+def model(facts: DataFrame, prepared: bool = False) -> dict[str, DataFrame]:
+    """Company, metric and period dimensions and the financial fact.
+
+    ``prepared`` means ``facts`` already holds only periodic facts without repeats.
+    """
+    f = facts if prepared else periodic_facts(facts)
     base = (
         f.withColumn("company_key", exact_key(F.col("cik")))
         .withColumn("metric_key", exact_key(F.col("taxonomy"), F.col("concept")))
@@ -218,8 +221,8 @@ def validate(star: dict[str, DataFrame]) -> DataFrame:
 
 def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build, validate and write the filings star; returns the written fact."""
-    star = model(load(spark, base_dir))
     out = output_dir(spark, "filings_star_schema")
+    star = model(stage(periodic_facts(load(spark, base_dir)), out), prepared=True)
     write_tables({**star, "validation": validate(star)}, out)
     return spark.read.parquet(f"{out}/fact_financials")
 

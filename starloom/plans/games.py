@@ -18,7 +18,7 @@ from starloom.operators.ranking import top_k_per_group
 from starloom.operators.scalars import scalar_row
 from starloom.operators.upsert import merge_batch, read_current
 from starloom.session import configure, output_dir
-from starloom.sources.sinks import write_tables
+from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
 
 REVENUE_SHARE = 0.7
@@ -86,8 +86,13 @@ def _latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- star
 
 
-def model(games: DataFrame) -> dict[str, DataFrame]:
-    g = with_metrics(latest_snapshot(games)).withColumn("game_key", exact_key(F.col("appid")))
+def model(games: DataFrame, prepared: bool = False) -> dict[str, DataFrame]:
+    """Game, company, genre and platform dimensions, bridges and the latest metrics fact.
+
+    ``prepared`` means ``games`` already holds one latest snapshot per app.
+    """
+    latest = games if prepared else latest_snapshot(games)
+    g = with_metrics(latest).withColumn("game_key", exact_key(F.col("appid")))
     fact = g.select(
         "game_key", "appid", "snapshot_date", "owners_low", "owners_high", "owners_mid", "price_usd", "reviews",
         "review_pct", "est_revenue", "players_2weeks", "ccu",
@@ -119,8 +124,8 @@ def model(games: DataFrame) -> dict[str, DataFrame]:
 
 def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the games star; returns the written fact."""
-    star = model(load(spark, base_dir))
     out = output_dir(spark, "games_star_schema")
+    star = model(stage(latest_snapshot(load(spark, base_dir)), out), prepared=True)
     write_tables(star, out)
     return spark.read.parquet(f"{out}/fact_game_metrics")
 

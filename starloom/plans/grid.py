@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import exact_key
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
-from starloom.sources.sinks import write_tables
+from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
 
 # Fuel categories of the star schema, by fuel code.
@@ -60,8 +60,16 @@ def fuel_category(code: Column) -> Column:
 # ---------------------------------------------------------------- star
 
 
-def model(readings: DataFrame) -> dict[str, DataFrame]:
-    r = distinct_rows(readings).where(F.col("data_type").isin("demand", "generation"))
+def _star_rows(readings: DataFrame) -> DataFrame:
+    return distinct_rows(readings).where(F.col("data_type").isin("demand", "generation"))
+
+
+def model(readings: DataFrame, prepared: bool = False) -> dict[str, DataFrame]:
+    """Authority, fuel and hour dimensions and the grid fact.
+
+    ``prepared`` means ``readings`` already holds distinct demand and generation rows.
+    """
+    r = readings if prepared else _star_rows(readings)
     gen = F.col("data_type") == "generation"
     base = (
         r.withColumn("authority_key", exact_key(F.col("respondent")))
@@ -91,8 +99,8 @@ def model(readings: DataFrame) -> dict[str, DataFrame]:
 
 def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the grid star, the fact partitioned by day; returns the written fact."""
-    star = model(load(spark, base_dir))
     out = output_dir(spark, "grid_star_schema")
+    star = model(stage(_star_rows(load(spark, base_dir)), out), prepared=True)
     write_tables(star, out, partition_by={"fact_grid": ["day"]})
     return spark.read.parquet(f"{out}/fact_grid").drop("day")
 

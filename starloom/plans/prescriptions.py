@@ -14,7 +14,7 @@ from starloom.functions.keys import exact_key
 from starloom.functions.text import folded, strip_all
 from starloom.operators.quality import star_validation
 from starloom.session import configure, output_dir
-from starloom.sources.sinks import write_tables
+from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
 
 # Generic-name substrings that mark a drug as an opioid.
@@ -92,8 +92,8 @@ def model(rx: DataFrame) -> dict[str, DataFrame]:
 
 def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build, validate and write the prescriptions star; returns the written fact."""
-    star = model(load(spark, base_dir))
     out = output_dir(spark, "prescriptions_star_schema")
+    star = model(stage(load(spark, base_dir), out))
     report = star_validation(
         star["fact_prescriptions"], ["prescriber_key", "drug_key", "location_key"],
         ["total_claims", "total_drug_cost"], 0.05, 0.05,

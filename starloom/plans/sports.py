@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import exact_key, folded_key, tagged_key
 from starloom.operators.pick import pick_per_key
 from starloom.session import configure, output_dir
-from starloom.sources.sinks import write_tables
+from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
 
 KICKOFF_FORMAT = "yyyy-MM-dd'T'HH:mm'Z'"
@@ -70,8 +70,12 @@ def team_sides(g: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- star
 
 
-def model(matches: DataFrame) -> dict[str, DataFrame]:
-    g = with_outcomes(final_games(matches))
+def model(matches: DataFrame, prepared: bool = False) -> dict[str, DataFrame]:
+    """Team, league, venue and season dimensions with the game and odds facts.
+
+    ``prepared`` means ``matches`` already holds the cleaned final games.
+    """
+    g = with_outcomes(matches if prepared else final_games(matches))
     g = (
         g.withColumn("home_team_key", exact_key(F.col("league"), F.col("home_team_id")))
         .withColumn("away_team_key", exact_key(F.col("league"), F.col("away_team_id")))
@@ -102,8 +106,8 @@ def model(matches: DataFrame) -> dict[str, DataFrame]:
 
 def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the sports star; returns the written game fact."""
-    star = model(load(spark, base_dir))
     out = output_dir(spark, "sports_star_schema")
+    star = model(stage(final_games(load(spark, base_dir)), out), prepared=True)
     write_tables(star, out)
     return spark.read.parquet(f"{out}/fact_games")
 

@@ -32,3 +32,15 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     """Write ``df`` as JSON Lines."""
     df.write.mode("overwrite").json(path)
     return path
+
+
+def stage(df: DataFrame, out_dir: str, name: str = "_stage") -> DataFrame:
+    """Write ``df`` once under ``out_dir`` and read it back.
+
+    Several tables built from one prepared input (after a dedupe or a pick)
+    then scan the staged copy, with column pruning, instead of recomputing the
+    shuffle once per table; the written copy also cuts the lineage.
+    """
+    path = f"{out_dir.rstrip('/')}/{name}"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
