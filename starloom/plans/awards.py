@@ -563,3 +563,22 @@ def current_versions_table(spark: SparkSession, target_dir: str) -> DataFrame |
     from starloom.operators.upsert import read_current
 
     return read_current(spark, target_dir)
+
+
+def recipient_state_mix(current: DataFrame) -> DataFrame:
+    """Spending per recipient and place-of-performance state, with each state's share of the recipient's total.
+
+    States are trimmed and upper-cased; a missing or blank state is its own row (null).
+    """
+    st = F.upper(strip_all(F.col("place_state")))
+    g = current.groupBy(
+        upper_name(F.col("recipient_name")).alias("recipient"), F.when(st != "", st).alias("state")
+    ).agg(_sum0("award_amount").alias("total"), F.count(F.lit(1)).alias("awards"))
+    # One row per (recipient, state): at most one row per state for each recipient.
+    rec_total = F.sum("total").over(Window.partitionBy("recipient"))
+    return g.withColumn("share_pct", F.when(rec_total != 0, F.col("total") / rec_total * 100))
+
+
+def recipient_state_mix_job(spark, base_dir):
+    """Recipient spending split by state."""
+    return recipient_state_mix(_current(spark, base_dir))

@@ -146,3 +146,11 @@ s AS (SELECT count(*) AS n,
 i AS (SELECT *, CAST((negative_share > 0.05) AS INTEGER) + CAST((n > 100 AND extreme_share > 0.01) AS INTEGER) AS issues FROM s)
 SELECT n, negative_share, extreme_share, issues, 1 - 0.15 * issues AS score, 1 - 0.15 * issues >= 0.85 - 1e-12 AS passed FROM i
 """
+
+RECIPIENT_STATE_MIX = "WITH " + CURRENT_AWARDS + """,
+s AS (SELECT *, upper(regexp_replace(place_state, '^\\s+|\\s+$', '', 'g')) AS st FROM f),
+g AS (SELECT vendor AS recipient, CASE WHEN st <> '' THEN st END AS state, coalesce(sum(award_amount), 0) AS total,
+        count(*) AS awards FROM s GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(total) OVER (PARTITION BY recipient) <> 0
+               THEN total / sum(total) OVER (PARTITION BY recipient) * 100 END AS share_pct FROM g
+"""

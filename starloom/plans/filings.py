@@ -9,7 +9,7 @@ aggregate per group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.classify import exact_lookup_rank, keyword_classify
@@ -579,3 +579,25 @@ def dense_company_ids_job(spark, base_dir):
 def star_conventions_job(spark, base_dir):
     """Convention checks on the filings star."""
     return star_conventions(model(load(spark, base_dir)))
+
+
+def annual_ratio_trends(facts: DataFrame) -> DataFrame:
+    """Year-over-year change of each ratio for annual (FY) periods, against the company's previous observed FY.
+
+    One row per company and fiscal year with an FY period in :func:`period_kpis`;
+    ``<ratio>_change`` is the difference from the previous observed fiscal year
+    (null for the first year or when either value is missing).
+    """
+    k = period_kpis(facts).where(F.col("fiscal_period") == "FY")
+    ratios = [c for c in k.columns if c not in ("cik", "fiscal_year", "fiscal_period")]
+    # Rows per company are its fiscal years: a small, bounded window partition.
+    w = Window.partitionBy("cik").orderBy("fiscal_year")
+    out = k
+    for c in ratios:
+        out = out.withColumn(f"{c}_change", F.col(c) - F.lag(c).over(w))
+    return out.drop("fiscal_period")
+
+
+def annual_ratio_trends_job(spark, base_dir):
+    """Year-over-year ratio changes per company."""
+    return annual_ratio_trends(load(spark, base_dir))

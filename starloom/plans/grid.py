@@ -285,3 +285,25 @@ def forecast_accuracy_job(spark, base_dir):
 def gap_report_job(spark, base_dir):
     """Series coverage per authority."""
     return gap_report(load(spark, base_dir))
+
+
+def forecast_bias_by_hour(readings: DataFrame) -> DataFrame:
+    """Per authority and UTC hour of day: paired hours, mean forecast error and mean absolute percentage error.
+
+    Pairs are formed as in :func:`forecast_accuracy` (revisions averaged, actual non-zero).
+    """
+    r = distinct_rows(readings).where(F.col("data_type").isin("demand", "forecast"))
+    hourly = r.groupBy("respondent", "period").agg(
+        F.avg(F.when(F.col("data_type") == "demand", F.col("value"))).alias("actual"),
+        F.avg(F.when(F.col("data_type") == "forecast", F.col("value"))).alias("forecast"),
+    ).where(F.col("actual").isNotNull() & F.col("forecast").isNotNull() & (F.col("actual") != 0))
+    return hourly.groupBy("respondent", F.hour("period").alias("hour")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.col("forecast") - F.col("actual")).alias("bias"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual")) / F.abs(F.col("actual")) * 100).alias("mape"),
+    )
+
+
+def forecast_bias_by_hour_job(spark, base_dir):
+    """Forecast error per authority and hour of day."""
+    return forecast_bias_by_hour(load(spark, base_dir))

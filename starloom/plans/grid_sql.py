@@ -82,3 +82,11 @@ g AS (SELECT respondent, CAST(period AS DATE) AS day,
 SELECT respondent, day, ren / total_mwh * 100 AS renewable_pct, total_mwh FROM g WHERE total_mwh > 0
 ORDER BY renewable_pct DESC, respondent, day LIMIT 10
 """
+
+FORECAST_BIAS_BY_HOUR = _D + """,
+h AS (SELECT respondent, period, avg(CASE WHEN data_type = 'demand' THEN value END) AS actual,
+        avg(CASE WHEN data_type = 'forecast' THEN value END) AS forecast FROM d GROUP BY 1, 2)
+SELECT respondent, CAST(hour(period) AS INTEGER) AS hour, count(*) AS hours, avg(forecast - actual) AS bias,
+  avg(abs(forecast - actual) / abs(actual) * 100) AS mape
+FROM h WHERE actual IS NOT NULL AND forecast IS NOT NULL AND actual <> 0 GROUP BY 1, 2
+"""

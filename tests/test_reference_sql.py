@@ -84,3 +84,29 @@ def test_matches_sql(spark, sf_small, job, sql, tables):
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=IDS)
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql, tables):
     check_against_sql(spark, job, sql, odd_dir, tables)
+
+
+def test_recipient_state_mix_matches_sql(spark, sf_small):
+    from starloom.plans import awards, awards_sql
+
+    check_against_sql(spark, awards.recipient_state_mix_job, awards_sql.RECIPIENT_STATE_MIX, sf_small, ["awards"])
+
+
+def test_forecast_bias_by_hour_matches_sql(spark, odd_dir):
+    check_against_sql(spark, grid.forecast_bias_by_hour_job, grid_sql.FORECAST_BIAS_BY_HOUR, odd_dir, ["grid_readings"])
+
+
+def test_ratio_trends_follow_period_kpis(spark, sf_small):
+    k = {(r["cik"], r["fiscal_year"]): r for r in filings.period_kpis_job(spark, sf_small).where("fiscal_period = 'FY'").collect()}
+    t = filings.annual_ratio_trends_job(spark, sf_small).collect()
+    assert len(t) == len(k)
+    by_cik = {}
+    for (cik, y) in k:
+        by_cik.setdefault(cik, []).append(y)
+    for r in t:
+        years = sorted(by_cik[r["cik"]])
+        i = years.index(r["fiscal_year"])
+        prev = k[(r["cik"], years[i - 1])]["roa"] if i > 0 else None
+        cur = r["roa"]
+        exp = None if prev is None or cur is None else cur - prev
+        assert (r["roa_change"] is None and exp is None) or abs(r["roa_change"] - exp) < 1e-9
