@@ -72,3 +72,114 @@ def scoreboard_games(docs: DataFrame, text_col: str = "value", final_only: bool
         side("home")["moneyline"].alias("home_moneyline"), side("away")["moneyline"].alias("away_moneyline"),
     )
     return out.where(F.col("status") == "STATUS_FINAL") if final_only else out
+
+
+# ---------------------------------------------------------------- more payload shapes
+
+
+def zipped_rows(df: DataFrame, arrays: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows from parallel arrays: ``arrays`` maps output name -> array column; arrays are zipped by position."""
+    z = F.arrays_zip(*[F.col(src).alias(name) for name, src in arrays.items()])
+    return df.select(*keep, F.inline(z))
+
+
+PRICE_CHART_SCHEMA = (
+    "symbol string, timestamp array<long>, "
+    "indicators struct<quote: array<struct<open: array<double>, high: array<double>, low: array<double>, close: array<double>, "
+    "volume: array<long>>>, adjclose: array<struct<adjclose: array<double>>>>"
+)
+
+
+def price_history(docs: DataFrame, text_col: str = "value") -> DataFrame:
+    """Daily bars from chart documents: timestamps (epoch seconds) zipped with OHLCV and adjusted close;
+    rows lacking either close are dropped."""
+    d = docs.select(F.from_json(F.col(text_col), PRICE_CHART_SCHEMA).alias("d")).where(F.col("d").isNotNull())
+    q = F.try_element_at(F.col("d.indicators.quote"), F.lit(1))
+    a = F.try_element_at(F.col("d.indicators.adjclose"), F.lit(1))
+    rows = d.select(
+        F.col("d.symbol").alias("symbol"),
+        F.arrays_zip(
+            F.col("d.timestamp").alias("ts"), q["open"].alias("open"), q["high"].alias("high"), q["low"].alias("low"),
+            q["close"].alias("close"), q["volume"].alias("volume"), a["adjclose"].alias("adj_close"),
+        ).alias("z"),
+    ).select("symbol", F.inline("z"))
+    return rows.where(F.col("close").isNotNull() & F.col("adj_close").isNotNull()).select(
+        "symbol", F.timestamp_seconds("ts").alias("ts"), "open", "high", "low", "close", "volume", "adj_close"
+    )
+
+
+def rate_table(docs: DataFrame, text_col: str = "value", source: str = "provider") -> DataFrame:
+    """(base, quote, rate, source) rows from rate documents ``{base, rates: {code: rate}}``; codes upper-cased."""
+    d = docs.select(F.from_json(F.col(text_col), "base string, rates map<string, double>").alias("d")).where(F.col("d").isNotNull())
+    return d.select(F.upper("d.base").alias("base"), F.explode("d.rates").alias("quote", "rate")).select(
+        "base", F.upper("quote").alias("quote"), "rate", F.lit(source).alias("source")
+    ).where(F.col("rate").isNotNull())
+
+
+# Standing statistics: output column -> stat names that carry it (first listed wins).
+STANDING_STATS = {
+    "wins": ("wins",), "losses": ("losses",), "ties": ("ties",), "win_percent": ("winPercent",),
+    "points_for": ("pointsFor", "runsScored", "goalsFor"), "points_against": ("pointsAgainst", "runsAllowed", "goalsAgainst"),
+    "point_differential": ("pointDifferential", "differential"), "games_behind": ("gamesBehind",),
+    "streak": ("streak",), "playoff_seed": ("playoffSeed",), "games_played": ("gamesPlayed",),
+}
+
+
+def standings_rows(docs: DataFrame, text_col: str = "value") -> DataFrame:
+    """One row per team standing entry with typed statistics looked up by name (with aliases)."""
+    schema = "league string, entries array<struct<team: struct<id: string, displayName: string>, stats: array<struct<name: string, value: double>>>>"
+    d = docs.select(F.from_json(F.col(text_col), schema).alias("d")).where(F.col("d").isNotNull())
+    e = d.select(F.col("d.league").alias("league"), F.explode("d.entries").alias("e"))
+
+    def named(n: str):
+        return F.try_element_at(F.filter("e.stats", lambda s: s["name"] == F.lit(n)), F.lit(1))["value"]
+
+    def stat(names):
+        found = [named(n) for n in names]
+        return F.coalesce(*found) if len(found) > 1 else found[0]
+
+    cols = [stat(names).alias(out) for out, names in STANDING_STATS.items()]
+    return e.select("league", F.col("e.team.id").alias("team_id"), F.col("e.team.displayName").alias("team_name"), *cols)
+
+
+def parse_streak(text) -> tuple:
+    """(kind, length) of a streak such as ``W3``: the first letter and the digits after it (0 if not digits)."""
+    kind = F.substring(text, 1, 1)
+    length = F.coalesce(F.substring(text, 2, 10).try_cast("int"), F.lit(0))
+    return kind, length
+
+
+def box_score_rows(docs: DataFrame, text_col: str = "value") -> DataFrame:
+    """One row per athlete and stat group: stat names zipped with the athlete's values."""
+    schema = (
+        "game_id string, teams array<struct<team_id: string, groups: array<struct<name: string, labels: array<string>, "
+        "athletes: array<struct<id: string, name: string, stats: array<string>>>>>>>"
+    )
+    d = docs.select(F.from_json(F.col(text_col), schema).alias("d")).where(F.col("d").isNotNull())
+    t = d.select(F.col("d.game_id").alias("game_id"), F.explode("d.teams").alias("t"))
+    g = t.select("game_id", F.col("t.team_id").alias("team_id"), F.explode("t.groups").alias("g"))
+    a = g.select("game_id", "team_id", F.col("g.name").alias("stat_group"), F.col("g.labels").alias("labels"), F.explode("g.athletes").alias("a"))
+    return a.select(
+        "game_id", "team_id", "stat_group", F.col("a.id").alias("athlete_id"), F.col("a.name").alias("athlete_name"),
+        # Labels pair with values by position; a short value list leaves the remaining labels null.
+        F.map_from_entries(
+            F.arrays_zip(F.col("labels").alias("k"), F.slice(F.col("a.stats"), 1, F.size("labels")).alias("v"))
+        ).alias("stats"),
+    )
+
+
+def recent_filings(docs: DataFrame, text_col: str = "value", first: int = 50, forms: tuple[str, ...] = ("10-K", "10-Q", "8-K")) -> DataFrame:
+    """Company submissions documents: the first ``first`` filings of the parallel recent-filing arrays,
+    keeping the listed forms; the CIK is zero-padded to 10 digits."""
+    schema = (
+        "cik string, name string, sic string, tickers array<string>, "
+        "filings struct<recent: struct<accessionNumber: array<string>, form: array<string>, filingDate: array<string>, reportDate: array<string>>>"
+    )
+    d = docs.select(F.from_json(F.col(text_col), schema).alias("d")).where(F.col("d").isNotNull())
+    r = F.col("d.filings.recent")
+    z = F.slice(F.arrays_zip(r["accessionNumber"].alias("accession_number"), r["form"].alias("form"),
+                             r["filingDate"].alias("filed"), r["reportDate"].alias("report_date")), 1, first)
+    rows = d.select(F.lpad(F.col("d.cik"), 10, "0").alias("cik"), F.col("d.name").alias("name"), F.inline(z))
+    return rows.where(F.col("form").isin(*forms)).select(
+        "cik", "name", "accession_number", "form", F.to_date("filed").alias("filed"), F.to_date("report_date").alias("report_date")
+    )
