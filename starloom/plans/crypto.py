@@ -249,3 +249,21 @@ def dominance_daily_job(spark, base_dir):
 def volatility_30d_job(spark, base_dir):
     """Fifty most volatile coins over 30 days."""
     return volatility_30d(_bars(spark, base_dir))
+
+
+def top_by_market_cap(bars: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` coins with the largest market cap on the latest day (ties by coin id), ranked."""
+    d = _latest_day(bars)
+    today = bars.where((F.col("day") == F.lit(d)) & F.col("market_cap").isNotNull())
+    order = [F.col("market_cap").desc(), F.col("coin_id").asc()]
+    top = today.orderBy(*order).limit(k)
+    # At most k rows: numbering them in one task is cheap.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "coin_id", F.upper("symbol").alias("symbol"),
+        "name", "close", "market_cap", "total_volume",
+    )
+
+
+def top_by_market_cap_job(spark, base_dir):
+    """Top 100 coins by market cap on the latest day."""
+    return top_by_market_cap(_bars(spark, base_dir))

@@ -63,3 +63,9 @@ v AS (SELECT r.coin_id, count(*) AS returns, stddev_samp(ret) AS volatility FROM
 SELECT CAST(row_number() OVER (ORDER BY volatility DESC, coin_id) AS INTEGER) AS rank, coin_id, returns, volatility
 FROM v ORDER BY volatility DESC, coin_id LIMIT 50
 """
+
+TOP_BY_MARKET_CAP = "WITH " + BARS + """
+SELECT CAST(row_number() OVER (ORDER BY market_cap DESC, coin_id) AS INTEGER) AS rank, coin_id, upper(symbol) AS symbol, name,
+  close, market_cap, total_volume
+FROM b, d WHERE b.day = d.dmax AND market_cap IS NOT NULL ORDER BY market_cap DESC, coin_id LIMIT 100
+"""

@@ -601,3 +601,15 @@ def annual_ratio_trends(facts: DataFrame) -> DataFrame:
 def annual_ratio_trends_job(spark, base_dir):
     """Year-over-year ratio changes per company."""
     return annual_ratio_trends(load(spark, base_dir))
+
+
+def company_kpi_view(facts: DataFrame) -> DataFrame:
+    """The period ratios with each company's name (from its latest periodic filing)."""
+    names = company_names(periodic_facts(facts))
+    k = period_kpis(facts)
+    return k.join(names, "cik", "left").select("cik", "company_name", *[c for c in k.columns if c != "cik"])
+
+
+def company_kpi_view_job(spark, base_dir):
+    """Period ratios with company names."""
+    return company_kpi_view(load(spark, base_dir))

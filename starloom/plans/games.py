@@ -322,3 +322,18 @@ def tag_bridge_job(spark, base_dir):
 def release_dates_job(spark, base_dir):
     """Parsed release dates per game."""
     return release_dates(latest_snapshot(load(spark, base_dir)))
+
+
+def player_engagement(g: DataFrame) -> DataFrame:
+    """Per game on its latest snapshot: owners midpoint, active share of owners in percent and total hours played."""
+    p2w = F.coalesce(F.col("players_2weeks"), F.lit(0))
+    return g.select(
+        "appid", "name", "owners_mid", p2w.alias("players_2weeks"),
+        F.when(F.col("owners_mid") > 0, p2w / F.col("owners_mid") * 100).alias("activity_pct"),
+        (F.coalesce(F.col("average_forever"), F.lit(0)) / 60.0 * F.col("owners_mid")).alias("hours_played"),
+    )
+
+
+def player_engagement_job(spark, base_dir):
+    """Activity share and hours played per game."""
+    return player_engagement(_latest_metrics(spark, base_dir))

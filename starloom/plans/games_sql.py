@@ -69,3 +69,10 @@ lng AS (SELECT 'games' AS measure, genre, games AS value FROM per UNION ALL SELE
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY measure ORDER BY value DESC, genre) AS INTEGER) AS rank FROM lng)
 SELECT measure, rank, genre, value FROM r WHERE rank <= 5
 """
+
+PLAYER_ENGAGEMENT = "WITH " + LATEST + """
+SELECT appid, name, owners_mid, coalesce(players_2weeks, 0) AS players_2weeks,
+  CASE WHEN owners_mid > 0 THEN coalesce(players_2weeks, 0) * 100.0 / owners_mid END AS activity_pct,
+  coalesce(average_forever, 0) / 60.0 * owners_mid AS hours_played
+FROM g
+"""

@@ -227,3 +227,26 @@ def titles_by_decade_job(spark, base_dir):
 def top_rated_films_job(spark, base_dir):
     """The 250 best-rated films."""
     return top_rated_films(load_titles(spark, base_dir))
+
+
+def prolific_actors(credits: DataFrame, titles: DataFrame, k: int = 100, min_rated: int = 10) -> DataFrame:
+    """Actors with at least ``min_rated`` distinct rated titles: title count, mean rating and total votes, top ``k`` by titles."""
+    actors = credits.where(F.col("category").isin("actor", "actress")).select("nconst", "tconst").distinct()
+    rated = titles.where(F.col("average_rating").isNotNull()).select("tconst", "average_rating", "num_votes")
+    j = actors.join(rated, "tconst")
+    g = j.groupBy("nconst").agg(
+        F.count(F.lit(1)).alias("rated_titles"), F.avg("average_rating").alias("mean_rating"),
+        F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+    ).where(F.col("rated_titles") >= min_rated)
+    names = credits.groupBy("nconst").agg(F.min("primary_name").alias("primary_name"))
+    order = [F.col("rated_titles").desc(), F.col("mean_rating").desc(), F.col("nconst").asc()]
+    top = g.orderBy(*order).limit(k)
+    return top.join(names, "nconst", "left").select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "nconst", "primary_name", "rated_titles",
+        "mean_rating", "total_votes",
+    )
+
+
+def prolific_actors_job(spark, base_dir):
+    """Top 100 actors by rated titles."""
+    return prolific_actors(load_credits(spark, base_dir), load_titles(spark, base_dir))

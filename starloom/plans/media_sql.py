@@ -66,3 +66,14 @@ l AS (SELECT 'actor_credits' AS list, nconst, CAST(n AS DOUBLE) AS value FROM c
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY list ORDER BY value DESC, nconst) AS INTEGER) AS rank FROM l)
 SELECT list, rank, r.nconst, names.primary_name, value FROM r LEFT JOIN names USING (nconst) WHERE rank <= 10
 """
+
+PROLIFIC_ACTORS = """
+WITH a AS (SELECT DISTINCT nconst, tconst FROM credits WHERE category IN ('actor', 'actress')),
+j AS (SELECT a.nconst, t.average_rating, t.num_votes FROM a JOIN titles t ON a.tconst = t.tconst WHERE t.average_rating IS NOT NULL),
+g AS (SELECT nconst, count(*) AS rated_titles, avg(average_rating) AS mean_rating, CAST(coalesce(sum(num_votes), 0) AS BIGINT) AS total_votes
+      FROM j GROUP BY nconst HAVING count(*) >= 10),
+n AS (SELECT nconst, min(primary_name) AS primary_name FROM credits GROUP BY nconst)
+SELECT CAST(row_number() OVER (ORDER BY rated_titles DESC, mean_rating DESC, g.nconst) AS INTEGER) AS rank, g.nconst, n.primary_name,
+  rated_titles, mean_rating, total_votes
+FROM g LEFT JOIN n ON g.nconst = n.nconst ORDER BY rated_titles DESC, mean_rating DESC, g.nconst LIMIT 100
+"""

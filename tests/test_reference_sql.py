@@ -110,3 +110,15 @@ def test_ratio_trends_follow_period_kpis(spark, sf_small):
         cur = r["roa"]
         exp = None if prev is None or cur is None else cur - prev
         assert (r["roa_change"] is None and exp is None) or abs(r["roa_change"] - exp) < 1e-9
+
+
+def test_views_match_sql(spark, sf_small):
+    check_against_sql(spark, crypto.top_by_market_cap_job, crypto_sql.TOP_BY_MARKET_CAP, sf_small, ["coin_history"])
+    check_against_sql(spark, media.prolific_actors_job, media_sql.PROLIFIC_ACTORS, sf_small, ["titles", "credits"])
+    check_against_sql(spark, games.player_engagement_job, games_sql.PLAYER_ENGAGEMENT, sf_small, ["games"])
+
+
+def test_company_kpi_view_keeps_kpi_rows(spark, sf_small):
+    v = filings.company_kpi_view_job(spark, sf_small)
+    k = filings.period_kpis_job(spark, sf_small)
+    assert v.count() == k.count() and v.where("company_name IS NULL").count() == 0
