@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the awards KPI tables.
+"""SQL of the expected results (DuckDB dialect) for the awards KPI tables.
 
 Each statement reads the raw ``awards`` table and states the same result as
 the Spark job of the same name; the tests run both and compare.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the crypto market reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the crypto market reports, compared with the Spark jobs in tests."""
 
 # One bar per (coin, UTC day): greatest ts_ms, then greatest close, then the other columns.
 BARS = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for filings reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for filings reports, compared with the Spark jobs in tests."""
 
 RESTATEMENT_RATE = """
 WITH g AS (

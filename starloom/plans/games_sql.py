@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the games reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the games reports, compared with the Spark jobs in tests."""
 
 # Latest snapshot per app with owners midpoint, price in dollars and estimated revenue.
 LATEST = """

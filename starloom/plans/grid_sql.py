@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the grid reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the grid reports, compared with the Spark jobs in tests."""
 
 _D = "WITH d AS (SELECT DISTINCT * FROM grid_readings)"
 

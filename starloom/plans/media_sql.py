@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the media reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the media reports, compared with the Spark jobs in tests."""
 
 POPULARITY_RANKS = """
 SELECT tconst, title_type, num_votes, CAST(rank() OVER (ORDER BY num_votes DESC) AS INTEGER) AS popularity_rank,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch monitoring reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the batch monitoring reports, compared with the Spark jobs in tests."""
 
 STUCK_JOBS = """
 WITH j AS (SELECT DISTINCT ON (event_id) * FROM service_events WHERE kind = 'job'),

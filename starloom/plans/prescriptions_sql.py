@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the prescription reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the prescription reports, compared with the Spark jobs in tests."""
 
 _DISTINCT = "WITH d AS (SELECT DISTINCT * FROM prescriptions)"
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

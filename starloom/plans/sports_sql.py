@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sports reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the sports reports, compared with the Spark jobs in tests."""
 
 # Final games with a valid kickoff, one row per game (more scores, then larger attendance, then the other columns).
 FINAL_GAMES = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vulnerability reports, compared with the Spark jobs in tests."""
+"""SQL of the expected results (DuckDB dialect) for the vulnerability reports, compared with the Spark jobs in tests."""
 
 # Latest record per id (then smallest payload), valid JSON objects only, with CVSS and severity fields.
 RECORDS = """

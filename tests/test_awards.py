@@ -1,4 +1,4 @@
-"""Awards jobs against their reference SQL, on the regular and the odd tables."""
+"""Awards jobs against SQL of their expected results, on the regular and the odd tables."""
 
 import pytest
 

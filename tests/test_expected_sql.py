@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, on the regular tables and on the odd ones
+"""Jobs against SQL of their expected results, on the regular tables and on the odd ones
 (nulls, repeated rows, repeated keys)."""
 
 import pytest
