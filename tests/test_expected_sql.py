@@ -122,3 +122,13 @@ def test_company_kpi_view_keeps_kpi_rows(spark, sf_small):
     v = filings.company_kpi_view_job(spark, sf_small)
     k = filings.period_kpis_job(spark, sf_small)
     assert v.count() == k.count() and v.where("company_name IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_risk_metrics_match_sql(spark, request, base):
+    from starloom.plans import risk, risk_sql
+
+    folder = request.getfixturevalue(base)
+    for job, sql in ((risk.arithmetic_job, risk_sql.ARITHMETIC), (risk.geometric_job, risk_sql.GEOMETRIC),
+                     (risk.beta_job, risk_sql.ASSET_BETA), (risk.drawdown_periods_job, risk_sql.DRAWDOWN_PERIODS)):
+        check_against_sql(spark, job, sql, folder, ["coin_history"], rel=1e-6)
