@@ -90,3 +90,13 @@ SELECT respondent, CAST(hour(period) AS INTEGER) AS hour, count(*) AS hours, avg
   avg(abs(forecast - actual) / abs(actual) * 100) AS mape
 FROM h WHERE actual IS NOT NULL AND forecast IS NOT NULL AND actual <> 0 GROUP BY 1, 2
 """
+
+QUALITY_GATES = """
+WITH s AS (SELECT count(DISTINCT CASE WHEN region IN ('CAL','CAR','CENT','FLA','MIDA','MIDW','NE','NY','NW','SE','SW','TEN','TEX')
+                                      THEN region END) / 13.0 AS regions,
+             coalesce((count(*) FILTER (WHERE value >= 0)) / nullif(count(value), 0), 1.0) AS nonneg FROM grid_readings),
+g AS (SELECT 'regions_seen' AS gate, regions AS value, 0.5 AS threshold FROM s
+      UNION ALL SELECT 'non_negative', nonneg, 0.9 FROM s)
+SELECT gate, value, threshold, value >= threshold AS passed,
+  CAST(100 - 25 * (SELECT count(*) FROM g WHERE value < threshold) AS INTEGER) AS score FROM g
+"""

@@ -22,3 +22,20 @@ p AS (SELECT job_id, bool_or(job_event = 'completed') AS c, bool_or(job_event =
 SELECT count(*) AS runs, count(*) FILTER (WHERE c) AS completed, count(*) FILTER (WHERE f AND NOT c) AS failed,
   count(*) FILTER (WHERE NOT c AND NOT f) AS unfinished, coalesce(sum(d), 0) AS completed_duration_ms FROM p
 """
+
+SLO_STATUS = """
+WITH q AS (SELECT * FROM (SELECT DISTINCT ON (event_id) * FROM service_events WHERE kind = 'request')
+           ORDER BY ts DESC, event_id DESC LIMIT 10000),
+s AS (SELECT count(*) AS n, count(*) FILTER (WHERE status >= 500) AS errors, quantile_cont(duration_ms, 0.95) AS p95 FROM q),
+a AS (SELECT CASE WHEN n > 0 THEN (1 - errors / n) * 100 ELSE 100.0 END AS availability,
+        CASE WHEN n > 0 THEN errors / n * 100 ELSE 0.0 END AS error_rate, coalesce(p95, 0.0) AS p95 FROM s),
+o AS (SELECT 'availability' AS objective, 99.5 AS target, availability AS actual, availability >= 99.5 AS met, 0.5 AS budget_total,
+        greatest(0.0, 99.5 - availability) AS budget_used FROM a
+      UNION ALL SELECT 'latency_p95', 500.0, p95, p95 <= 500, 500.0, p95 FROM a
+      UNION ALL SELECT 'error_rate', 1.0, error_rate, error_rate <= 1, 1.0, error_rate FROM a),
+b AS (SELECT *, budget_used / budget_total * 100 AS burn_pct FROM o)
+SELECT objective, target, actual, met, budget_total, budget_used, burn_pct,
+  CASE WHEN burn_pct < 50 THEN 'ok' WHEN burn_pct < 80 THEN 'warning' ELSE 'critical' END AS status,
+  (SELECT bool_and(met) FROM o) AS healthy
+FROM b
+"""

@@ -39,3 +39,12 @@ c AS (SELECT cwe_id, count(*) AS occurrences FROM w WHERE starts_with(cwe_id, 'C
 SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, cwe_id) AS INTEGER) AS rank, cwe_id, occurrences
 FROM c ORDER BY occurrences DESC, cwe_id LIMIT 10
 """
+
+QUALITY_GATES = "WITH " + RECORDS + """,
+s AS (SELECT count(*) AS n, count(cvss_v3) AS v3,
+        count(*) FILTER (WHERE severity IN ('CRITICAL', 'HIGH', 'MEDIUM', 'LOW', 'NONE', 'UNKNOWN')) AS valid FROM x),
+g AS (SELECT 'cvss3_present' AS gate, coalesce(v3 / nullif(n, 0), 0.0) AS value, 0.5 AS threshold FROM s
+      UNION ALL SELECT 'severity_valid', coalesce(valid / nullif(n, 0), 0.0), 1.0 FROM s)
+SELECT gate, value, threshold, value >= threshold AS passed,
+  CAST(100 - 25 * (SELECT count(*) FROM g WHERE value < threshold) AS INTEGER) AS score FROM g
+"""

@@ -132,3 +132,14 @@ def test_risk_metrics_match_sql(spark, request, base):
     for job, sql in ((risk.arithmetic_job, risk_sql.ARITHMETIC), (risk.geometric_job, risk_sql.GEOMETRIC),
                      (risk.beta_job, risk_sql.ASSET_BETA), (risk.drawdown_periods_job, risk_sql.DRAWDOWN_PERIODS)):
         check_against_sql(spark, job, sql, folder, ["coin_history"], rel=1e-6)
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_gates_and_reports_match_sql(spark, request, base):
+    from starloom.plans import toolkit, toolkit_sql
+
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, grid.quality_gates_job, grid_sql.QUALITY_GATES, folder, ["grid_readings"])
+    check_against_sql(spark, vulns.quality_gates_job, vulns_sql.QUALITY_GATES, folder, ["cves", "cve_signals"])
+    check_against_sql(spark, ops.slo_status_job, ops_sql.SLO_STATUS, folder, ["service_events"])
+    check_against_sql(spark, toolkit.orphan_keys_job, toolkit_sql.ORPHAN_KEY_REPORT, folder, ["credits", "titles", "cve_signals", "cves"])
