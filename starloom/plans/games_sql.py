@@ -76,3 +76,10 @@ SELECT appid, name, owners_mid, coalesce(players_2weeks, 0) AS players_2weeks,
   coalesce(average_forever, 0) / 60.0 * owners_mid AS hours_played
 FROM g
 """
+
+TAG_BRIDGE = "WITH " + LATEST + """,
+k AS (SELECT appid, tags, unnest(json_keys(tags)) AS tag, generate_subscripts(json_keys(tags), 1) AS position
+      FROM l WHERE json_valid(tags) AND json_type(tags) = 'OBJECT')
+SELECT appid, tag, CAST(position AS INTEGER) AS position, TRY_CAST(json_extract(tags, '$."' || tag || '"') AS BIGINT) AS votes
+FROM k WHERE position <= 20
+"""

@@ -12,3 +12,25 @@ SELECT relation, child_rows, orphan_rows, coalesce(orphan_rows / nullif(child_ro
   1 - coalesce(orphan_rows / nullif(child_rows, 0), 0.0) AS score, 1 - coalesce(orphan_rows / nullif(child_rows, 0), 0.0) >= 0.95 AS passed
 FROM g
 """
+
+PRESCRIPTION_RULE_SET = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE npi IS NULL) AS not_null_npi,
+    count(*) FILTER (WHERE npi IS NULL OR NOT regexp_matches(npi, '^(?:[0-9]{10})')) AS pattern_npi,
+    count(*) FILTER (WHERE total_claims IS NOT NULL AND (total_claims < 11 OR total_claims > 1000000)) AS range_claims,
+    count(*) FILTER (WHERE year IS NOT NULL AND year NOT IN (2019, 2020, 2021, 2022, 2023)) AS allowed_year FROM prescriptions),
+u AS (SELECT coalesce(sum(n), 0) AS dup FROM (SELECT count(*) AS n FROM prescriptions GROUP BY npi, generic_name, brand_name, year HAVING count(*) > 1)),
+r AS (
+  SELECT 'required' AS rule, 'npi' AS "column", 'error' AS severity, 0 AS affected
+  UNION ALL SELECT 'required', 'generic_name', 'error', 0
+  UNION ALL SELECT 'required', 'total_claims', 'error', 0
+  UNION ALL SELECT 'required', 'year', 'error', 0
+  UNION ALL SELECT 'not_null', 'npi', 'error', not_null_npi FROM c
+  UNION ALL SELECT 'pattern', 'npi', 'warning', pattern_npi FROM c
+  UNION ALL SELECT 'range', 'total_claims', 'warning', range_claims FROM c
+  UNION ALL SELECT 'allowed', 'year', 'warning', allowed_year FROM c
+  UNION ALL SELECT 'unique', 'npi+generic_name+brand_name+year', 'error', dup FROM u),
+s AS (SELECT greatest(0.0, 1 - 0.1 * (2 * count(*) FILTER (WHERE affected > 0 AND severity = 'error')
+                                      + count(*) FILTER (WHERE affected > 0 AND severity = 'warning')) / 6.0) AS score FROM r)
+SELECT rule, "column", severity, CAST(affected AS BIGINT) AS affected, affected = 0 AS passed, score FROM r, s
+"""

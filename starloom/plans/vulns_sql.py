@@ -48,3 +48,15 @@ g AS (SELECT 'cvss3_present' AS gate, coalesce(v3 / nullif(n, 0), 0.0) AS value,
 SELECT gate, value, threshold, value >= threshold AS passed,
   CAST(100 - 25 * (SELECT count(*) FROM g WHERE value < threshold) AS INTEGER) AS score FROM g
 """
+
+ENRICHMENT = "WITH " + RECORDS + """,
+e AS (SELECT x.*, kev.cve_id IS NOT NULL AS in_kev, kev.kev_added, ep.epss,
+        substr(list_filter(CAST(j -> '$.descriptions' AS STRUCT(lang VARCHAR, value VARCHAR)[]), lambda d: d.lang = 'en')[1].value, 1, 500)
+          AS description,
+        list_sort(list_distinct(list_filter(list_transform(coalesce(json_extract_string(j, '$.weaknesses[*].description[*].value'), []),
+          lambda v: trim(v)), lambda v: starts_with(v, 'CWE-')))) AS cwe_ids
+      FROM x LEFT JOIN ep USING (cve_id) LEFT JOIN kev USING (cve_id))
+SELECT cve_id, published, cvss_v3, cvss_v2, severity, description, cwe_ids, in_kev, kev_added, epss,
+  round(0.5 * coalesce(cvss_v3, cvss_v2, 5) + 3 * coalesce(epss, 0.01) + 3 * CASE WHEN in_kev THEN 1 ELSE 0 END, 2) AS priority
+FROM e
+"""

@@ -143,3 +143,13 @@ def test_gates_and_reports_match_sql(spark, request, base):
     check_against_sql(spark, vulns.quality_gates_job, vulns_sql.QUALITY_GATES, folder, ["cves", "cve_signals"])
     check_against_sql(spark, ops.slo_status_job, ops_sql.SLO_STATUS, folder, ["service_events"])
     check_against_sql(spark, toolkit.orphan_keys_job, toolkit_sql.ORPHAN_KEY_REPORT, folder, ["credits", "titles", "cve_signals", "cves"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_enrichment_tags_and_rules_match_sql(spark, request, base):
+    from starloom.plans import toolkit, toolkit_sql
+
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, vulns.enrichment_job, vulns_sql.ENRICHMENT, folder, ["cves", "cve_signals"])
+    check_against_sql(spark, games.tag_bridge_job, games_sql.TAG_BRIDGE, folder, ["games"])
+    check_against_sql(spark, toolkit.rule_set_job, toolkit_sql.PRESCRIPTION_RULE_SET, folder, ["prescriptions"])
