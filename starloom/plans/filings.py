@@ -584,11 +584,11 @@ def star_conventions_job(spark, base_dir):
 def annual_ratio_trends(facts: DataFrame) -> DataFrame:
     """Year-over-year change of each ratio for annual (FY) periods, against the company's previous observed FY.
 
-    One row per company and fiscal year with an FY period in :func:`period_kpis`;
+    One row per company and (known) fiscal year with an FY period in :func:`period_kpis`;
     ``<ratio>_change`` is the difference from the previous observed fiscal year
     (null for the first year or when either value is missing).
     """
-    k = period_kpis(facts).where(F.col("fiscal_period") == "FY")
+    k = period_kpis(facts).where((F.col("fiscal_period") == "FY") & F.col("fiscal_year").isNotNull())
     ratios = [c for c in k.columns if c not in ("cik", "fiscal_year", "fiscal_period")]
     # Rows per company are its fiscal years: a small, bounded window partition.
     w = Window.partitionBy("cik").orderBy("fiscal_year")

@@ -206,3 +206,22 @@ k AS (SELECT cik, fiscal_year, fiscal_period,
 SELECT * FROM k WHERE coalesce(gross_margin, operating_margin, net_margin, roa, roe, current_ratio, quick_ratio, cash_ratio,
   debt_to_equity, debt_to_assets, equity_ratio) IS NOT NULL
 """
+
+_RATIOS = ["gross_margin", "operating_margin", "net_margin", "roa", "roe", "current_ratio", "quick_ratio", "cash_ratio",
+           "debt_to_equity", "debt_to_assets", "equity_ratio"]
+
+RATIO_TRENDS = (
+    "SELECT cik, fiscal_year, " + ", ".join(_RATIOS) + ", "
+    + ", ".join(f"{c} - lag({c}) OVER (PARTITION BY cik ORDER BY fiscal_year) AS {c}_change" for c in _RATIOS)
+    + " FROM (" + PERIOD_KPIS + ") k WHERE fiscal_period = 'FY' AND fiscal_year IS NOT NULL"
+)
+
+COMPANY_KPIS = (
+    """WITH d AS (SELECT DISTINCT * FROM filing_facts WHERE form IN ('10-K', '10-Q', '10-K/A', '10-Q/A') AND value IS NOT NULL),
+n AS (SELECT cik, company_name FROM (
+  SELECT cik, regexp_replace(entity_name, '^\\s+|\\s+$', '', 'g') AS company_name,
+    row_number() OVER (PARTITION BY cik ORDER BY filed DESC NULLS LAST, accession_number DESC NULLS LAST,
+                       regexp_replace(entity_name, '^\\s+|\\s+$', '', 'g')) AS rn FROM d) WHERE rn = 1)
+SELECT k.cik, n.company_name, k.fiscal_year, k.fiscal_period, """ + ", ".join(f"k.{c}" for c in _RATIOS)
+    + " FROM (" + PERIOD_KPIS + ") k LEFT JOIN n ON k.cik = n.cik"
+)

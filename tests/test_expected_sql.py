@@ -153,3 +153,10 @@ def test_enrichment_tags_and_rules_match_sql(spark, request, base):
     check_against_sql(spark, vulns.enrichment_job, vulns_sql.ENRICHMENT, folder, ["cves", "cve_signals"])
     check_against_sql(spark, games.tag_bridge_job, games_sql.TAG_BRIDGE, folder, ["games"])
     check_against_sql(spark, toolkit.rule_set_job, toolkit_sql.PRESCRIPTION_RULE_SET, folder, ["prescriptions"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_filings_views_match_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, filings.annual_ratio_trends_job, filings_sql.RATIO_TRENDS, folder, ["filing_facts"])
+    check_against_sql(spark, filings.company_kpi_view_job, filings_sql.COMPANY_KPIS, folder, ["filing_facts"])
