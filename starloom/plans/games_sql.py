@@ -83,3 +83,12 @@ k AS (SELECT appid, tags, unnest(json_keys(tags)) AS tag, generate_subscripts(js
 SELECT appid, tag, CAST(position AS INTEGER) AS position, TRY_CAST(json_extract(tags, '$."' || tag || '"') AS BIGINT) AS votes
 FROM k WHERE position <= 20
 """
+
+RELEASE_DATES = "WITH " + LATEST + """,
+t AS (SELECT appid, release_date AS release_text, regexp_replace(release_date, '^\\s+|\\s+$', '', 'g') AS s FROM l),
+p AS (SELECT appid, release_text, CAST(coalesce(try_strptime(s, '%b %-d, %Y'), try_strptime(s, '%-d %b, %Y'),
+        try_strptime(s, '%Y-%m-%d'), try_strptime(s, '%b %Y')) AS DATE) AS release_day FROM t)
+SELECT appid, release_text, release_day, CAST(year(release_day) AS INTEGER) AS year, CAST(month(release_day) AS INTEGER) AS month,
+  CAST(quarter(release_day) AS INTEGER) AS quarter, CAST(isodow(release_day) - 1 AS INTEGER) AS weekday
+FROM p
+"""

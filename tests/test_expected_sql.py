@@ -160,3 +160,9 @@ def test_filings_views_match_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     check_against_sql(spark, filings.annual_ratio_trends_job, filings_sql.RATIO_TRENDS, folder, ["filing_facts"])
     check_against_sql(spark, filings.company_kpi_view_job, filings_sql.COMPANY_KPIS, folder, ["filing_facts"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_release_dates_match_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, games.release_dates_job, games_sql.RELEASE_DATES, folder, ["games"])
