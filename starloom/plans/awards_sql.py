@@ -154,3 +154,28 @@ g AS (SELECT vendor AS recipient, CASE WHEN st <> '' THEN st END AS state, coale
 SELECT *, CASE WHEN sum(total) OVER (PARTITION BY recipient) <> 0
                THEN total / sum(total) OVER (PARTITION BY recipient) * 100 END AS share_pct FROM g
 """
+
+# Folded key: value stripped and lower-cased (null as __NULL__), parts joined by '|', first 16 hex digits of MD5.
+_FOLD = "coalesce(lower(regexp_replace(CAST({c} AS VARCHAR), '^\\\\s+|\\\\s+$', '', 'g')), '__NULL__')"
+
+STAR_SCHEMA_FACT = "WITH " + CURRENT_AWARDS + """,
+s AS (SELECT *, CASE WHEN upper(regexp_replace(place_state, '^\\s+|\\s+$', '', 'g')) = '' THEN NULL
+                     ELSE upper(regexp_replace(place_state, '^\\s+|\\s+$', '', 'g')) END AS state,
+        list_filter(string_split_regex(regexp_replace(awarding_agency, '^\\s+|\\s+$', '', 'g'), '\\s+'), lambda w: w <> '') AS words
+      FROM f)
+SELECT award_id,
+  substr(md5(""" + _FOLD.format(c="awarding_agency") + """), 1, 16) AS agency_key,
+  substr(md5(""" + _FOLD.format(c="vendor") + """), 1, 16) AS recipient_key,
+  substr(md5(""" + _FOLD.format(c="state") + """), 1, 16) AS location_key,
+  substr(md5(""" + _FOLD.format(c="fiscal_year") + " || '|' || " + _FOLD.format(c="fiscal_quarter") + """), 1, 16) AS period_key,
+  vendor AS recipient,
+  CASE WHEN regexp_matches(lower(vendor), 'llc|inc|corp|ltd|company') THEN 'Corporation'
+       WHEN regexp_matches(lower(vendor), 'university|college|school') THEN 'Educational'
+       WHEN regexp_matches(lower(vendor), 'hospital|medical|health') THEN 'Healthcare'
+       WHEN regexp_matches(lower(vendor), 'state of|county|city of|government') THEN 'Government'
+       WHEN regexp_matches(lower(vendor), 'foundation|nonprofit|association') THEN 'Nonprofit'
+       ELSE 'Other' END AS recipient_type,
+  upper(array_to_string(list_transform(words[1:3], lambda w: w[1]), '')) AS agency_acronym,
+  state, fiscal_year, fiscal_quarter, award_type, award_amount, total_outlays
+FROM s
+"""

@@ -29,3 +29,9 @@ def test_awards_match_sql(spark, sf_small, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_awards_match_sql_on_odd_rows(spark, odd_dir, job, sql):
     check_against_sql(spark, job, sql, odd_dir, ["awards"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_star_schema_fact_matches_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, awards.star_schema_job, awards_sql.STAR_SCHEMA_FACT, folder, ["awards"])
