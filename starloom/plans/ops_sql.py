@@ -39,3 +39,29 @@ SELECT objective, target, actual, met, budget_total, budget_used, burn_pct,
   (SELECT bool_and(met) FROM o) AS healthy
 FROM b
 """
+
+EVENTS_INGEST = """
+SELECT *, CAST(ts AS DATE) AS day FROM (SELECT DISTINCT ON (event_id) * FROM service_events)
+"""
+
+JOB_QUEUE_STATE = """
+WITH j AS (SELECT DISTINCT ON (event_id) * FROM service_events WHERE kind = 'job'),
+l AS (SELECT job_id, arg_max(job_event, (ts, event_id)) AS state FROM j GROUP BY job_id),
+a AS (SELECT max(ts) AS as_of FROM j),
+s AS (SELECT count(*) FILTER (WHERE job_event = 'completed' AND ts > as_of - INTERVAL 1 HOUR AND ts <= as_of) AS c,
+        count(*) FILTER (WHERE job_event = 'failed' AND ts > as_of - INTERVAL 1 HOUR AND ts <= as_of) AS f,
+        avg(duration_ms) FILTER (WHERE job_event = 'completed') AS mean,
+        quantile_cont(duration_ms, 0.95) FILTER (WHERE job_event = 'completed') AS p95 FROM j, a)
+SELECT state, count(*) AS jobs, c AS completed_last_hour, f AS failed_last_hour, mean AS mean_duration_ms, p95 AS p95_duration_ms
+FROM l, s GROUP BY state, c, f, mean, p95
+"""
+
+ERROR_SPIKE_WINDOWS = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM service_events WHERE kind = 'error'),
+w AS (SELECT e.*, time_bucket(INTERVAL 1 MINUTE, ts) - INTERVAL (k) MINUTE AS window_start FROM e, range(0, 10) r(k)),
+c AS (SELECT window_start, error_type, count(*) AS n FROM w GROUP BY window_start, error_type),
+t AS (SELECT window_start, sum(n) AS errors, arg_min(error_type, (-n, error_type)) FILTER (WHERE error_type IS NOT NULL) AS top_type,
+        max(n) FILTER (WHERE error_type IS NOT NULL) AS top_count FROM c GROUP BY window_start)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, CAST(errors AS BIGINT) AS errors, top_type, top_count
+FROM t WHERE errors >= 10
+"""
