@@ -59,8 +59,12 @@ def record_hash(*cols: Column, sep: str = "", length: int = 16) -> Column:
 def exact_key(*cols: Column, length: int = 16) -> Column:
     """Hashed key of the values exactly as they are (case, padding and nulls kept).
 
-    The values are serialised as a JSON object with positional field names, so
-    different inputs give different text and, up to hash collisions, different keys.
+    Each value is written as its character length, a colon and its text (``N``
+    for null) and the parts are joined by ``|``, so different inputs give
+    different text and, up to hash collisions, different keys.
     """
-    named = [c.alias(f"k{i}") for i, c in enumerate(cols)]
-    return F.substring(F.md5(F.to_json(F.struct(*named))), 1, length)
+    parts = []
+    for c in cols:
+        t = _as_text(c)
+        parts.append(F.when(t.isNull(), F.lit("N")).otherwise(F.concat(F.length(t).cast("string"), F.lit(":"), t)))
+    return F.substring(F.md5(F.concat_ws("|", *parts)), 1, length)

@@ -156,7 +156,7 @@ SELECT *, CASE WHEN sum(total) OVER (PARTITION BY recipient) <> 0
 """
 
 # Folded key: value stripped and lower-cased (null as __NULL__), parts joined by '|', first 16 hex digits of MD5.
-_FOLD = "coalesce(lower(regexp_replace(CAST({c} AS VARCHAR), '^\\\\s+|\\\\s+$', '', 'g')), '__NULL__')"
+_FOLD = "coalesce(lower(regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g')), '__NULL__')"
 
 STAR_SCHEMA_FACT = "WITH " + CURRENT_AWARDS + """,
 s AS (SELECT *, CASE WHEN upper(regexp_replace(place_state, '^\\s+|\\s+$', '', 'g')) = '' THEN NULL

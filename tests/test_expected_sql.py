@@ -166,3 +166,14 @@ def test_filings_views_match_sql(spark, request, base):
 def test_release_dates_match_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     check_against_sql(spark, games.release_dates_job, games_sql.RELEASE_DATES, folder, ["games"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_star_facts_match_sql(spark, request, base):
+    from starloom.plans import stars_sql
+
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, filings.star_schema_job, stars_sql.FILINGS_FACT, folder, ["filing_facts"])
+    check_against_sql(spark, prescriptions.star_schema_job, stars_sql.PRESCRIPTIONS_FACT, folder, ["prescriptions"])
+    check_against_sql(spark, grid.star_schema_job, stars_sql.GRID_FACT, folder, ["grid_readings"])
+    check_against_sql(spark, sports.star_schema_job, stars_sql.SPORTS_FACT, folder, ["matches"])
