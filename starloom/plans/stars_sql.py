@@ -71,3 +71,47 @@ SELECT game_id, league, season, game_time, """ + exact_key("league", "home_team_
   CASE WHEN home_score > away_score THEN 'home' WHEN home_score < away_score THEN 'away' ELSE 'push' END AS moneyline_result
 FROM g
 """
+
+GAMES_FACT = """WITH l AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY appid ORDER BY snapshot_date DESC NULLS LAST, positive DESC NULLS LAST,
+    name, type, release_date, is_free, price_cents, owners, metacritic_score, players_2weeks, average_forever,
+    median_forever, ccu, negative, tags) AS rn FROM games) WHERE rn = 1),
+o AS (SELECT *, regexp_extract(owners, '^\\s*([0-9][0-9,]*)\\s*\\.\\.\\s*([0-9][0-9,]*)\\s*$', 1) AS a,
+        regexp_extract(owners, '^\\s*([0-9][0-9,]*)\\s*\\.\\.\\s*([0-9][0-9,]*)\\s*$', 2) AS b FROM l),
+m AS (SELECT *, CASE WHEN a <> '' AND b <> '' THEN CAST(replace(a, ',', '') AS BIGINT) ELSE 0 END AS lo,
+        CASE WHEN a <> '' AND b <> '' THEN CAST(replace(b, ',', '') AS BIGINT) ELSE 0 END AS hi,
+        CASE WHEN coalesce(is_free, false) OR price_cents IS NULL THEN 0.0 ELSE price_cents / 100.0 END AS price_usd,
+        coalesce(positive, 0) AS pos0, coalesce(negative, 0) AS neg0 FROM o)
+SELECT """ + exact_key("appid") + """ AS game_key, appid, snapshot_date, lo AS owners_low, hi AS owners_high,
+  CAST(floor((lo + hi) / 2) AS BIGINT) AS owners_mid, price_usd, pos0 + neg0 AS reviews,
+  CASE WHEN pos0 + neg0 <> 0 THEN pos0 * 100.0 / (pos0 + neg0) END AS review_pct,
+  CAST(floor((lo + hi) / 2) AS BIGINT) * price_usd * 0.7 AS est_revenue, players_2weeks, ccu
+FROM m
+"""
+
+CRYPTO_FACT = """WITH b0 AS (SELECT *, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day FROM coin_history),
+b AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY coin_id, day ORDER BY ts_ms DESC NULLS LAST, close DESC NULLS LAST,
+    symbol, name, platform, open, high, low, market_cap, total_volume) AS rn FROM b0) WHERE rn = 1),
+a AS (SELECT coin_id, arg_max(upper(symbol), day) AS sym, arg_max(platform IS NOT NULL, day) AS has_platform FROM b GROUP BY coin_id),
+c AS (SELECT coin_id, CASE WHEN sym IN ('USDT', 'USDC', 'DAI', 'BUSD', 'TUSD') THEN 'stablecoin'
+                           WHEN sym IN ('UNI', 'AAVE', 'MKR', 'COMP', 'CRV', 'SUSHI') THEN 'defi'
+                           WHEN sym = 'BTC' THEN 'bitcoin' WHEN sym = 'ETH' THEN 'ethereum'
+                           WHEN has_platform THEN 'token' ELSE 'cryptocurrency' END AS asset_category FROM a)
+SELECT """ + exact_key("b.coin_id") + """ AS asset_key, b.coin_id, day, open, high, low, coalesce(close, 0.0) AS close, market_cap,
+  total_volume, CASE WHEN open <> 0 THEN round((high - low) / open * 100, 4) END AS range_pct, asset_category
+FROM b JOIN c ON b.coin_id = c.coin_id
+"""
+
+MEDIA_TITLE_DIM = """WITH t AS (SELECT *,
+    list_filter(list_transform(string_split(CASE WHEN genres = '\\N' THEN NULL ELSE genres END, ','),
+                               lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '' AND x <> '\\N') AS gl
+  FROM titles)
+SELECT """ + exact_key("tconst") + """ AS title_key, tconst, CASE WHEN title_type = '\\N' THEN NULL ELSE title_type END AS title_type,
+  CASE WHEN primary_title = '\\N' THEN NULL ELSE primary_title END AS primary_title,
+  TRY_CAST(CASE WHEN start_year = '\\N' THEN NULL ELSE start_year END AS INTEGER) AS start_year,
+  TRY_CAST(CASE WHEN runtime_minutes = '\\N' THEN NULL ELSE runtime_minutes END AS INTEGER) AS runtime_minutes,
+  coalesce(gl, [])[1] AS primary_genre, CAST(len(coalesce(gl, [])) AS INTEGER) AS genre_count, average_rating, num_votes,
+  round((num_votes * average_rating + 25000 * 7.0) / (num_votes + 25000), 2) AS weighted_rating
+FROM t
+"""

@@ -177,3 +177,13 @@ def test_star_facts_match_sql(spark, request, base):
     check_against_sql(spark, prescriptions.star_schema_job, stars_sql.PRESCRIPTIONS_FACT, folder, ["prescriptions"])
     check_against_sql(spark, grid.star_schema_job, stars_sql.GRID_FACT, folder, ["grid_readings"])
     check_against_sql(spark, sports.star_schema_job, stars_sql.SPORTS_FACT, folder, ["matches"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_more_star_outputs_match_sql(spark, request, base):
+    from starloom.plans import stars_sql
+
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, games.star_schema_job, stars_sql.GAMES_FACT, folder, ["games"])
+    check_against_sql(spark, crypto.star_schema_job, stars_sql.CRYPTO_FACT, folder, ["coin_history"])
+    check_against_sql(spark, media.star_schema_job, stars_sql.MEDIA_TITLE_DIM, folder, ["titles"])
