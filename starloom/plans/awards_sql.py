@@ -179,3 +179,16 @@ SELECT award_id,
   state, fiscal_year, fiscal_quarter, award_type, award_amount, total_outlays
 FROM s
 """
+
+SCHEMA_DRIFT_GATE = """
+WITH s AS (SELECT count(*) FILTER (WHERE award_id IS NULL) / nullif(count(*), 0) AS award_id,
+             count(*) FILTER (WHERE recipient_name IS NULL) / nullif(count(*), 0) AS recipient_name,
+             count(*) FILTER (WHERE awarding_agency IS NULL) / nullif(count(*), 0) AS awarding_agency FROM awards),
+i AS (SELECT 'nulls' AS kind, 'award_id' AS "column", award_id AS null_share FROM s WHERE award_id > 0.01
+      UNION ALL SELECT 'nulls', 'recipient_name', recipient_name FROM s WHERE recipient_name > 0.01
+      UNION ALL SELECT 'nulls', 'awarding_agency', awarding_agency FROM s WHERE awarding_agency > 0.01),
+n AS (SELECT count(*) AS issues FROM i)
+SELECT kind, "column", null_share, CAST(issues AS INTEGER) AS issues, 1 - 0.1 * issues AS score, issues = 0 AS passed FROM i, n
+UNION ALL
+SELECT NULL, NULL, NULL, 0, 1.0, true FROM n WHERE issues = 0
+"""

@@ -1,5 +1,7 @@
 """SQL of the expected results (DuckDB dialect) for the general table reports, compared with the Spark jobs in tests."""
 
+from starloom.sources.tables import schema_of
+
 ORPHAN_KEY_REPORT = """
 WITH rel AS (
   SELECT 'credits.tconst -> titles.tconst' AS relation, c.tconst AS k, c.tconst IS NULL OR c.tconst NOT IN (SELECT tconst FROM titles WHERE tconst IS NOT NULL) AS orphan FROM credits c
@@ -34,3 +36,24 @@ s AS (SELECT greatest(0.0, 1 - 0.1 * (2 * count(*) FILTER (WHERE affected > 0 AN
                                       + count(*) FILTER (WHERE affected > 0 AND severity = 'warning')) / 6.0) AS score FROM r)
 SELECT rule, "column", severity, CAST(affected AS BIGINT) AS affected, affected = 0 AS passed, score FROM r, s
 """
+
+
+def _profile_sql(table: str) -> str:
+    parts = []
+    for f in schema_of(table).fields:
+        t = f.dataType.simpleString()
+        c = f'"{f.name}"'
+        distinct = f"count(DISTINCT {c})" if t == "string" else "CAST(NULL AS BIGINT)"
+        numeric = t in ("double", "float", "int", "bigint", "smallint")
+        lo = f"CAST(min({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
+        hi = f"CAST(max({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
+        mu = f"avg({c})" if numeric else "CAST(NULL AS DOUBLE)"
+        parts.append(
+            f"SELECT '{f.name}' AS \"column\", '{t}' AS data_type, count(*) AS rows, count(*) - count({c}) AS nulls, "
+            f"{distinct} AS \"distinct\", {lo} AS min, {hi} AS max, {mu} AS mean FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Profile of the awards table: one row per declared column.
+AWARDS_PROFILE = _profile_sql("awards")

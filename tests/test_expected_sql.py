@@ -187,3 +187,12 @@ def test_more_star_outputs_match_sql(spark, request, base):
     check_against_sql(spark, games.star_schema_job, stars_sql.GAMES_FACT, folder, ["games"])
     check_against_sql(spark, crypto.star_schema_job, stars_sql.CRYPTO_FACT, folder, ["coin_history"])
     check_against_sql(spark, media.star_schema_job, stars_sql.MEDIA_TITLE_DIM, folder, ["titles"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_drift_gate_and_profile_match_sql(spark, request, base):
+    from starloom.plans import awards, awards_sql, toolkit, toolkit_sql
+
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, awards.schema_drift_gate_job, awards_sql.SCHEMA_DRIFT_GATE, folder, ["awards"])
+    check_against_sql(spark, toolkit.profile_job, toolkit_sql.AWARDS_PROFILE, folder, ["awards"])
