@@ -1,6 +1,6 @@
 """SQL of the expected results (DuckDB dialect) for the general table reports, compared with the Spark jobs in tests."""
 
-from starloom.sources.tables import schema_of
+from starloom.sources.tables import SCHEMAS
 
 ORPHAN_KEY_REPORT = """
 WITH rel AS (
@@ -39,17 +39,19 @@ SELECT rule, "column", severity, CAST(affected AS BIGINT) AS affected, affected
 
 
 def _profile_sql(table: str) -> str:
+    # The declared schema text of a flat table: "name type, name type, ...".
+    fields = [part.strip().split(" ", 1) for part in SCHEMAS[table].split(",")]
     parts = []
-    for f in schema_of(table).fields:
-        t = f.dataType.simpleString()
-        c = f'"{f.name}"'
+    for name, t in fields:
+        t = t.strip()
+        c = f'"{name}"'
         distinct = f"count(DISTINCT {c})" if t == "string" else "CAST(NULL AS BIGINT)"
         numeric = t in ("double", "float", "int", "bigint", "smallint")
         lo = f"CAST(min({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
         hi = f"CAST(max({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)"
         mu = f"avg({c})" if numeric else "CAST(NULL AS DOUBLE)"
         parts.append(
-            f"SELECT '{f.name}' AS \"column\", '{t}' AS data_type, count(*) AS rows, count(*) - count({c}) AS nulls, "
+            f"SELECT '{name}' AS \"column\", '{t}' AS data_type, count(*) AS rows, count(*) - count({c}) AS nulls, "
             f"{distinct} AS \"distinct\", {lo} AS min, {hi} AS max, {mu} AS mean FROM {table}"
         )
     return "\nUNION ALL\n".join(parts)
