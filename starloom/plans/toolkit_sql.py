@@ -59,3 +59,14 @@ def _profile_sql(table: str) -> str:
 
 # Profile of the awards table: one row per declared column.
 AWARDS_PROFILE = _profile_sql("awards")
+
+# Gate report of the awards load through the template, keyed by (award_id, last_modified).
+TEMPLATE_GATE = """
+WITH s AS (SELECT count(*) AS rows, count(award_id) + count(last_modified) AS filled,
+             count(*) FILTER (WHERE award_id IS NOT NULL AND last_modified IS NOT NULL) AS complete_key_rows FROM awards),
+d AS (SELECT count(*) AS distinct_keys FROM (SELECT DISTINCT award_id, last_modified FROM awards))
+SELECT rows, CASE WHEN rows > 0 THEN filled / (rows * 2.0) ELSE 0.0 END AS completeness,
+  CASE WHEN rows > 0 THEN distinct_keys / rows ELSE 0.0 END AS uniqueness, complete_key_rows,
+  rows > 0 AND filled / (rows * 2.0) >= 0.95 AND distinct_keys / rows >= 0.99 AS passed, 'award_id,last_modified' AS keys
+FROM s, d
+"""

@@ -196,3 +196,11 @@ def test_drift_gate_and_profile_match_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     check_against_sql(spark, awards.schema_drift_gate_job, awards_sql.SCHEMA_DRIFT_GATE, folder, ["awards"])
     check_against_sql(spark, toolkit.profile_job, toolkit_sql.AWARDS_PROFILE, folder, ["awards"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_template_gate_matches_sql(spark, request, base):
+    from starloom.plans import toolkit, toolkit_sql
+
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, toolkit.template_job, toolkit_sql.TEMPLATE_GATE, folder, ["awards"])
