@@ -225,3 +225,23 @@ n AS (SELECT cik, company_name FROM (
 SELECT k.cik, n.company_name, k.fiscal_year, k.fiscal_period, """ + ", ".join(f"k.{c}" for c in _RATIOS)
     + " FROM (" + PERIOD_KPIS + ") k LEFT JOIN n ON k.cik = n.cik"
 )
+
+QUALITY_GATES = (
+    "WITH u AS (SELECT max(share) AS v FROM (" + UNIT_CONSISTENCY + ")),\n"
+    "p AS (SELECT max(known_share) AS v FROM (" + PERIOD_LOGIC + ")),\n"
+    "c AS (SELECT max(mean_coverage) AS v FROM (" + METRIC_COVERAGE_GATE + ")),\n"
+    "r AS (SELECT coalesce(sum(restated) / nullif(sum(groups), 0), 0.0) AS v FROM (" + RESTATEMENT_RATE + ")),\n"
+    "o AS (SELECT count(*) AS n FROM (" + OUTLIER_FACTS + ")),\n"
+    "f AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM filing_facts WHERE value IS NOT NULL)),\n"
+    """g AS (SELECT 'unit_consistency' AS gate, coalesce((SELECT v FROM u), 0.0) AS score, 0.90 AS threshold
+      UNION ALL SELECT 'period_logic', coalesce((SELECT v FROM p), 0.0), 0.95
+      UNION ALL SELECT 'metric_coverage', coalesce((SELECT v FROM c), 0.0), 0.80
+      UNION ALL SELECT 'restatements', 1 - least(0.5, (SELECT v FROM r)), 0.0
+      UNION ALL SELECT 'outliers', 1 - least(0.3, 10 * coalesce((SELECT n FROM o) / nullif((SELECT n FROM f), 0), 0.0)), 0.85),
+w AS (SELECT gate, score, CASE gate WHEN 'unit_consistency' THEN 0.20 WHEN 'period_logic' THEN 0.20 WHEN 'metric_coverage' THEN 0.25
+                               WHEN 'restatements' THEN 0.15 WHEN 'outliers' THEN 0.20 ELSE 0.10 END AS weight FROM g)
+SELECT gate, score, threshold, score >= threshold AS passed FROM g
+UNION ALL
+SELECT 'overall', sum(weight * score) / sum(weight), NULL, NULL FROM w
+"""
+)

@@ -204,3 +204,9 @@ def test_template_gate_matches_sql(spark, request, base):
 
     folder = request.getfixturevalue(base)
     check_against_sql(spark, toolkit.template_job, toolkit_sql.TEMPLATE_GATE, folder, ["awards"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_filings_quality_gates_match_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, filings.quality_gates_job, filings_sql.QUALITY_GATES, folder, ["filing_facts"])
