@@ -192,3 +192,31 @@ SELECT kind, "column", null_share, CAST(issues AS INTEGER) AS issues, 1 - 0.1 *
 UNION ALL
 SELECT NULL, NULL, NULL, 0, 1.0, true FROM n WHERE issues = 0
 """
+
+GATED_RUN = (
+    "WITH sd AS (SELECT min(score) AS v FROM (" + SCHEMA_DRIFT_GATE + ")),\n"
+    "fr AS (SELECT max(score) AS v FROM (" + FRESHNESS_GATE + ")),\n"
+    "vs AS (SELECT max(score) AS v FROM (" + VALUE_SANITY_GATE + ")),\n"
+    "fk AS (SELECT agency_key, recipient_key, location_key, period_key, award_id FROM (" + STAR_SCHEMA_FACT + ")),\n"
+    """co AS (SELECT coalesce((count(award_id) + count(recipient_name) + count(awarding_agency) + count(award_amount)
+                         + count(start_date)) / nullif(count(*) * 5.0, 0), 0.0) AS v FROM awards),
+un AS (SELECT coalesce(count(DISTINCT award_id) / nullif(count(*), 0), 0.0) AS v FROM fk),
+ri AS (SELECT avg(1 - orphan) AS v FROM (
+  SELECT count(*) FILTER (WHERE agency_key NOT IN (SELECT DISTINCT agency_key FROM fk) OR agency_key IS NULL) / count(*) AS orphan FROM fk
+  UNION ALL SELECT count(*) FILTER (WHERE recipient_key NOT IN (SELECT DISTINCT recipient_key FROM fk) OR recipient_key IS NULL) / count(*) FROM fk
+  UNION ALL SELECT count(*) FILTER (WHERE location_key NOT IN (SELECT DISTINCT location_key FROM fk) OR location_key IS NULL) / count(*) FROM fk
+  UNION ALL SELECT count(*) FILTER (WHERE period_key NOT IN (SELECT DISTINCT period_key FROM fk) OR period_key IS NULL) / count(*) FROM fk)),
+g AS (SELECT 'schema_drift' AS gate, (SELECT v FROM sd) AS score, 1.0 AS threshold
+      UNION ALL SELECT 'freshness', (SELECT v FROM fr), 0.8
+      UNION ALL SELECT 'completeness', (SELECT v FROM co), 0.9
+      UNION ALL SELECT 'uniqueness', (SELECT v FROM un), 0.99
+      UNION ALL SELECT 'value_sanity', (SELECT v FROM vs), 0.85
+      UNION ALL SELECT 'referential_integrity', (SELECT v FROM ri), 0.95),
+w AS (SELECT score, CASE gate WHEN 'schema_drift' THEN 0.15 WHEN 'freshness' THEN 0.15 WHEN 'completeness' THEN 0.20
+                              WHEN 'uniqueness' THEN 0.20 WHEN 'value_sanity' THEN 0.15 WHEN 'referential_integrity' THEN 0.15
+                              ELSE 0.10 END AS weight FROM g)
+SELECT gate, score, threshold, score >= threshold - 1e-12 AS passed FROM g
+UNION ALL
+SELECT 'overall', sum(weight * score) / sum(weight), NULL, NULL FROM w
+"""
+)

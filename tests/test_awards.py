@@ -35,3 +35,9 @@ def test_awards_match_sql_on_odd_rows(spark, odd_dir, job, sql):
 def test_star_schema_fact_matches_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     check_against_sql(spark, awards.star_schema_job, awards_sql.STAR_SCHEMA_FACT, folder, ["awards"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_gated_run_matches_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, awards.gated_run_job, awards_sql.GATED_RUN, folder, ["awards"])
