@@ -210,3 +210,12 @@ def test_template_gate_matches_sql(spark, request, base):
 def test_filings_quality_gates_match_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     check_against_sql(spark, filings.quality_gates_job, filings_sql.QUALITY_GATES, folder, ["filing_facts"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_headline_summary_matches_sql(spark, request, base):
+    from starloom.plans import headline, headline_sql
+
+    folder = request.getfixturevalue(base)
+    tables = ["awards", "prescriptions", "grid_readings", "games", "matches", "titles", "coin_history"]
+    check_against_sql(spark, headline.headline_summary, headline_sql.HEADLINE_SUMMARY, folder, tables)
