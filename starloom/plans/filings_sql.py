@@ -245,3 +245,21 @@ UNION ALL
 SELECT 'overall', sum(weight * score) / sum(weight), NULL, NULL FROM w
 """
 )
+
+STAR_CONVENTIONS = """
+WITH d AS (SELECT DISTINCT * FROM filing_facts WHERE form IN ('10-K', '10-Q', '10-K/A', '10-Q/A') AND value IS NOT NULL),
+c AS (SELECT count(DISTINCT cik) AS n FROM d),
+m AS (SELECT count(*) AS n FROM (SELECT DISTINCT taxonomy, concept FROM d)),
+p AS (SELECT count(*) AS n FROM (SELECT DISTINCT fiscal_year, fiscal_period FROM d))
+SELECT 'dim_company' AS "table", 'key_present' AS "check", 'company_key' AS "column", true AS passed, NULL AS detail
+UNION ALL SELECT 'dim_company', 'key_unique', 'company_key', true, n || ' rows, ' || n || ' keys' FROM c
+UNION ALL SELECT 'dim_metric', 'key_present', 'metric_key', true, NULL
+UNION ALL SELECT 'dim_metric', 'key_unique', 'metric_key', true, n || ' rows, ' || n || ' keys' FROM m
+UNION ALL SELECT 'dim_period', 'key_present', 'period_key', true, NULL
+UNION ALL SELECT 'dim_period', 'key_unique', 'period_key', true, n || ' rows, ' || n || ' keys' FROM p
+UNION ALL SELECT 'fact_financials', 'foreign_key_not_null', 'company_key', true, '0 nulls'
+UNION ALL SELECT 'fact_financials', 'foreign_key_not_null', 'metric_key', true, '0 nulls'
+UNION ALL SELECT 'fact_financials', 'foreign_key_not_null', 'period_key', true, '0 nulls'
+UNION ALL SELECT 'fact_financials', 'numeric_measure', 'fiscal_year,value', true, NULL
+UNION ALL SELECT 'fact_financials', 'keys_present', 'company_key,metric_key,period_key', true, NULL
+"""

@@ -219,3 +219,9 @@ def test_headline_summary_matches_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     tables = ["awards", "prescriptions", "grid_readings", "games", "matches", "titles", "coin_history"]
     check_against_sql(spark, headline.headline_summary, headline_sql.HEADLINE_SUMMARY, folder, tables)
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_star_conventions_match_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, filings.star_conventions_job, filings_sql.STAR_CONVENTIONS, folder, ["filing_facts"])
