@@ -582,3 +582,28 @@ def recipient_state_mix(current: DataFrame) -> DataFrame:
 def recipient_state_mix_job(spark, base_dir):
     """Recipient spending split by state."""
     return recipient_state_mix(_current(spark, base_dir))
+
+
+def agency_vendor_concentration(current: DataFrame) -> DataFrame:
+    """Herfindahl index of vendor spending within each awarding agency and fiscal year.
+
+    Vendors are upper-cased, stripped recipient names; only vendors with a positive
+    total count, as in :func:`vendor_concentration`.
+    """
+    vt = current.groupBy("awarding_agency", "fiscal_year", upper_name(F.col("recipient_name")).alias("vendor")).agg(
+        F.sum("award_amount").alias("vendor_total")
+    ).where(F.col("vendor_total") > 0)
+    g = vt.groupBy("awarding_agency", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("vendors"), F.sum("vendor_total").alias("total"),
+        F.sum(F.col("vendor_total") * F.col("vendor_total")).alias("_sq"), F.max("vendor_total").alias("_top"),
+    )
+    hhi = 10000.0 * F.col("_sq") / (F.col("total") * F.col("total"))
+    return g.select(
+        "awarding_agency", "fiscal_year", "vendors", "total", (F.col("_top") / F.col("total") * 100).alias("top_share"),
+        hhi.alias("hhi"),
+    )
+
+
+def agency_vendor_concentration_job(spark, base_dir):
+    """Vendor concentration per agency and fiscal year."""
+    return agency_vendor_concentration(_current(spark, base_dir))

@@ -220,3 +220,10 @@ UNION ALL
 SELECT 'overall', sum(weight * score) / sum(weight), NULL, NULL FROM w
 """
 )
+
+AGENCY_VENDOR_CONCENTRATION = "WITH " + CURRENT_AWARDS + """,
+vt AS (SELECT awarding_agency, fiscal_year, vendor, sum(award_amount) AS vendor_total FROM f GROUP BY 1, 2, 3)
+SELECT awarding_agency, fiscal_year, count(*) AS vendors, sum(vendor_total) AS total, max(vendor_total) / sum(vendor_total) * 100 AS top_share,
+  10000 * sum(vendor_total * vendor_total) / (sum(vendor_total) * sum(vendor_total)) AS hhi
+FROM vt WHERE vendor_total > 0 GROUP BY 1, 2
+"""

@@ -41,3 +41,9 @@ def test_star_schema_fact_matches_sql(spark, request, base):
 def test_gated_run_matches_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     check_against_sql(spark, awards.gated_run_job, awards_sql.GATED_RUN, folder, ["awards"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_agency_vendor_concentration_matches_sql(spark, request, base):
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, awards.agency_vendor_concentration_job, awards_sql.AGENCY_VENDOR_CONCENTRATION, folder, ["awards"])
