@@ -142,3 +142,25 @@ def beta_job(spark, base_dir):
 
     bars = daily_bars(load(spark, base_dir)).where(F.col("close") != 0)
     return beta_to_market(calendar_returns(bars).select("coin_id", "day", "ret"))
+
+
+def drawdown_recovery(points: DataFrame) -> DataFrame:
+    """Per series, the maximum drawdown's peak and trough and the first later day whose price is back at
+    the peak; ``recovery_days`` counts days from the trough, null when not yet recovered."""
+    dd = drawdown_periods(points)
+    peak_price = points.join(dd.withColumnRenamed("coin_id", "series"), "series").where(F.col("t") == F.col("peak_day")).select(
+        "series", F.col("p").alias("_peak_price")
+    )
+    later = points.join(dd.withColumnRenamed("coin_id", "series"), "series").join(peak_price, "series").where(
+        (F.col("t") > F.col("trough_day")) & (F.col("p") >= F.col("_peak_price"))
+    ).groupBy("series").agg(F.min("t").alias("recovery_day"))
+    out = dd.join(later.withColumnRenamed("series", "coin_id"), "coin_id", "left")
+    return out.select(
+        "coin_id", "max_drawdown", "peak_day", "trough_day", "recovery_day",
+        F.datediff("recovery_day", "trough_day").alias("recovery_days"),
+    )
+
+
+def drawdown_recovery_job(spark, base_dir):
+    """Days from each coin's deepest trough back to its prior peak."""
+    return drawdown_recovery(_points(spark, base_dir))

@@ -49,3 +49,15 @@ SELECT tr.coin_id, -tr.mdd AS max_drawdown, min(pk.day) AS peak_day, tr.trough_d
 FROM tr JOIN pk ON pk.coin_id = tr.coin_id AND pk.day <= tr.trough_day AND pk.price = tr.trough_peak
 GROUP BY tr.coin_id, tr.mdd, tr.trough_day
 """
+
+DRAWDOWN_RECOVERY = "WITH " + POINTS + """,
+pk AS (SELECT *, max(price) OVER (PARTITION BY coin_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM r),
+tr AS (SELECT coin_id, min(dd) AS mdd, arg_min(day, (dd, day)) AS trough_day, arg_min(peak, (dd, day)) AS trough_peak FROM pk GROUP BY coin_id),
+dp AS (SELECT tr.coin_id, -tr.mdd AS max_drawdown, min(pk.day) AS peak_day, tr.trough_day, tr.trough_peak
+       FROM tr JOIN pk ON pk.coin_id = tr.coin_id AND pk.day <= tr.trough_day AND pk.price = tr.trough_peak
+       GROUP BY tr.coin_id, tr.mdd, tr.trough_day, tr.trough_peak),
+rc AS (SELECT dp.coin_id, min(p.day) AS recovery_day FROM dp JOIN p ON p.coin_id = dp.coin_id AND p.day > dp.trough_day AND p.price >= dp.trough_peak
+       GROUP BY dp.coin_id)
+SELECT dp.coin_id, max_drawdown, peak_day, trough_day, recovery_day, CAST(recovery_day - trough_day AS INTEGER) AS recovery_days
+FROM dp LEFT JOIN rc ON dp.coin_id = rc.coin_id
+"""

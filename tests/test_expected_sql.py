@@ -225,3 +225,11 @@ def test_headline_summary_matches_sql(spark, request, base):
 def test_star_conventions_match_sql(spark, request, base):
     folder = request.getfixturevalue(base)
     check_against_sql(spark, filings.star_conventions_job, filings_sql.STAR_CONVENTIONS, folder, ["filing_facts"])
+
+
+@pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
+def test_drawdown_recovery_matches_sql(spark, request, base):
+    from starloom.plans import risk, risk_sql
+
+    folder = request.getfixturevalue(base)
+    check_against_sql(spark, risk.drawdown_recovery_job, risk_sql.DRAWDOWN_RECOVERY, folder, ["coin_history"])
