@@ -22,7 +22,7 @@ SLOTS_LOG2 = 18
 SAMPLE_TEXTS = 12_000
 STEPS = 300
 RATE = 0.05
-PENALTY = 2e-5
+PENALTY = 2e-4
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -94,7 +94,7 @@ def mix_sources(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES
     def place(copy: Column | int) -> Column:
         """Where a copy stands in the stream: by finish time, ties by the shuffled order."""
         finish = F.try_divide(F.col("sent") + copy * F.col("source_size"), F.col("target"))
-        return F.struct(finish.alias("finish"), F.col("shuffled"), F.col("doc_id").alias("id"), F.col("sent"))
+        return F.struct(finish.alias("finish"), F.col("shuffled"), F.col("sent"))
 
     last = _last_place(queue, place, words * share, buckets, most)
     taken = [F.when((F.col("size") > 0) & (place(c) <= last), 1).otherwise(0) for c in range(most)]
@@ -134,7 +134,7 @@ def _last_place(queue: DataFrame, place, budget: float, slices: int, most: int)
     if paid is None:
         return None
     kinds = dict(stream.select("place.*").dtypes)
-    return F.struct(*[F.lit(paid[k]).cast(kinds[k]).alias(k) for k in ("finish", "shuffled", "id", "sent")])
+    return F.struct(*[F.lit(paid[k]).cast(kinds[k]).alias(k) for k in ("finish", "shuffled", "sent")])
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
