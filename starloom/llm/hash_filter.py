@@ -20,10 +20,10 @@ class HashFilter:
         bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
         rows = (
             hashes.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-            .toPandas()
+            .toArrow()
         )
         self.bits = np.zeros(1 << (64 - self.shift - 6), np.uint64)
-        self.bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+        self.bits[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         slots = hashes >> np.uint64(self.shift)

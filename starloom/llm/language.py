@@ -113,7 +113,7 @@ def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS, entries: int = ENTRIES)
         .groupBy("order", "key", "lang").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
         .orderBy(F.desc("n"), "order", "key", "lang").limit(entries)
     )
-    return LanguageModel(sorted(sizes), counts.toPandas())
+    return LanguageModel(sorted(sizes), counts.toArrow().to_pandas())
 
 
 def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -184,10 +184,10 @@ def _head(table: DataFrame, most: int):
 class Head:
     """Values by hash, for keys whose number is bounded."""
 
-    def __init__(self, rows, columns: list[str]):
-        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+    def __init__(self, rows: pa.Table, columns: list[str]):
+        keys = rows["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], [rows[c].to_numpy(np.float64)[order] for c in columns]
+        self.keys, self.values = keys[order], [rows[c].to_numpy()[order] for c in columns]
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         if not len(self.keys):
@@ -214,7 +214,7 @@ def train(docs: DataFrame, least: int = LEAST_PAIR) -> Model:
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     texts = int((counts.filter(F.col("w") == int(END)).agg(F.sum("c")).first()[0]) or 0)
     few = {r.c: r.n for r in counts.filter(F.col("c") <= LARGE + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
-    hot = counts.filter(F.col("c") > max(tokens // 1_000, 1_000)).select("w").toPandas()["w"].to_numpy(np.int64).view(np.uint64)
+    hot = counts.filter(F.col("c") > max(tokens // 1_000, 1_000)).select("w").toArrow()["w"].to_numpy().view(np.uint64)
     words = counts.withColumn("p", _discounted("c", discounts(few)) / F.lit(tokens + 1.0))
     known_share = words.agg(F.sum("p")).first()[0] or 0.0
     unknown = log10(max(1.0 - known_share, 1e-12))
@@ -266,8 +266,8 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     get equal results, an empty table no rows. Other columns are not read.
     """
     context = docs.sparkSession.sparkContext
-    words = context.broadcast(Head(_head(model.words, HEAD_WORDS).select("key", "base", "score").toPandas(), ["base", "score"]))
-    pairs = context.broadcast(Head(_head(model.pairs, HEAD_PAIRS).select("key", "score").toPandas(), ["score"]))
+    words = context.broadcast(Head(_head(model.words, HEAD_WORDS).select("key", "base", "score").toArrow(), ["base", "score"]))
+    pairs = context.broadcast(Head(_head(model.pairs, HEAD_PAIRS).select("key", "score").toArrow(), ["score"]))
     wanted = context.broadcast(HashFilter(model.pairs.select("key"), "key"))
     unknown_base, unknown_score, start = model.unknown_base, model.unknown_score, model.start_score
 
