@@ -33,7 +33,7 @@ LARGE = 5
 #: Words and pairs that every executor holds at most; all others are joined.
 HEAD_WORDS, HEAD_PAIRS = 500_000, 1_500_000
 #: Tokens of a training batch before its pairs are counted, and tokens in one bucket of pairs.
-BATCH_TOKENS, BUCKET_TOKENS = 5_000_000, 2_000_000
+BATCH_TOKENS, BUCKET_TOKENS = 2_500_000, 2_000_000
 SMOOTHING = 0.1
 #: Stand for the start and the end of a text among word hashes.
 START, END = np.uint64(1), np.uint64(2)
@@ -101,12 +101,12 @@ def pair_counts(docs: DataFrame, tokens: int, hot: np.ndarray, least: int = LEAS
 
     def packed(before: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
         _, one, n = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
-        before, words = before[one], words[one]
+        before, words, n = before[one], words[one], n.astype(np.uint32)
         hot = sent.value
         spread = np.isin(before, hot) if len(hot) else np.zeros(len(before), bool)
         bucket = (np.where(spread, pair_keys(before, words), before) % np.uint64(buckets)).astype(np.int32)
         order = np.lexsort((before, bucket))
-        bucket, before, words, n = bucket[order], before[order], words[order], n[order].astype(np.uint32)
+        bucket, before, words, n = bucket[order], before[order], words[order], n[order]
         edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
         rows = []
         for a, b in zip(edges, edges[1:]):
