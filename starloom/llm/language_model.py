@@ -30,8 +30,9 @@ from starloom.llm.words import LOWER, NOT_SPACE, Substrings, chunks, find_words,
 LEAST_PAIR = 3
 #: Counts above this are not discounted.
 LARGE = 5
-#: Words and pairs that every executor holds at most; all others are joined.
-HEAD_WORDS, HEAD_PAIRS = 500_000, 1_500_000
+#: Shares of all tokens from which every executor holds a word or pair. There can't be more of them than one over
+#: the share, whatever the size of the corpus. All others are joined.
+WORD_SHARE, PAIR_SHARE = 2e-7, 3e-7
 #: Tokens of a training batch before its pairs are counted, and tokens in one bucket of pairs.
 BATCH_TOKENS, BUCKET_TOKENS = 2_500_000, 2_000_000
 SMOOTHING = 0.1
@@ -168,17 +169,8 @@ def _discounted(count: str, values: list[float]) -> Column:
     return F.when(F.col(count) <= LARGE, share * F.col(count)).otherwise(F.col(count).cast("double"))
 
 
-def _head(table: DataFrame, most: int):
-    """The most frequent rows of ``table``, at most ``most`` of them: all from a count on."""
-    level = F.floor(F.log2("c") * 16)
-    bins = table.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
-    total, least = 0, None
-    for row in bins:
-        total += row.n
-        if total > most:
-            break
-        least = row.level
-    return table.filter(level >= least) if least is not None else table.limit(0)
+def _frequent(table: DataFrame, tokens: int, share: float) -> DataFrame:
+    return table.filter(F.col("c") >= F.lit(max(tokens * share, 1.0)))
 
 
 class Head:
@@ -266,8 +258,8 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     get equal results, an empty table no rows. Other columns are not read.
     """
     context = docs.sparkSession.sparkContext
-    words = context.broadcast(Head(_head(model.words, HEAD_WORDS).select("key", "base", "score").toArrow(), ["base", "score"]))
-    pairs = context.broadcast(Head(_head(model.pairs, HEAD_PAIRS).select("key", "score").toArrow(), ["score"]))
+    words = context.broadcast(Head(_frequent(model.words, model.tokens, WORD_SHARE).select("key", "base", "score").toArrow(), ["base", "score"]))
+    pairs = context.broadcast(Head(_frequent(model.pairs, model.tokens, PAIR_SHARE).select("key", "score").toArrow(), ["score"]))
     wanted = context.broadcast(HashFilter(model.pairs.select("key"), "key"))
     unknown_base, unknown_score, start = model.unknown_base, model.unknown_score, model.start_score
 
