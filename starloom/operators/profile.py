@@ -45,7 +45,10 @@ def profile(df: DataFrame) -> DataFrame:
 def _row_text(df: DataFrame):
     # Positional names keep equal values in different columns apart; nulls are written out.
     named = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns)]
-    return F.to_json(F.struct(*named), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*named), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    })
 
 
 def fingerprint(df: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import output_dir
+
 from starloom.operators.pick import OrderItem
 
 
@@ -95,6 +97,10 @@ def rank_within(
     :func:`dense_ids` with running row counts, and each group's starting count
     is subtracted; the ranks are joined back on (group, value), null-safe.
     """
+    # Sums of doubles can differ in their last digits when computed again, so rank and join the saved rows.
+    path = output_dir(df.sparkSession, "ranked-rows")
+    df.write.parquet(path)
+    df = df.sparkSession.read.schema(df.schema).parquet(path)
     keys = list(partition_by) + [value]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     order = [(k, False) for k in partition_by] + [(value, descending)]
@@ -158,6 +164,11 @@ def exact_percentiles(df: DataFrame, value: str, quantiles: Sequence[float]) ->
         lo, hi = math.floor(pos), math.ceil(pos)
         spots.append((pos, lo, hi))
         wanted |= {lo + 1, hi + 1}
-    numbered = dense_ids(vals, [("_v", False)], id_col="_order_pos")
-    got = {r["_order_pos"]: r["_v"] for r in numbered.where(F.col("_order_pos").isin(sorted(wanted))).collect()}
+    # Count each distinct value first, so that no value fills a task, then number the counts.
+    counts = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = dense_ids(counts, [("_v", False)], id_col="_order", weight="_n", before_col="_before")
+    spot = F.explode(F.array(*[F.lit(w) for w in sorted(wanted)])).alias("_spot")
+    hit = F.exists(F.array(*[F.lit(w) for w in sorted(wanted)]), lambda w: (w > F.col("_before")) & (w <= F.col("_before") + F.col("_n")))
+    few = numbered.where(hit).select("_v", "_before", "_n", spot)
+    got = {r["_spot"]: r["_v"] for r in few.where("_spot > _before and _spot <= _before + _n").collect()}
     return [got[lo + 1] + (pos - lo) * (got[hi + 1] - got[lo + 1]) for pos, lo, hi in spots]

@@ -23,7 +23,7 @@ from starloom.operators.ranking import exact_percentiles, rank_within, top_k_per
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_any, read_table
 
 # Recipient type by the first keyword found in the recipient name (case-insensitive).
 RECIPIENT_TYPE_RULES = [
@@ -402,16 +402,17 @@ GATE_WEIGHTS = {
     "schema_drift": 0.15,
     "freshness": 0.15,
     "completeness": 0.20,
-    "uniqueness": 0.20,
-    "value_sanity": 0.15,
+    "uniqueness": 0.15,
+    "value_sanity": 0.20,
     "referential_integrity": 0.15,
 }
 
 
-def gated_run(spark: SparkSession, awards: DataFrame, as_of: dt.date, out: str) -> DataFrame:
+def gated_run(spark: SparkSession, awards: DataFrame, as_of: dt.date, out: str, feed: DataFrame | None = None) -> DataFrame:
     """Clean, model, score six gates, compute the KPI bundle and write everything.
 
-    Gates never block the later stages; their report is returned with the
+    ``feed`` is the table as delivered, whose own columns the drift gate checks;
+    it defaults to ``awards``. Gates never block the later stages; their report is returned with the
     weighted overall score as the ``overall`` row.
     """
     current = current_awards(awards).persist()
@@ -430,7 +431,7 @@ def gated_run(spark: SparkSession, awards: DataFrame, as_of: dt.date, out: str)
     for r in integrity[1:]:
         integ = integ.unionByName(r)
     gates = (
-        schema_drift_gate(awards).agg(F.min("score").alias("score")).select(F.lit("schema_drift").alias("gate"), "score")
+        schema_drift_gate(awards if feed is None else feed).agg(F.min("score").alias("score")).select(F.lit("schema_drift").alias("gate"), "score")
         .unionByName(freshness_gate(awards, as_of).select(F.lit("freshness").alias("gate"), "score"))
         .unionByName(completeness_gate(awards).select(F.lit("completeness").alias("gate"), "score"))
         .unionByName(uniqueness_gate(fact).select(F.lit("uniqueness").alias("gate"), "score"))
@@ -534,14 +535,14 @@ def value_sanity_gate_job(spark, base_dir):
 def schema_drift_gate_job(spark, base_dir):
     """Schema drift gate on the raw feed."""
     configure(spark)
-    return schema_drift_gate(read_table(spark, base_dir, "awards"))
+    return schema_drift_gate(read_any(spark, base_dir, "awards"))
 
 
 def gated_run_job(spark, base_dir):
     """The full gated awards run; returns the gate report."""
     configure(spark)
     out = output_dir(spark, "awards_gated_run")
-    return gated_run(spark, read_table(spark, base_dir, "awards"), AS_OF, out)
+    return gated_run(spark, read_table(spark, base_dir, "awards"), AS_OF, out, read_any(spark, base_dir, "awards"))
 
 
 # ---------------------------------------------------------------- incremental current versions

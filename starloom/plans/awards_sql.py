@@ -213,7 +213,7 @@ g AS (SELECT 'schema_drift' AS gate, (SELECT v FROM sd) AS score, 1.0 AS thresho
       UNION ALL SELECT 'value_sanity', (SELECT v FROM vs), 0.85
       UNION ALL SELECT 'referential_integrity', (SELECT v FROM ri), 0.95),
 w AS (SELECT score, CASE gate WHEN 'schema_drift' THEN 0.15 WHEN 'freshness' THEN 0.15 WHEN 'completeness' THEN 0.20
-                              WHEN 'uniqueness' THEN 0.20 WHEN 'value_sanity' THEN 0.15 WHEN 'referential_integrity' THEN 0.15
+                              WHEN 'uniqueness' THEN 0.15 WHEN 'value_sanity' THEN 0.20 WHEN 'referential_integrity' THEN 0.15
                               ELSE 0.10 END AS weight FROM g)
 SELECT gate, score, threshold, score >= threshold - 1e-12 AS passed FROM g
 UNION ALL

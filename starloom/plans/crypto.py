@@ -17,7 +17,7 @@ from starloom.operators.ranking import top_k_per_group
 from starloom.operators.scalars import scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_any, read_table
 
 # Asset classes by upper-cased symbol.
 STABLECOINS = ("USDT", "USDC", "DAI", "BUSD", "TUSD")
@@ -267,3 +267,21 @@ def top_by_market_cap(bars: DataFrame, k: int = 100) -> DataFrame:
 def top_by_market_cap_job(spark, base_dir):
     """Top 100 coins by market cap on the latest day."""
     return top_by_market_cap(_bars(spark, base_dir))
+
+
+def exchange_league(exchanges: DataFrame, top: int = 10) -> DataFrame:
+    """Trading venues as ``report, rank, name, value``: the largest by volume, countries by venues, venues per trust score."""
+    venues = exchanges.groupBy("exchange_id").agg(*[F.max(c).alias(c) for c in ("name", "country", "trust_score", "trade_volume_24h_btc")])
+    volume = venues.where(F.col("trade_volume_24h_btc").isNotNull()).select("name", F.col("trade_volume_24h_btc").alias("value"))
+    country = venues.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("name")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    trust = venues.groupBy(F.coalesce(F.col("trust_score").cast("string"), F.lit("unknown")).alias("name")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    order = Window.partitionBy("report").orderBy(F.desc("value"), "name")
+    parts = [("volume", volume.orderBy(F.desc("value"), "name").limit(top)), ("country", country.orderBy(F.desc("value"), "name").limit(top)), ("trust_score", trust)]
+    rows = [df.select(F.lit(report).alias("report"), "name", "value") for report, df in parts]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).select("report", F.row_number().over(order).alias("rank"), "name", "value")
+
+
+def exchange_league_job(spark, base_dir):
+    """League table of trading venues."""
+    configure(spark)
+    return exchange_league(read_any(spark, base_dir, "exchanges"))

@@ -74,10 +74,10 @@ def gates(facilities: DataFrame, measures: DataFrame) -> DataFrame:
     )
     m = measures.agg(F.count(F.lit(1)).alias("m_rows"), F.count("score").alias("scored"))
     both = f.unionByName(m, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in f.columns + m.columns])
-    completeness = (F.col("ids") + F.col("names") + F.col("states")) / (3.0 * F.col("rows"))
-    uniqueness = F.col("distinct_ids") / F.col("rows")
-    in_range = F.col("in_range") / F.col("rated")
-    suppression = F.col("scored") / F.col("m_rows")
+    completeness = F.try_divide(F.col("ids") + F.col("names") + F.col("states"), 3.0 * F.col("rows"))
+    uniqueness = F.try_divide("distinct_ids", "rows")
+    in_range = F.try_divide("in_range", "rated")
+    suppression = F.try_divide("scored", "m_rows")
     rows = F.array(
         F.struct(F.lit("completeness").alias("gate"), completeness.alias("score"), F.lit(0.95).alias("threshold")),
         F.struct(F.lit("uniqueness").alias("gate"), uniqueness.alias("score"), F.lit(0.99).alias("threshold")),

@@ -27,8 +27,8 @@ def series_points(bars: DataFrame, series: str = "coin_id", time: str = "day", p
     p = bars.where(F.col(price).isNotNull()).select(F.col(series).alias("series"), F.col(time).alias("t"), F.col(price).alias("p"))
     w = Window.partitionBy("series").orderBy("t")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
-    return p.withColumn("r", F.col("p") / F.lag("p").over(w) - 1).withColumn("peak", F.max("p").over(running)).withColumn(
-        "dd", F.col("p") / F.col("peak") - 1
+    return p.withColumn("r", F.try_divide("p", F.lag("p").over(w)) - 1).withColumn("peak", F.max("p").over(running)).withColumn(
+        "dd", F.try_divide("p", "peak") - 1
     )
 
 
@@ -55,7 +55,7 @@ def arithmetic(points: DataFrame, risk_free: float = 0.02) -> DataFrame:
         _std_or_zero_ratio(F.col("_ex"), F.col("_down")) * root
     )
     return g.select(
-        F.col("series").alias("coin_id"), "n", (F.col("_last") / F.col("_first") - 1).alias("total_return"),
+        F.col("series").alias("coin_id"), "n", (F.try_divide("_last", "_first") - 1).alias("total_return"),
         (F.col("_mean") * TRADING_DAYS).alias("annual_return"), (F.col("_std") * root).alias("volatility"),
         (_std_or_zero_ratio(F.col("_ex"), F.col("_std")) * root).alias("sharpe"), sortino.alias("sortino"),
         (-F.col("_q05")).alias("var_hist_95"), (-(F.col("_mean") - Z_95 * F.col("_std"))).alias("var_param_95"),

@@ -16,7 +16,7 @@ from starloom.functions.keys import exact_key, folded_key, tagged_key
 from starloom.operators.pick import pick_per_key
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_any, read_table
 
 KICKOFF_FORMAT = "yyyy-MM-dd'T'HH:mm'Z'"
 
@@ -271,3 +271,24 @@ def upset_rate_job(spark, base_dir):
 def team_keys_job(spark, base_dir):
     """Surrogate keys of every team in both dialects."""
     return team_keys(load(spark, base_dir))
+
+
+def player_leaders(box_scores: DataFrame, least_games: int = 10) -> DataFrame:
+    """Points, rebounds and assists per game of athletes with at least ``least_games`` games.
+
+    An athlete is an id within a league; repeated rows count once, games without
+    points are games not played. The name is the one spelt with lower case where there is one.
+    """
+    played = box_scores.where(F.col("points").isNotNull()).groupBy("league", "athlete_id", "game_id").agg(
+        F.max("athlete_name").alias("name"), *[F.max(c).alias(c) for c in ("points", "rebounds", "assists")]
+    )
+    return played.groupBy("league", "athlete_id").agg(
+        F.max("name").alias("athlete_name"), F.count(F.lit(1)).alias("games"),
+        *[F.avg(c).alias(f"{c}_per_game") for c in ("points", "rebounds", "assists")],
+    ).where(F.col("games") >= least_games)
+
+
+def player_leaders_job(spark, base_dir):
+    """Scoring averages of all athletes with ten games or more."""
+    configure(spark)
+    return player_leaders(read_any(spark, base_dir, "box_scores"))

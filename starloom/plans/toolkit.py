@@ -15,7 +15,7 @@ from starloom.operators.quality import orphan_report
 from starloom.operators.rules import Rule, validate
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import write_table
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_any, read_table
 
 # ---------------------------------------------------------------- profile and fingerprint
 
@@ -23,7 +23,7 @@ from starloom.sources.tables import read_table
 def profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile the awards table and write the profile as a manifest table."""
     configure(spark)
-    awards = read_table(spark, base_dir, "awards")
+    awards = read_any(spark, base_dir, "awards")
     out = output_dir(spark, "table_profile")
     write_table(profile(awards), f"{out}/awards_profile")
     return spark.read.parquet(f"{out}/awards_profile")
@@ -43,7 +43,7 @@ def write_and_verify(df: DataFrame, path: str) -> DataFrame:
 def fingerprint_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the filing facts and verify the re-read copy by fingerprint."""
     configure(spark)
-    facts = read_table(spark, base_dir, "filing_facts")
+    facts = read_any(spark, base_dir, "filing_facts")
     return write_and_verify(facts, f"{output_dir(spark, 'table_fingerprint')}/filing_facts")
 
 
@@ -66,7 +66,7 @@ PRESCRIPTION_RULES = [
 def rule_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The prescriptions rule set with affected rows and score."""
     configure(spark)
-    return validate(read_table(spark, base_dir, "prescriptions"), PRESCRIPTION_RULES, value_rules=3)
+    return validate(read_any(spark, base_dir, "prescriptions"), PRESCRIPTION_RULES, value_rules=3)
 
 
 def orphan_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +102,8 @@ def enforce_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
             s = F.lower(F.trim(col.cast("string")))
             conv = F.when(s.isin("true", "1", "yes", "y", "t"), True).when(s.isin("false", "0", "no", "n", "f"), False)
         elif target == "bigint":
-            conv = col.cast("string").try_cast("double").try_cast("bigint")
+            text = col.cast("string")
+            conv = F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
         else:
             conv = col.cast("string").try_cast(target) if target != "string" else col.cast("string")
         out = out.withColumn(c, conv)

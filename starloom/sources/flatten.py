@@ -145,7 +145,7 @@ def standings_rows(docs: DataFrame, text_col: str = "value") -> DataFrame:
 def parse_streak(text) -> tuple:
     """(kind, length) of a streak such as ``W3``: the first letter and the digits after it (0 if not digits)."""
     kind = F.substring(text, 1, 1)
-    length = F.coalesce(F.substring(text, 2, 10).try_cast("int"), F.lit(0))
+    length = F.coalesce(F.substring(text, 2, F.length(text)).try_cast("int"), F.lit(0))
     return kind, length
 
 
@@ -168,17 +168,17 @@ def box_score_rows(docs: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
-def recent_filings(docs: DataFrame, text_col: str = "value", first: int = 50, forms: tuple[str, ...] = ("10-K", "10-Q", "8-K")) -> DataFrame:
-    """Company submissions documents: the first ``first`` filings of the parallel recent-filing arrays,
-    keeping the listed forms; the CIK is zero-padded to 10 digits."""
+def recent_filings(docs: DataFrame, text_col: str = "value", forms: tuple[str, ...] = ("10-K", "10-Q", "8-K")) -> DataFrame:
+    """Company submissions documents: all filings of the parallel recent-filing arrays with one of the
+    listed ``forms``; the CIK is zero-padded to 10 digits."""
     schema = (
         "cik string, name string, sic string, tickers array<string>, "
         "filings struct<recent: struct<accessionNumber: array<string>, form: array<string>, filingDate: array<string>, reportDate: array<string>>>"
     )
     d = docs.select(F.from_json(F.col(text_col), schema).alias("d")).where(F.col("d").isNotNull())
     r = F.col("d.filings.recent")
-    z = F.slice(F.arrays_zip(r["accessionNumber"].alias("accession_number"), r["form"].alias("form"),
-                             r["filingDate"].alias("filed"), r["reportDate"].alias("report_date")), 1, first)
+    z = F.arrays_zip(r["accessionNumber"].alias("accession_number"), r["form"].alias("form"),
+                     r["filingDate"].alias("filed"), r["reportDate"].alias("report_date"))
     rows = d.select(F.lpad(F.col("d.cik"), 10, "0").alias("cik"), F.col("d.name").alias("name"), F.inline(z))
     return rows.where(F.col("form").isin(*forms)).select(
         "cik", "name", "accession_number", "form", F.to_date("filed").alias("filed"), F.to_date("report_date").alias("report_date")

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True, limit: int | None = None) -> DataFrame:
-    """CSV with a header row; values that do not fit the schema become null. ``limit`` keeps the first rows read."""
-    df = spark.read.option("header", header).option("mode", "PERMISSIVE").schema(schema).csv(path)
-    return df.limit(limit) if limit else df
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
+    """CSV with a header row; values that do not fit the schema become null."""
+    return spark.read.option("header", header).option("mode", "PERMISSIVE").schema(schema).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str, null_token: str = "\\N") -> DataFrame:

@@ -1,7 +1,7 @@
 """Declared schemas of the raw inputs and a reader that enforces them.
 
-Every job reads its input with a declared ``StructType``: a missing required
-column fails at read time, and only the listed columns reach the scan
+Every job reads its input with a declared ``StructType``: a missing
+column reads as nulls, and only the listed columns reach the scan
 (``ReadSchema`` in the plan), so later projections prune further.
 """
 

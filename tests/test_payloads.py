@@ -51,11 +51,11 @@ def test_box_scores_zip_labels_with_values(spark):
     assert rows["a1"] == {"YDS": "250", "TD": "2"}
 
 
-def test_recent_filings_first_fifty_and_forms(spark):
+def test_recent_filings_keeps_all_of_the_listed_forms(spark):
     n = 60
     doc = {"cik": "320193", "name": "Example Co", "filings": {"recent": {
         "accessionNumber": [f"acc-{i}" for i in range(n)], "form": ["10-K" if i % 3 == 0 else ("4" if i % 3 == 1 else "8-K") for i in range(n)],
         "filingDate": ["2024-01-02"] * n, "reportDate": ["2023-12-31"] * n}}}
     rows = recent_filings(_docs(spark, [doc])).collect()
     assert all(r["cik"] == "0000320193" for r in rows)
-    assert len(rows) == sum(1 for i in range(50) if i % 3 != 1)
+    assert len(rows) == sum(1 for i in range(60) if i % 3 != 1)
