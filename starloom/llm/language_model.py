@@ -34,7 +34,7 @@ LARGE = 5
 #: the share, whatever the size of the corpus. All others are joined.
 WORD_SHARE, PAIR_SHARE = 2e-7, 3e-7
 #: Tokens of a training batch before its pairs are counted, and tokens in one bucket of pairs.
-BATCH_TOKENS, BUCKET_TOKENS = 2_500_000, 2_000_000
+BATCH_TOKENS, BUCKET_TOKENS = 1_500_000, 2_000_000
 SMOOTHING = 0.1
 #: Stand for the start and the end of a text among word hashes.
 START, END = np.uint64(1), np.uint64(2)
@@ -118,17 +118,19 @@ def pair_counts(docs: DataFrame, tokens: int, hot: np.ndarray, least: int = LEAS
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "u", "runs", "w", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Tokens] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         size = 0
         for batch in batches:
             for part in chunks(batch, "text"):
-                held.append(text_tokens(part["text"]))
-                size += len(held[-1].words)
+                tokens = text_tokens(part["text"])
+                held.append((tokens.before, tokens.words))
+                size += len(tokens.words)
                 if size > BATCH_TOKENS:
-                    yield packed(np.concatenate([t.before for t in held]), np.concatenate([t.words for t in held]))
+                    both = [np.concatenate(x) for x in zip(*held)]
                     held, size = [], 0
+                    yield packed(*both)
         if size:
-            yield packed(np.concatenate([t.before for t in held]), np.concatenate([t.words for t in held]))
+            yield packed(*[np.concatenate(x) for x in zip(*held)])
 
     def total(bucket: pa.Table) -> pa.Table:
         column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in bucket[name].to_pylist()])
