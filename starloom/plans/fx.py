@@ -2,8 +2,8 @@
 
 A rate table lists (currency, units per base unit, source). The rate from A to
 B is units(B) / units(A), and exactly 1 when the codes match; codes compare
-upper-cased. The rate table has one row per currency, a set bounded by the
-number of currencies, so it is broadcast to the amounts.
+upper-cased. Rates are reduced to one row per currency, a set bounded by the
+number of currencies, and broadcast to the amounts.
 """
 
 from __future__ import annotations
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 
 def convert(amounts: DataFrame, rates: DataFrame, amount: str, from_col: str, to_col: str) -> DataFrame:
-    """Add rate (6 dp), converted amount (4 dp, from the unrounded rate) and source; unknown pairs drop out."""
-    r = rates.select(F.upper("currency").alias("_cur"), F.col("units_per_base").alias("_units"), F.col("source").alias("_src"))
+    """Add rate (6 dp), converted amount (4 dp, from the unrounded rate) and the source of the target's rate.
+
+    Amounts in or to an unknown currency drop out. A currency listed more than
+    once counts with its smallest rate, so it never repeats an amount.
+    """
+    r = rates.groupBy(F.upper("currency").alias("_cur")).agg(F.min(F.struct("units_per_base", "source")).alias("_rate"))
     a = amounts.withColumn("_from", F.upper(F.col(from_col))).withColumn("_to", F.upper(F.col(to_col)))
-    j = a.join(F.broadcast(r.select(F.col("_cur").alias("_from"), F.col("_units").alias("_fu"), F.col("_src").alias("_fs"))), "_from").join(
-        F.broadcast(r.select(F.col("_cur").alias("_to"), F.col("_units").alias("_tu"), F.col("_src").alias("_ts"))), "_to"
+    j = a.join(F.broadcast(r.select(F.col("_cur").alias("_from"), F.col("_rate.units_per_base").alias("_fu"))), "_from").join(
+        F.broadcast(r.select(F.col("_cur").alias("_to"), F.col("_rate.units_per_base").alias("_tu"), F.col("_rate.source").alias("source"))), "_to"
     )
-    rate = F.when(F.col("_from") == F.col("_to"), F.lit(1.0)).otherwise(F.col("_tu") / F.col("_fu"))
+    rate = F.when(F.col("_from") == F.col("_to"), F.lit(1.0)).otherwise(F.try_divide("_tu", "_fu"))
     return j.withColumn("_rate", rate).withColumn("converted", F.round(F.col(amount) * F.col("_rate"), 4)).withColumn(
         "rate", F.round("_rate", 6)
-    ).withColumn("source", F.when(F.col("_from") == F.col("_to"), F.lit("identity")).otherwise(F.coalesce("_ts", "_fs"))).drop(
-        "_from", "_to", "_fu", "_tu", "_fs", "_ts", "_rate"
-    )
+    ).drop("_from", "_to", "_fu", "_tu", "_rate")

@@ -134,10 +134,10 @@ def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_rows(games: DataFrame) -> DataFrame:
-    """One row per (appid, snapshot_date): the greatest positive, nulls last."""
-    order = [("positive", True)] + [(c, False) for c in _scalar_columns(games, ("appid", "snapshot_date", "positive"))]
+    """One row per (appid, snapshot_date): the greatest positive, nulls last, in whatever batches the rows come."""
+    order = [("positive", True)] + [(c, False) for c in TRACKED]
     return pick_per_key(games, ["appid", "snapshot_date"], order, ["positive"] + TRACKED).select(
-        "appid", "snapshot_date", *TRACKED
+        "appid", "snapshot_date", "positive", *TRACKED
     )
 
 
@@ -162,11 +162,7 @@ def merge_listing_snapshots(spark: SparkSession, target_dir: str, batch: DataFra
     The snapshot table is keyed by (appid, snapshot_date), so a rerun or a repeated
     batch leaves it, and hence the history, unchanged.
     """
-    rows = snapshot_rows(batch)
-    merge_batch(
-        spark, f"{target_dir}/snapshots", rows,
-        lambda df: pick_per_key(df, ["appid", "snapshot_date"], [(c, False) for c in TRACKED]).select(*rows.columns),
-    )
+    merge_batch(spark, f"{target_dir}/snapshots", snapshot_rows(batch), snapshot_rows)
     current = read_current(spark, f"{target_dir}/snapshots")
     return listing_history(current)
 
@@ -183,6 +179,13 @@ def tag_bridge(latest: DataFrame, max_tags: int = 20) -> DataFrame:
     )
 
 
+def tag_dimension(bridge: DataFrame) -> DataFrame:
+    """One row per tag with its key, the games that carry it and all its votes."""
+    return bridge.groupBy("tag").agg(F.count(F.lit(1)).alias("games"), F.sum("votes").alias("votes")).select(
+        exact_key(F.col("tag")).alias("tag_key"), "tag", "games", "votes"
+    )
+
+
 def release_dates(latest: DataFrame) -> DataFrame:
     d = first_parsed_date(F.col("release_date"), RELEASE_FORMATS)
     return latest.select(
@@ -315,8 +318,11 @@ def top_revenue_job(spark, base_dir):
 
 
 def tag_bridge_job(spark, base_dir):
-    """First twenty tags per game."""
-    return tag_bridge(latest_snapshot(load(spark, base_dir)))
+    """Write the tag dimension and the bridge of each game's first twenty tags; returns the written bridge."""
+    out = output_dir(spark, "games_tag_bridge")
+    bridge = stage(tag_bridge(latest_snapshot(load(spark, base_dir))), out)
+    write_tables({"dim_tag": tag_dimension(bridge), "bridge_game_tag": bridge}, out)
+    return spark.read.parquet(f"{out}/bridge_game_tag")
 
 
 def release_dates_job(spark, base_dir):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import exact_key
 from starloom.functions.text import split_tokens
+from starloom.operators.pick import pick_per_key
 from starloom.operators.ranking import global_rank, rank_within, top_k_per_group
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import write_tables
@@ -78,7 +79,8 @@ def model(titles: DataFrame, credits: DataFrame) -> dict[str, DataFrame]:
     dim_person = people.groupBy("nconst").agg(F.min("primary_name").alias("primary_name"), F.min("birth_year").alias("birth_year")).withColumn(
         "person_key", exact_key(F.col("nconst"))
     )
-    cast = credits.dropDuplicates(["tconst", "nconst", "ordering"]).select(
+    details = [(c, False) for c in ("category", "job", "characters")]
+    cast = pick_per_key(credits, ["tconst", "nconst", "ordering"], details).select(
         exact_key(F.col("tconst")).alias("title_key"), exact_key(F.col("nconst")).alias("person_key"), "tconst", "nconst",
         "ordering", "category", _nullify(F.col("job")).alias("job"), _nullify(F.col("characters")).alias("characters"),
         (F.col("ordering") <= 3).alias("is_lead"),

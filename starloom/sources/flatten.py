@@ -3,11 +3,15 @@
 Documents arrive as JSON text, one per row. They are parsed with
 ``from_json`` against a declared schema (maps for dynamic keys such as
 concept names), exploded level by level, and cast. A document that is not a
-JSON object parses to null: it yields no rows and is counted.
+JSON object parses to null: it yields no rows and is counted. What a feed is
+asked for and does not repeat in its answer, such as the league or the game,
+stands beside the document in columns that ``carry`` names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,37 +43,36 @@ def malformed_count(docs: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
-_COMPETITOR = (
-    "struct<homeAway: string, score: string, team: struct<id: string, displayName: string>, "
-    "moneyline: int>"
-)
+_COMPETITOR = "struct<homeAway: string, score: string, team: struct<id: string, displayName: string>>"
+_SIDE_ODDS = "struct<moneyLine: int>"
 SCOREBOARD_SCHEMA = (
-    "league string, events array<struct<id: string, date: string, status: struct<type: struct<name: string>>, "
-    f"competitions: array<struct<neutralSite: boolean, attendance: int, venue: struct<id: string, fullName: string>, "
-    f"competitors: array<{_COMPETITOR}>, odds: array<struct<spread: double, overUnder: double>>>>>>"
+    "events array<struct<id: string, date: string, status: struct<type: struct<name: string>>, "
+    "competitions: array<struct<neutralSite: boolean, attendance: int, venue: struct<id: string, fullName: string>, "
+    f"competitors: array<{_COMPETITOR}>, "
+    f"odds: array<struct<spread: double, overUnder: double, homeTeamOdds: {_SIDE_ODDS}, awayTeamOdds: {_SIDE_ODDS}>>>>>>"
 )
 
 
-def scoreboard_games(docs: DataFrame, text_col: str = "value", final_only: bool = True) -> DataFrame:
+def scoreboard_games(docs: DataFrame, text_col: str = "value", final_only: bool = True, carry: Sequence[str] = ("league",)) -> DataFrame:
     """One row per game from scoreboard documents: first competition, home and away sides, first odds entry."""
-    d = docs.where(F.json_object_keys(F.col(text_col)).isNotNull()).select(F.from_json(F.col(text_col), SCOREBOARD_SCHEMA).alias("d"))
-    ev = d.select(F.col("d.league").alias("league"), F.explode("d.events").alias("e"))
+    d = docs.where(F.json_object_keys(F.col(text_col)).isNotNull()).select(*carry, F.from_json(F.col(text_col), SCOREBOARD_SCHEMA).alias("d"))
+    ev = d.select(*carry, F.explode("d.events").alias("e"))
     comp = F.try_element_at(F.col("e.competitions"), F.lit(1))
-    ev = ev.select("league", "e", comp.alias("c"))
+    ev = ev.select(*carry, "e", comp.alias("c"))
 
     def side(which: str):
         return F.try_element_at(F.filter(F.col("c.competitors"), lambda x: x["homeAway"] == which), F.lit(1))
 
     odds = F.try_element_at(F.col("c.odds"), F.lit(1))
     out = ev.select(
-        F.col("e.id").alias("game_id"), "league", F.col("e.date").alias("date"), F.col("e.status.type.name").alias("status"),
+        F.col("e.id").alias("game_id"), *carry, F.col("e.date").alias("date"), F.col("e.status.type.name").alias("status"),
         side("home")["team"]["id"].alias("home_team_id"), side("home")["team"]["displayName"].alias("home_team_name"),
         side("away")["team"]["id"].alias("away_team_id"), side("away")["team"]["displayName"].alias("away_team_name"),
         F.col("c.venue.id").alias("venue_id"), F.col("c.venue.fullName").alias("venue_name"),
         side("home")["score"].try_cast("int").alias("home_score"), side("away")["score"].try_cast("int").alias("away_score"),
         F.col("c.attendance").alias("attendance"), F.col("c.neutralSite").alias("is_neutral_site"),
         odds["spread"].alias("spread"), odds["overUnder"].alias("over_under"),
-        side("home")["moneyline"].alias("home_moneyline"), side("away")["moneyline"].alias("away_moneyline"),
+        odds["homeTeamOdds"]["moneyLine"].alias("home_moneyline"), odds["awayTeamOdds"]["moneyLine"].alias("away_moneyline"),
     )
     return out.where(F.col("status") == "STATUS_FINAL") if final_only else out
 
@@ -84,20 +87,20 @@ def zipped_rows(df: DataFrame, arrays: dict[str, str], keep: tuple[str, ...] = (
 
 
 PRICE_CHART_SCHEMA = (
-    "symbol string, timestamp array<long>, "
-    "indicators struct<quote: array<struct<open: array<double>, high: array<double>, low: array<double>, close: array<double>, "
-    "volume: array<long>>>, adjclose: array<struct<adjclose: array<double>>>>"
+    "chart struct<result: array<struct<meta: struct<symbol: string>, timestamp: array<long>, "
+    "indicators: struct<quote: array<struct<open: array<double>, high: array<double>, low: array<double>, close: array<double>, "
+    "volume: array<long>>>, adjclose: array<struct<adjclose: array<double>>>>>>>"
 )
 
 
 def price_history(docs: DataFrame, text_col: str = "value") -> DataFrame:
     """Daily bars from chart documents: timestamps (epoch seconds) zipped with OHLCV and adjusted close;
     rows lacking either close are dropped."""
-    d = docs.select(F.from_json(F.col(text_col), PRICE_CHART_SCHEMA).alias("d")).where(F.col("d").isNotNull())
+    d = docs.select(F.explode(F.from_json(F.col(text_col), PRICE_CHART_SCHEMA)["chart"]["result"]).alias("d"))
     q = F.try_element_at(F.col("d.indicators.quote"), F.lit(1))
     a = F.try_element_at(F.col("d.indicators.adjclose"), F.lit(1))
     rows = d.select(
-        F.col("d.symbol").alias("symbol"),
+        F.col("d.meta.symbol").alias("symbol"),
         F.arrays_zip(
             F.col("d.timestamp").alias("ts"), q["open"].alias("open"), q["high"].alias("high"), q["low"].alias("low"),
             q["close"].alias("close"), q["volume"].alias("volume"), a["adjclose"].alias("adj_close"),
@@ -121,25 +124,40 @@ STANDING_STATS = {
     "wins": ("wins",), "losses": ("losses",), "ties": ("ties",), "win_percent": ("winPercent",),
     "points_for": ("pointsFor", "runsScored", "goalsFor"), "points_against": ("pointsAgainst", "runsAllowed", "goalsAgainst"),
     "point_differential": ("pointDifferential", "differential"), "games_behind": ("gamesBehind",),
-    "streak": ("streak",), "playoff_seed": ("playoffSeed",), "games_played": ("gamesPlayed",),
+    "playoff_seed": ("playoffSeed",), "games_played": ("gamesPlayed",),
 }
 
 
-def standings_rows(docs: DataFrame, text_col: str = "value") -> DataFrame:
-    """One row per team standing entry with typed statistics looked up by name (with aliases)."""
-    schema = "league string, entries array<struct<team: struct<id: string, displayName: string>, stats: array<struct<name: string, value: double>>>>"
-    d = docs.select(F.from_json(F.col(text_col), schema).alias("d")).where(F.col("d").isNotNull())
-    e = d.select(F.col("d.league").alias("league"), F.explode("d.entries").alias("e"))
+def team_rows(docs: DataFrame, text_col: str = "value", carry: Sequence[str] = ("league",)) -> DataFrame:
+    """One row per team of team-list documents, with the address of its first logo."""
+    team = "struct<id: string, displayName: string, abbreviation: string, location: string, color: string, logos: array<struct<href: string>>>"
+    schema = f"sports array<struct<leagues: array<struct<teams: array<struct<team: {team}>>>>>>"
+    leagues = docs.select(*carry, F.explode(F.from_json(F.col(text_col), schema)["sports"]).alias("s")).select(*carry, F.explode("s.leagues").alias("l"))
+    return leagues.select(*carry, F.explode("l.teams.team").alias("t")).select(
+        *carry, F.col("t.id").alias("team_id"), F.col("t.displayName").alias("team_name"), F.col("t.abbreviation").alias("abbreviation"),
+        F.col("t.location").alias("city"), F.col("t.color").alias("color"), F.try_element_at("t.logos", F.lit(1))["href"].alias("logo_url"),
+    )
 
-    def named(n: str):
-        return F.try_element_at(F.filter("e.stats", lambda s: s["name"] == F.lit(n)), F.lit(1))["value"]
+
+def standings_rows(docs: DataFrame, text_col: str = "value", carry: Sequence[str] = ("league",)) -> DataFrame:
+    """One row per team and division with typed statistics looked up by name (with aliases) and the streak as text (``W3``)."""
+    entry = "struct<team: struct<id: string, displayName: string>, stats: array<struct<name: string, value: double, displayValue: string>>>"
+    schema = f"children array<struct<name: string, standings: struct<entries: array<{entry}>>>>"
+    divisions = docs.select(*carry, F.explode(F.from_json(F.col(text_col), schema)["children"]).alias("c"))
+    e = divisions.select(*carry, F.col("c.name").alias("division"), F.explode("c.standings.entries").alias("e"))
+
+    def named(n: str, field: str = "value"):
+        return F.try_element_at(F.filter("e.stats", lambda s: s["name"] == F.lit(n)), F.lit(1))[field]
 
     def stat(names):
         found = [named(n) for n in names]
         return F.coalesce(*found) if len(found) > 1 else found[0]
 
     cols = [stat(names).alias(out) for out, names in STANDING_STATS.items()]
-    return e.select("league", F.col("e.team.id").alias("team_id"), F.col("e.team.displayName").alias("team_name"), *cols)
+    return e.select(
+        *carry, "division", F.col("e.team.id").alias("team_id"), F.col("e.team.displayName").alias("team_name"), *cols,
+        named("streak", "displayValue").alias("streak"),
+    )
 
 
 def parse_streak(text) -> tuple:
@@ -149,37 +167,61 @@ def parse_streak(text) -> tuple:
     return kind, length
 
 
-def box_score_rows(docs: DataFrame, text_col: str = "value") -> DataFrame:
+def box_score_rows(docs: DataFrame, text_col: str = "value", carry: Sequence[str] = ("game_id",)) -> DataFrame:
     """One row per athlete and stat group: stat names zipped with the athlete's values."""
+    athlete = (
+        "struct<athlete: struct<id: string, displayName: string, position: struct<abbreviation: string>>, "
+        "starter: boolean, stats: array<string>>"
+    )
     schema = (
-        "game_id string, teams array<struct<team_id: string, groups: array<struct<name: string, labels: array<string>, "
-        "athletes: array<struct<id: string, name: string, stats: array<string>>>>>>>"
+        "boxscore struct<players: array<struct<team: struct<id: string>, "
+        f"statistics: array<struct<name: string, names: array<string>, athletes: array<{athlete}>>>>>>"
     )
-    d = docs.select(F.from_json(F.col(text_col), schema).alias("d")).where(F.col("d").isNotNull())
-    t = d.select(F.col("d.game_id").alias("game_id"), F.explode("d.teams").alias("t"))
-    g = t.select("game_id", F.col("t.team_id").alias("team_id"), F.explode("t.groups").alias("g"))
-    a = g.select("game_id", "team_id", F.col("g.name").alias("stat_group"), F.col("g.labels").alias("labels"), F.explode("g.athletes").alias("a"))
+    t = docs.select(*carry, F.explode(F.from_json(F.col(text_col), schema)["boxscore"]["players"]).alias("t"))
+    g = t.select(*carry, F.col("t.team.id").alias("team_id"), F.explode("t.statistics").alias("g"))
+    a = g.select(*carry, "team_id", F.col("g.name").alias("stat_group"), F.col("g.names").alias("names"), F.explode("g.athletes").alias("a"))
     return a.select(
-        "game_id", "team_id", "stat_group", F.col("a.id").alias("athlete_id"), F.col("a.name").alias("athlete_name"),
-        # Labels pair with values by position; a short value list leaves the remaining labels null.
+        *carry, "team_id", "stat_group", F.col("a.athlete.id").alias("athlete_id"), F.col("a.athlete.displayName").alias("athlete_name"),
+        F.col("a.athlete.position.abbreviation").alias("position"), F.coalesce("a.starter", F.lit(False)).alias("is_starter"),
+        # Names pair with values by position; a short value list leaves the remaining names null.
         F.map_from_entries(
-            F.arrays_zip(F.col("labels").alias("k"), F.slice(F.col("a.stats"), 1, F.size("labels")).alias("v"))
+            F.arrays_zip(F.col("names").alias("k"), F.slice(F.col("a.stats"), 1, F.size("names")).alias("v"))
         ).alias("stats"),
     )
 
 
+# Fields of award search results: output column -> name in the document and type.
+AWARD_FIELDS = {
+    "recipient_name": ("Recipient Name", "string"), "award_amount": ("Award Amount", "double"),
+    "total_outlays": ("Total Outlays", "double"), "description": ("Description", "string"),
+    "start_date": ("Start Date", "date"), "end_date": ("End Date", "date"),
+    "awarding_agency": ("Awarding Agency", "string"), "awarding_sub_agency": ("Awarding Sub Agency", "string"),
+    "funding_agency": ("Funding Agency", "string"), "award_type": ("Award Type", "string"),
+    "place_city": ("Place of Performance City", "string"), "place_state": ("Place of Performance State", "string"),
+    "place_zip": ("Place of Performance Zip", "string"), "naics_code": ("NAICS Code", "string"), "cfda_number": ("CFDA Number", "string"),
+}
+
+
+def award_rows(docs: DataFrame, text_col: str = "value") -> DataFrame:
+    """One row per award of search-result documents; values that do not fit their type become null."""
+    r = docs.select(F.explode(F.from_json(F.col(text_col), "results array<map<string, string>>")["results"]).alias("r"))
+    award_id = F.coalesce(F.nullif(F.col("r")["generated_internal_id"], F.lit("")), F.col("r")["Award ID"])
+    return r.select(award_id.alias("award_id"), *[F.col("r")[name].try_cast(kind).alias(c) for c, (name, kind) in AWARD_FIELDS.items()])
+
+
 def recent_filings(docs: DataFrame, text_col: str = "value", forms: tuple[str, ...] = ("10-K", "10-Q", "8-K")) -> DataFrame:
     """Company submissions documents: all filings of the parallel recent-filing arrays with one of the
     listed ``forms``; the CIK is zero-padded to 10 digits."""
     schema = (
-        "cik string, name string, sic string, tickers array<string>, "
+        "cik string, name string, sic string, sicDescription string, "
         "filings struct<recent: struct<accessionNumber: array<string>, form: array<string>, filingDate: array<string>, reportDate: array<string>>>"
     )
     d = docs.select(F.from_json(F.col(text_col), schema).alias("d")).where(F.col("d").isNotNull())
     r = F.col("d.filings.recent")
     z = F.arrays_zip(r["accessionNumber"].alias("accession_number"), r["form"].alias("form"),
                      r["filingDate"].alias("filed"), r["reportDate"].alias("report_date"))
-    rows = d.select(F.lpad(F.col("d.cik"), 10, "0").alias("cik"), F.col("d.name").alias("name"), F.inline(z))
+    rows = d.select(F.lpad(F.col("d.cik"), 10, "0").alias("cik"), F.col("d.name").alias("name"), F.col("d.sic").alias("sic"),
+                    F.col("d.sicDescription").alias("industry"), F.inline(z))
     return rows.where(F.col("form").isin(*forms)).select(
-        "cik", "name", "accession_number", "form", F.to_date("filed").alias("filed"), F.to_date("report_date").alias("report_date")
+        "cik", "name", "sic", "industry", "accession_number", "form", F.to_date("filed").alias("filed"), F.to_date("report_date").alias("report_date")
     )
