@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import first_parsed_date
 from starloom.functions.keys import exact_key
 from starloom.operators.pick import pick_per_key
-from starloom.operators.ranking import top_k_per_group
+from starloom.operators.ranking import exact_percentiles, top_k_per_group
 from starloom.operators.scalars import scalar_row
 from starloom.operators.upsert import merge_batch, read_current
 from starloom.session import configure, output_dir
@@ -223,13 +223,13 @@ def review_metrics(g: DataFrame) -> DataFrame:
     counts = g.where(r.isNotNull()).groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("games"))
     s = scalar_row(
         g, F.sum("pos0").alias("p"), F.sum(F.col("pos0") + F.col("neg0")).alias("t"), F.avg(r).alias("mean"),
-        F.median(r).alias("median"),
     )
+    median = exact_percentiles(g, "review_pct", [0.5])[0]
     pooled = (s["p"] / s["t"] * 100) if s["t"] else None
     out = _bands(g.sparkSession, ["<40", "40-70", "70-80", "80-95", "95+"], counts)
     return out.select(
         "band", "games", F.lit(pooled).cast("double").alias("pooled_positive_pct"),
-        F.lit(s["mean"]).cast("double").alias("mean_review_pct"), F.lit(s["median"]).cast("double").alias("median_review_pct"),
+        F.lit(s["mean"]).cast("double").alias("mean_review_pct"), F.lit(median).cast("double").alias("median_review_pct"),
     )
 
 

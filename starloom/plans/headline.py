@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import awards, crypto, games, grid, media, prescriptions, sports
+from starloom.plans import awards, crypto, filings, games, grid, media, prescriptions, sports, vulns
 
 
 def _rows(domain: str, one_row: DataFrame, items: list[tuple[str, str, str]]) -> DataFrame:
@@ -39,6 +39,15 @@ def headline_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("titles"), F.count("average_rating").alias("rated"), F.avg("average_rating").alias("mean_rating")
     )
     cr = crypto.market_overview(crypto.daily_bars(crypto.load(spark, base_dir)))
+    amount = lambda metric: F.sum(F.when((F.col("metric") == metric) & (F.col("unit") == "USD"), F.col("value")))
+    fi = filings.headline_metrics_job(spark, base_dir).agg(
+        F.count_distinct("cik").alias("companies"), amount("revenue").alias("revenue"), amount("net_income").alias("net_income")
+    )
+    vu = vulns.severity_kpis_job(spark, base_dir).agg(
+        F.coalesce(F.sum("cves"), F.lit(0)).alias("cves"),
+        F.coalesce(F.sum(F.when(F.col("severity") == "CRITICAL", F.col("cves"))), F.lit(0)).alias("critical"),
+        F.max("kev_total").alias("exploited"),
+    )
     parts = [
         _rows("awards", aw, [("total_obligations", "total", "Sum of current award amounts"), ("awards", "awards", "Current awards"),
                              ("vendors", "vendors", "Distinct recipients"), ("median_award", "median", "Median award amount")]),
@@ -54,6 +63,11 @@ def headline_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                             ("mean_rating", "mean_rating", "Mean rating")]),
         _rows("crypto", cr, [("assets", "assets", "Assets on the latest day"), ("total_market_cap", "total_market_cap", "Market cap"),
                              ("btc_dominance", "btc_dominance", "Bitcoin dominance")]),
+        _rows("filings", fi, [("companies", "companies", "Companies with annual reports"),
+                              ("total_revenue", "revenue", "Latest annual revenue of all companies"),
+                              ("total_net_income", "net_income", "Latest annual net income of all companies")]),
+        _rows("vulnerabilities", vu, [("vulnerabilities", "cves", "Published vulnerabilities"), ("critical", "critical", "Critical vulnerabilities"),
+                                      ("exploited", "exploited", "Vulnerabilities known to be exploited")]),
     ]
     out = parts[0]
     for p in parts[1:]:

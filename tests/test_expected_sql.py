@@ -217,7 +217,7 @@ def test_headline_summary_matches_sql(spark, request, base):
     from starloom.plans import headline, headline_sql
 
     folder = request.getfixturevalue(base)
-    tables = ["awards", "prescriptions", "grid_readings", "games", "matches", "titles", "coin_history"]
+    tables = ["awards", "prescriptions", "grid_readings", "games", "matches", "titles", "coin_history", "filing_facts", "cves", "cve_signals"]
     check_against_sql(spark, headline.headline_summary, headline_sql.HEADLINE_SUMMARY, folder, tables)
 
 
