@@ -99,8 +99,10 @@ def _strings(docs: DataFrame, shared: HashFilter, length: int) -> DataFrame:
     """Hashes of the strings of every entry whose core is in ``shared``, some neighbours in a row.
 
     ``part`` is the distance from the trigger, in steps of ``TOGETHER``; string
-    i of a row starts ``i`` bytes before ``base``, from ``first`` on. Equal
-    strings have equal ``core``, ``part`` and i.
+    i of a row starts ``i`` bytes before ``base``, from ``first`` on. ``middle``
+    is the hash of what all strings of a row have in common. Equal strings have
+    equal ``middle``, ``part`` and i, so texts that share a core but not what is
+    around it don't meet.
     """
     sent = docs.sparkSession.sparkContext.broadcast(shared)
 
@@ -125,17 +127,19 @@ def _strings(docs: DataFrame, shared: HashFilter, length: int) -> DataFrame:
                 count = np.minimum(base - low[row], TOGETHER - 1) - first + 1
                 ends = np.r_[0, np.cumsum(count)]
                 starts = np.repeat(base - first, count) - (np.arange(ends[-1]) - np.repeat(ends[:-1], count))
+                hashes = Substrings(data)
                 lists = pa.ListArray.from_arrays(
-                    pa.array(ends.astype(np.int32)), pa.array(Substrings(data).hashes(starts, starts + length).view(np.int64))
+                    pa.array(ends.astype(np.int32)), pa.array(hashes.hashes(starts, starts + length).view(np.int64))
                 )
+                middle = hashes.hashes(base, base + max(length - TOGETHER + 1, 0))
                 yield pa.RecordBatch.from_arrays(
-                    [chunk["key"].take(pa.array(own[row])), pa.array(core[row].view(np.int64)), pa.array(entry[row].view(np.int64)),
+                    [chunk["key"].take(pa.array(own[row])), pa.array(middle.view(np.int64)), pa.array(entry[row].view(np.int64)),
                      pa.array(part.astype(np.int32)), pa.array((base - offsets[own[row]]).astype(np.int32)),
                      pa.array(first.astype(np.int32)), lists],
-                    ["key", "core", "entry", "part", "base", "first", "strings"],
+                    ["key", "middle", "entry", "part", "base", "first", "strings"],
                 )
 
-    return docs.mapInArrow(scan, "key bigint, core bigint, entry bigint, part int, base int, first int, strings array<bigint>")
+    return docs.mapInArrow(scan, "key bigint, middle bigint, entry bigint, part int, base int, first int, strings array<bigint>")
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -144,12 +148,13 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = parsed.groupBy("core", "entry").agg(F.count("*").alias("n")).filter("n > 1")
     full = parsed.join(whole, ["core", "entry"], "left_semi").select("key", "low", "high")
     cores = parsed.groupBy("core").agg(F.min("entry").alias("a"), F.max("entry").alias("b")).filter("a <> b")
-    same = W.partitionBy("core", "part", "string")
+    differs = lambda *same: F.min("entry").over(W.partitionBy(*same)) != F.max("entry").over(W.partitionBy(*same))
     single = (
-        _strings(docs, HashFilter(keep(cores.select("core"), "repeat-cores"), "core"), length).repartition("core", "part")
-        .select("key", "core", "entry", "part", "base", "first", F.posexplode("strings").alias("i", "string"))
-        .withColumn("other", F.min("entry").over(same) != F.max("entry").over(same)).filter("other")
-        .groupBy("core", "part", "key", "base").agg(F.bit_or(F.expr("shiftleft(1L, first + i)")).alias("found"))
+        _strings(docs, HashFilter(keep(cores.select("core"), "repeat-cores"), "core"), length).repartition("middle", "part")
+        .withColumn("other", differs("middle", "part")).filter("other")
+        .select("key", "middle", "entry", "part", "base", "first", F.posexplode("strings").alias("i", "string"))
+        .withColumn("other", differs("middle", "part", "string")).filter("other")
+        .groupBy("middle", "part", "key", "base").agg(F.bit_or(F.expr("shiftleft(1L, first + i)")).alias("found"))
         .select("key", "base", F.explode(F.expr(f"filter(sequence(0, {TOGETHER - 1}), i -> (shiftrightunsigned(found, i) & 1) = 1)")).alias("i"))
         .select("key", (F.col("base") - F.col("i")).alias("low"), (F.col("base") - F.col("i")).alias("high"))
     )
