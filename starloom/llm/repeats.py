@@ -145,8 +145,9 @@ def _strings(docs: DataFrame, shared: HashFilter, length: int) -> DataFrame:
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key, low, high``: ranges of starts of repeated strings, from ``key, text``."""
     parsed = keep(_parsed(docs, length), "repeat-phrases")
-    whole = parsed.groupBy("core", "entry").agg(F.count("*").alias("n")).filter("n > 1")
-    full = parsed.join(whole, ["core", "entry"], "left_semi").select("key", "low", "high")
+    whole = parsed.groupBy("core", "entry").agg(F.count("*").alias("n")).filter("n > 1").select("core", "entry")
+    # Joined from a written table, so that Spark can split an entry that very many texts hold.
+    full = parsed.join(keep(whole, "repeat-entries").hint("merge"), ["core", "entry"], "left_semi").select("key", "low", "high")
     cores = parsed.groupBy("core").agg(F.min("entry").alias("a"), F.max("entry").alias("b")).filter("a <> b")
     differs = lambda *same: F.min("entry").over(W.partitionBy(*same)) != F.max("entry").over(W.partitionBy(*same))
     single = (
