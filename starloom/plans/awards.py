@@ -126,19 +126,14 @@ def star_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def spend_trends(current: DataFrame) -> DataFrame:
     """Totals, counts and means by agency, by fiscal year and by fiscal quarter."""
-    aggs = [_sum0("award_amount").alias("total"), F.count(F.lit(1)).alias("awards"), F.avg("award_amount").alias("mean")]
-    by_agency = current.groupBy(F.col("awarding_agency").alias("label")).agg(*aggs).withColumn("grain", F.lit("agency"))
-    by_year = current.groupBy(F.col("fiscal_year").cast("string").alias("label")).agg(*aggs).withColumn(
-        "grain", F.lit("year")
+    quarter = F.when(
+        F.col("fiscal_year").isNotNull(), F.format_string("%d-Q%d", F.col("fiscal_year"), F.col("fiscal_quarter"))
+    )
+    labels = {"agency": F.col("awarding_agency"), "year": F.col("fiscal_year").cast("string"), "quarter": quarter}
+    grains = F.array(*[F.struct(F.lit(g).alias("grain"), label.alias("label")) for g, label in labels.items()])
+    return current.select("award_amount", F.inline(grains)).groupBy("grain", "label").agg(
+        _sum0("award_amount").alias("total"), F.count(F.lit(1)).alias("awards"), F.avg("award_amount").alias("mean")
     )
-    by_quarter = current.groupBy(
-        F.when(
-            F.col("fiscal_year").isNotNull(),
-            F.format_string("%d-Q%d", F.col("fiscal_year"), F.col("fiscal_quarter")),
-        ).alias("label")
-    ).agg(*aggs).withColumn("grain", F.lit("quarter"))
-    cols = ["grain", "label", "total", "awards", "mean"]
-    return by_agency.select(cols).unionByName(by_year.select(cols)).unionByName(by_quarter.select(cols))
 
 
 def _vendor_year_totals(current: DataFrame) -> DataFrame:
@@ -280,12 +275,10 @@ def state_distribution(current: DataFrame) -> DataFrame:
     return g.withColumn("share_pct", F.when(year_total != 0, F.col("total") / year_total * 100))
 
 
-def _with_share_of_all(g: DataFrame, current: DataFrame) -> DataFrame:
-    grand = scalar_row(current, F.sum("award_amount").alias("grand"))["grand"]
-    g = g.withColumn("_grand", lit_or_null(grand, "double"))
-    return g.withColumn("pct_of_total", F.when(F.col("_grand") != 0, F.col("total") / F.col("_grand") * 100)).drop(
-        "_grand"
-    )
+def _with_share_of_all(g: DataFrame) -> DataFrame:
+    """Each row's share of the sum of ``total``, for tables of one row per code."""
+    grand = F.sum("total").over(Window.partitionBy(F.lit(0)))
+    return g.withColumn("pct_of_total", F.when(grand != 0, F.col("total") / grand * 100))
 
 
 def type_mix(current: DataFrame) -> DataFrame:
@@ -297,7 +290,7 @@ def type_mix(current: DataFrame) -> DataFrame:
             F.col("award_type").isNotNull(), "Assistance"
         ),
     )
-    return _with_share_of_all(g, current).select("award_type", "family", "total", "awards", "pct_of_total")
+    return _with_share_of_all(g).select("award_type", "family", "total", "awards", "pct_of_total")
 
 
 def industry_mix(current: DataFrame) -> DataFrame:
@@ -305,7 +298,7 @@ def industry_mix(current: DataFrame) -> DataFrame:
     g = current.groupBy(F.substring(strip_all(F.col("naics_code")), 1, 2).alias("sector")).agg(
         _sum0("award_amount").alias("total"), F.count(F.lit(1)).alias("awards")
     )
-    return _with_share_of_all(g, current).select("sector", "total", "awards", "pct_of_total")
+    return _with_share_of_all(g).select("sector", "total", "awards", "pct_of_total")
 
 
 # ---------------------------------------------------------------- quality gates
@@ -466,9 +459,24 @@ def gated_run(spark: SparkSession, awards: DataFrame, as_of: dt.date, out: str,
 AS_OF = dt.date(2024, 12, 31)
 
 
+# What the reports use, in table order. All reports read the same columns, so that they pick the
+# same version of an award where versions tie, and their totals agree.
+REPORT_COLUMNS = (
+    "award_id", "last_modified", "award_amount", "recipient_name", "awarding_agency", "award_type", "place_state",
+    "naics_code", "total_outlays", "start_date",
+)
+
+
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current version of every award with the columns that reports use."""
     configure(spark)
-    return current_awards(read_table(spark, base_dir, "awards"))
+    return current_awards(read_table(spark, base_dir, "awards").select(*REPORT_COLUMNS))
+
+
+def saved_for_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What :func:`summary_stats` reads, written once since it reads it several times."""
+    current = _current(spark, base_dir)
+    return stage(current, output_dir(spark, "awards_summary_stats"))
 
 
 def spend_trends_job(spark, base_dir):
@@ -493,7 +501,7 @@ def vendor_movers_job(spark, base_dir):
 
 def summary_stats_job(spark, base_dir):
     """Award amount distribution summary."""
-    return summary_stats(_current(spark, base_dir))
+    return summary_stats(saved_for_summary(spark, base_dir))
 
 
 def agency_year_growth_job(spark, base_dir):
@@ -529,7 +537,7 @@ def freshness_gate_job(spark, base_dir):
 
 def value_sanity_gate_job(spark, base_dir):
     """Value sanity gate on current award amounts."""
-    return value_sanity_gate(_current(spark, base_dir))
+    return value_sanity_gate(stage(_current(spark, base_dir).select("award_amount"), output_dir(spark, "awards_value_sanity")))
 
 
 def schema_drift_gate_job(spark, base_dir):

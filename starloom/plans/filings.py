@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.classify import exact_lookup_rank, keyword_classify
+from starloom.functions.classify import exact_lookup_rank, keyword_classify, lookup
 from starloom.functions.keys import exact_key
 from starloom.functions.text import strip_all
 from starloom.operators.pick import order_key, pick_per_key
 from starloom.operators.quality import star_validation, weighted_score
-from starloom.operators.ranking import dense_ids
+from starloom.operators.ranking import dense_ids, exact_percentiles
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
@@ -243,7 +243,9 @@ def fact_view(facts: DataFrame) -> DataFrame:
 def period_kpis(facts: DataFrame) -> DataFrame:
     """Eleven ratios per company and filing period."""
     label, rank = exact_lookup_rank(F.col("concept"), KPI_METRICS)
-    f = periodic_facts(facts).withColumn("_metric", label).withColumn("_rank", rank).where(F.col("_metric").isNotNull())
+    # Repeated facts stay: the picks below give the same values with them.
+    f = facts.where(F.col("form").isin(*PERIODIC_FORMS) & F.col("value").isNotNull())
+    f = f.withColumn("_metric", label).withColumn("_rank", rank).where(F.col("_metric").isNotNull())
     order = [("_rank", False), ("end_date", True), ("filed", True), ("accession_number", True), ("value", False)]
     ok = order_key(f, order)
     aggs = [F.min_by(F.col("value"), F.when(F.col("_metric") == m, ok)).alias(m) for m, _ in KPI_METRICS]
@@ -275,11 +277,9 @@ def period_kpis(facts: DataFrame) -> DataFrame:
 def latest_year_metrics(facts: DataFrame) -> DataFrame:
     """Each company's latest fiscal year: eight amounts and four margins as fractions."""
     label, rank = exact_lookup_rank(F.col("concept"), COMPANY_METRICS)
-    f = without_repeats(
-        facts.where(
-            F.col("value").isNotNull() & F.col("fiscal_year").isNotNull() & F.col("end_date").isNotNull()
-            & (F.col("unit") == "USD")
-        )
+    f = facts.where(
+        F.col("value").isNotNull() & F.col("fiscal_year").isNotNull() & F.col("end_date").isNotNull()
+        & (F.col("unit") == "USD")
     ).withColumn("_metric", label).withColumn("_rank", rank)
     # The fiscal year leads the order, so each metric's pick carries its own latest year;
     # it counts only when that is the company's latest year.
@@ -311,32 +311,30 @@ def latest_year_metrics(facts: DataFrame) -> DataFrame:
 def cohort_benchmarks(facts: DataFrame) -> DataFrame:
     """Distribution of revenue, net income and assets across companies in the latest year."""
     label, rank = exact_lookup_rank(F.col("concept"), COHORT_METRICS)
-    f = without_repeats(
-        facts.where(F.col("value").isNotNull() & F.col("fiscal_year").isNotNull() & (F.col("unit") == "USD"))
-    )
+    f = facts.where(F.col("value").isNotNull() & F.col("fiscal_year").isNotNull() & (F.col("unit") == "USD"))
     y = scalar_row(f, F.max("fiscal_year").alias("y"))["y"]
     f = f.where(F.col("fiscal_year") == lit_or_null(y, "int")).withColumn("metric", label).withColumn("_rank", rank)
     f = f.where(F.col("metric").isNotNull())
     per_company = pick_per_key(f, ["metric", "cik"], _after_end_filed_acc(F.col("_rank")), ["value"])
-    q = F.percentile("value", [0.25, 0.5, 0.75])
+    per_company = stage(per_company, output_dir(facts.sparkSession, "filings_cohorts"))
+    cuts = {m: exact_percentiles(per_company.where(F.col("metric") == m), "value", [0.25, 0.5, 0.75]) for m, _ in COHORT_METRICS}
+    quartile = lambda i: lookup(F.col("metric"), {m: lit_or_null(c[i], "double") for m, c in cuts.items()})
     return per_company.groupBy("metric").agg(
         F.count(F.lit(1)).alias("companies"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
     ).select(
         "metric", lit_or_null(y, "int").alias("fiscal_year"), "companies", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
-        "max", "mean", "stddev",
+        quartile(0).alias("p25"), quartile(1).alias("median"), quartile(2).alias("p75"), "max", "mean", "stddev",
     )
 
 
 def headline_metrics(facts: DataFrame) -> DataFrame:
     """Five headline annual metrics per company from 10-K facts."""
     label, rank = exact_lookup_rank(F.col("concept"), HEADLINE_METRICS)
-    f = without_repeats(facts.where((F.col("form") == "10-K") & F.col("value").isNotNull()))
+    f = facts.where((F.col("form") == "10-K") & F.col("value").isNotNull())
     f = f.withColumn("metric", label).withColumn("_rank", rank).where(F.col("metric").isNotNull())
     unit_rank = F.when(F.col("unit") == "USD", 0).when(F.col("unit") == "USD/shares", 1).otherwise(2)
     f = f.withColumn("_unit_rank", unit_rank)

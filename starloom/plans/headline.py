@@ -21,7 +21,7 @@ def _rows(domain: str, one_row: DataFrame, items: list[tuple[str, str, str]]) ->
 
 
 def headline_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    aw = awards.summary_stats(awards._current(spark, base_dir))
+    aw = awards.summary_stats(awards.saved_for_summary(spark, base_dir))
     rx = prescriptions.load(spark, base_dir).agg(
         F.sum("total_claims").alias("claims"), F.sum("total_drug_cost").alias("cost"), F.count_distinct("npi").alias("prescribers")
     )
