@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
-    """Write ``df`` as Snappy Parquet at ``path``, optionally partitioned."""
+    """Write ``df`` as Snappy Parquet at ``path``, optionally partitioned.
+
+    Rows of a partition are brought together first, so that it gets few files;
+    adaptive execution still splits a partition that is too large for one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
