@@ -1,6 +1,6 @@
 """Texts scored by a Katz backoff model of word pairs with Good-Turing discounts.
 
-A pair that was seen often enough has its discounted share of its first word's
+Every pair seen in training has its discounted share of its first word's
 count. What the discounts leave goes to all other words in proportion to their
 own probability: log P(w|u) = backoff(u) + log P(w). So a text's score is a sum
 of one value for each word (its probability, and its backoff weight as the
@@ -26,8 +26,6 @@ from starloom.llm.language import held_out
 from starloom.llm.tables import keep, read
 from starloom.llm.words import LOWER, NOT_SPACE, Substrings, chunks, find_words, mix, text_bytes
 
-#: Pairs seen less often are left to the backoff.
-LEAST_PAIR = 3
 #: Counts above this are not discounted.
 LARGE = 5
 #: Shares of all tokens from which every executor holds a word or pair. There can't be more of them than one over
@@ -90,7 +88,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "w bigint, c bigint").groupBy("w").agg(F.sum("c").alias("c"))
 
 
-def pair_counts(docs: DataFrame, tokens: int, hot: np.ndarray, least: int = LEAST_PAIR) -> DataFrame:
+def pair_counts(docs: DataFrame, tokens: int, hot: np.ndarray, least: int = 1) -> DataFrame:
     """``u, w, c`` for pairs seen ``least`` times or more, and rows without ``u`` that tell how many pairs were seen ``c`` times.
 
     Each task counts the pairs of its batch and packs them by bucket, sorted by
@@ -202,7 +200,7 @@ class Model(NamedTuple):
     start_score: float
 
 
-def train(docs: DataFrame, least: int = LEAST_PAIR) -> Model:
+def train(docs: DataFrame, least: int = 1) -> Model:
     """Fit the model on all texts of ``docs``. Its tables are written to shared storage."""
     counts = keep(word_counts(docs), "model-words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
