@@ -82,6 +82,10 @@ def measured(docs: DataFrame) -> DataFrame:
 #: Texts that a group needs for limits of its own; smaller groups use those of their language, then of all texts.
 LEAST_TEXTS = 100
 SKETCH_SIZE = 400
+#: Quantiles of a source that stand for it where all sources weigh alike.
+RANKS = [(i + 0.5) / 20 for i in range(20)]
+#: Sources from which a language sets its own bounds on shares: one source is then no more than a fifth of them.
+LEAST_SOURCES = 5
 #: Distance of a limit from the quartile, in interquartile ranges, and what is always allowed beside it.
 FENCE = 3.0
 ALLOWED = {"symbol_share": 0.02, "duplicate_line_share": 0.35, "word_length": 0.5}
@@ -104,24 +108,42 @@ def limits(measures: DataFrame, least: int = LEAST_TEXTS) -> DataFrame:
 
     Each language and source has one sketch per ratio. Those of a language are
     merged for its small sources, and all are merged for small languages.
+
+    A source full of junk would set itself a limit above the junk. So no limit is
+    wider than that of its language in which all sources weigh alike, whatever
+    their size. Shares of symbols and of repeated lines mean the same in any
+    language, so languages of few sources are bounded there by all sources.
     """
-    sketches = measures.groupBy("lang", "source").agg(
+    sketches = keep(measures.groupBy("lang", "source").agg(
         F.count("*").alias("texts"), *[F.kll_sketch_agg_double(_ratio(r), F.lit(SKETCH_SIZE)).alias(r) for r in RATIOS]
-    )
+    ), "quality-sketches")
 
     merge = [F.kll_merge_agg_double(r, F.lit(SKETCH_SIZE)).alias(f"{r}_all") for r in RATIOS]
-    languages = sketches.groupBy(F.col("lang").alias("lang_all")).agg(F.sum("texts").alias("texts_all"), *merge)
+    languages = sketches.groupBy(F.col("lang").alias("lang_all")).agg(F.sum("texts").alias("texts_all"), F.count("*").alias("sources"), *merge)
     everything = sketches.agg(*merge).first()
-    wide = sketches.join(languages, F.col("lang").eqNullSafe(F.col("lang_all")))
+
+    ranks = F.array(*map(F.lit, RANKS))
+    points = sketches.select("lang", F.inline(F.arrays_zip(*[F.kll_sketch_get_quantile_double(r, ranks).alias(r) for r in RATIOS])))
+    alike = [F.kll_sketch_agg_double(r, F.lit(SKETCH_SIZE)).alias(f"{r}_alike") for r in RATIOS]
+    peers = points.groupBy(F.col("lang").alias("lang_alike")).agg(*alike)
+    all_peers = points.agg(*alike).first()
+
+    def fence(sketch: Column, ratio: str) -> tuple[Column, Column]:
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        room = FENCE * (high - low) + ALLOWED[ratio]
+        return low - room, high + room
+
+    wide = sketches.join(languages, F.col("lang").eqNullSafe(F.col("lang_all"))).join(peers, F.col("lang").eqNullSafe(F.col("lang_alike")))
     columns = []
     for r in RATIOS:
         own = (
             F.when(F.col("texts") >= least, F.col(r)).when(F.col("texts_all") >= least, F.col(f"{r}_all"))
             .otherwise(F.lit(everything[f"{r}_all"]))
         )
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
-        room = FENCE * (high - low) + ALLOWED[r]
-        columns += [(low - room).alias(r + "_from"), (high + room).alias(r + "_to")]
+        enough = (F.col("texts_all") >= least) & (F.col("sources") >= (1 if r == "word_length" else LEAST_SOURCES))
+        bound = F.when(enough, F.col(f"{r}_alike")).otherwise(F.lit(all_peers[f"{r}_alike"]))
+        (own_from, own_to), (bound_from, bound_to) = fence(own, r), fence(bound, r)
+        columns += [F.greatest(own_from, bound_from).alias(r + "_from"), F.least(own_to, bound_to).alias(r + "_to")]
     return wide.select("lang", "source", *columns)
 
 
@@ -131,7 +153,8 @@ def judged(docs: DataFrame, least: int = LEAST_TEXTS) -> DataFrame:
     Base rules reject texts under 10 words or with over 20% of their words in
     repeated five-word windows. The limits are learnt from the texts that pass.
     A text is kept if its share of symbols and of repeated lines is not above,
-    and its mean word length within, the limits of its language and source. A
+    and its mean word length within, the limits of its language and source, which
+    are never wider than those that its language's sources give together. A
     short text may stray further in word length. Null ``lang`` and ``source``
     form groups of their own; a null text has no words and fails. Repeated rows
     are judged alike. An empty table gives no rows. Other columns aren't read.
