@@ -93,12 +93,12 @@ def _near_links(bits: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.nd
 def near_fingerprints(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """Links ``a, b`` that connect all distinct ``bits`` of ``prints`` within ``most`` bits of each other.
 
-    The index has ``(most + 1) // 2`` segments: one of them differs by at most
-    one bit. Entries are sorted within partitions and read as a stream. An
+    The index has ``most // 2 + 1`` segments: one of them differs by at most one
+    bit. Entries are sorted within partitions and read as a stream. An
     entry's fingerprints are compared in blocks and yield fewer links than it
     has members.
     """
-    segments = max(1, (most + 1) // 2)
+    segments = most // 2 + 1
     edges = [64 * i // segments for i in range(segments + 1)]
     masks = [((1 << (b - a)) - 1 << a) & ~(1 << bit) for a, b in zip(edges, edges[1:]) for bit in range(a, b)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
