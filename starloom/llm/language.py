@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import read
+from starloom.llm.tables import keep, read
 from starloom.llm.words import LOWER, Substrings, Words, chunks, find_words, mix, single_spaced, text_bytes
 
 UNKNOWN = "und"
 LETTERS = np.isin(np.arange(256), [*range(0x61, 0x7B), *range(0x80, 0x100)])
 LONGEST_GRAM = 5
-#: Labelled texts per language that the model is fitted on, about, and entries that it keeps, most frequent first.
+#: Labelled texts that the model is fitted on for each language, about, and entries that it keeps of each, most frequent first.
 SAMPLE_TEXTS = 5_000
 ENTRIES = 400_000
 LEAST_COUNT = 2
@@ -44,19 +44,26 @@ class LanguageModel:
         """``counts`` has the columns order, key, lang and n."""
         self.languages = languages
         self.tables = {}
-        for order, rows in counts.groupby("order"):
-            keys, at = np.unique(rows["key"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-            table = np.full((len(keys), len(languages)), UNSEEN)
-            table[at, [languages.index(x) for x in rows["lang"]]] = rows["n"]
-            self.tables[order] = keys, np.log(table / table.sum(0)).astype(np.float32)
+        for order, rows in counts.sort_values("key").groupby("order"):
+            keys, first = np.unique(rows["key"].to_numpy(np.int64), return_index=True)
+            lang, n = np.searchsorted(languages, rows["lang"].to_numpy(str)), rows["n"].to_numpy(float)
+            total = np.bincount(lang, n - UNSEEN, len(languages)) + UNSEEN * len(keys)
+            self.tables[order] = keys, np.r_[first, len(rows)], lang, np.log(n / total[lang]), np.log(UNSEEN / total)
 
     def _find(self, order: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, table = self.tables.get(order, (np.zeros(0, np.uint64), np.zeros((0, len(self.languages)), np.float32)))
-        if not len(keys):
-            return np.zeros(len(hashes), bool), np.zeros((0, len(self.languages)), np.float32)
+        if order not in self.tables:
+            return np.zeros(len(hashes), bool), np.zeros((0, len(self.languages)))
+        keys, first, lang, values, unseen = self.tables[order]
+        hashes = hashes.view(np.int64)
         at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
         known = keys[at] == hashes
-        return known, table[at[known]]
+        at = at[known]
+        runs = first[at + 1] - first[at]
+        own = np.repeat(np.arange(len(at)), runs)
+        held = np.arange(len(own)) + np.repeat(first[at] - np.r_[0, np.cumsum(runs)][:-1], runs)
+        found = np.tile(unseen, (len(at), 1))
+        found[own, lang[held]] = values[held]
+        return known, found
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Log likelihood of each text (row) in each language (column)."""
@@ -80,7 +87,10 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS, entries: int = ENTRIES) -> LanguageModel:
-    """A model from ``doc_id, text, lang``, fitted on about ``texts`` rows of each language, chosen by a hash of the id."""
+    """A model from ``doc_id, text, lang``, fitted on about ``texts`` rows of each language, chosen by a hash of the id.
+
+    Each language has its own ``entries``, so that those of languages with few texts are not crowded out.
+    """
     labelled = labelled.filter("lang is not null and text is not null")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     chosen = F.lit(False)
@@ -108,12 +118,13 @@ def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS, entries: int = ENTRIES)
                              pa.array([lang] * len(key), pa.string()), pa.array(n)], ["order", "key", "lang", "n"],
                         )
 
-    counts = (
+    counts = keep(
         labelled.filter(chosen).select("text", "lang").mapInArrow(scan, "order int, key bigint, lang string, n bigint")
-        .groupBy("order", "key", "lang").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
-        .orderBy(F.desc("n"), "order", "key", "lang").limit(entries)
+        .groupBy("order", "key", "lang").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT),
+        "language-counts",
     )
-    return LanguageModel(sorted(sizes), counts.toArrow().to_pandas())
+    most = [counts.filter(F.col("lang") == lang).orderBy(F.desc("n"), "order", "key").limit(entries).toArrow() for lang in sizes]
+    return LanguageModel(sorted(sizes), pa.concat_tables(most or [counts.limit(0).toArrow()]).to_pandas())
 
 
 def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
