@@ -8,7 +8,7 @@ offsets and add them to per-partition positions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,3 +172,35 @@ def exact_percentiles(df: DataFrame, value: str, quantiles: Sequence[float]) ->
     few = numbered.where(hit).select("_v", "_before", "_n", spot)
     got = {r["_spot"]: r["_v"] for r in few.where("_spot > _before and _spot <= _before + _n").collect()}
     return [got[lo + 1] + (pos - lo) * (got[hi + 1] - got[lo + 1]) for pos, lo, hi in spots]
+
+
+def percentiles_by_group(df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact percentiles of ``value`` in every group, a column for each of ``quantiles``.
+
+    One numbering of all (group, value) pairs serves all groups, so the number of
+    jobs doesn't grow with them and no task holds a whole group. Nulls don't count;
+    a group without values is left out. Percentiles lie between two order
+    statistics, as in :func:`exact_percentiles`.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = dense_ids(counts, [(c, False) for c in by] + [(value, False)], id_col="_id", weight="_n", before_col="_before")
+    groups = numbered.groupBy(*by).agg(F.min("_before").alias("_start"), F.sum("_n").alias("_size"))
+    groups = groups.withColumnsRenamed({c: f"_s_{c}" for c in by})
+    low = F.col("_before") - F.col("_start")
+
+    def spot(name: str, q: float) -> Column:
+        at = F.lit(float(q)) * (F.col("_size") - 1)
+        covers = lambda place: (low <= place) & (place < low + F.col("_n"))
+        return F.struct(
+            F.lit(name).alias("name"), (at - F.floor(at)).alias("part"),
+            F.when(covers(F.floor(at)), F.col(value)).alias("below"), F.when(covers(F.ceil(at)), F.col(value)).alias("above"),
+        )
+
+    met = F.filter(F.array(*[spot(*item) for item in quantiles.items()]), lambda s: s["below"].isNotNull() | s["above"].isNotNull())
+    spots = numbered.join(groups, _all_eq(numbered, by)).select(*by, F.inline(met))
+
+    def at(name: str) -> Column:
+        below, above, part = (F.max(F.when(F.col("name") == name, F.col(c))) for c in ("below", "above", "part"))
+        return (below + part * (above - below)).alias(name)
+
+    return spots.groupBy(*by).agg(*[at(name) for name in quantiles])

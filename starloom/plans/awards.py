@@ -564,7 +564,7 @@ def merge_award_versions(spark: SparkSession, target_dir: str, batch: DataFrame)
     """
     from starloom.operators.upsert import merge_batch
 
-    return merge_batch(spark, target_dir, batch, lambda df: latest_version(df, "award_id"))
+    return merge_batch(spark, target_dir, batch, lambda df: latest_version(df, "award_id"), ["award_id"])
 
 
 def current_versions_table(spark: SparkSession, target_dir: str) -> DataFrame | None:

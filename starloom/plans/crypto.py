@@ -217,33 +217,34 @@ def flatten_candles(docs: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
-def _bars(spark, base_dir):
-    return daily_bars(load(spark, base_dir))
+def _bars(spark, base_dir, *columns):
+    """Daily bars with the close and those ``columns`` that a report names."""
+    return daily_bars(load(spark, base_dir).select("coin_id", "ts_ms", "close", *columns))
 
 
 def market_overview_job(spark, base_dir):
     """Latest-day market totals."""
-    return market_overview(_bars(spark, base_dir))
+    return market_overview(_bars(spark, base_dir, "symbol", "market_cap", "total_volume"))
 
 
 def top_movers_job(spark, base_dir):
     """Top gainers and losers of the latest day."""
-    return top_movers(_bars(spark, base_dir))
+    return top_movers(_bars(spark, base_dir, "symbol", "market_cap"))
 
 
 def category_summary_job(spark, base_dir):
     """Latest-day totals per category."""
-    return category_summary(_bars(spark, base_dir))
+    return category_summary(_bars(spark, base_dir, "categories", "market_cap", "total_volume"))
 
 
 def cap_tiers_job(spark, base_dir):
     """Latest-day totals per market-cap tier."""
-    return cap_tiers(_bars(spark, base_dir))
+    return cap_tiers(_bars(spark, base_dir, "market_cap", "total_volume"))
 
 
 def dominance_daily_job(spark, base_dir):
     """Daily market concentration."""
-    return dominance_daily(_bars(spark, base_dir))
+    return dominance_daily(_bars(spark, base_dir, "market_cap"))
 
 
 def volatility_30d_job(spark, base_dir):
@@ -266,7 +267,7 @@ def top_by_market_cap(bars: DataFrame, k: int = 100) -> DataFrame:
 
 def top_by_market_cap_job(spark, base_dir):
     """Top 100 coins by market cap on the latest day."""
-    return top_by_market_cap(_bars(spark, base_dir))
+    return top_by_market_cap(_bars(spark, base_dir, "symbol", "name", "market_cap", "total_volume"))
 
 
 def exchange_league(exchanges: DataFrame, top: int = 10) -> DataFrame:

@@ -17,7 +17,7 @@ from starloom.functions.keys import exact_key
 from starloom.functions.text import strip_all
 from starloom.operators.pick import order_key, pick_per_key
 from starloom.operators.quality import star_validation, weighted_score
-from starloom.operators.ranking import dense_ids, exact_percentiles
+from starloom.operators.ranking import dense_ids, percentiles_by_group
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
@@ -317,17 +317,15 @@ def cohort_benchmarks(facts: DataFrame) -> DataFrame:
     f = f.where(F.col("metric").isNotNull())
     per_company = pick_per_key(f, ["metric", "cik"], _after_end_filed_acc(F.col("_rank")), ["value"])
     per_company = stage(per_company, output_dir(facts.sparkSession, "filings_cohorts"))
-    cuts = {m: exact_percentiles(per_company.where(F.col("metric") == m), "value", [0.25, 0.5, 0.75]) for m, _ in COHORT_METRICS}
-    quartile = lambda i: lookup(F.col("metric"), {m: lit_or_null(c[i], "double") for m, c in cuts.items()})
+    quartiles = percentiles_by_group(per_company, ["metric"], "value", {"p25": 0.25, "median": 0.5, "p75": 0.75})
     return per_company.groupBy("metric").agg(
         F.count(F.lit(1)).alias("companies"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
-    ).select(
-        "metric", lit_or_null(y, "int").alias("fiscal_year"), "companies", "min",
-        quartile(0).alias("p25"), quartile(1).alias("median"), quartile(2).alias("p75"), "max", "mean", "stddev",
+    ).join(quartiles, "metric").select(
+        "metric", lit_or_null(y, "int").alias("fiscal_year"), "companies", "min", "p25", "median", "p75", "max", "mean", "stddev",
     )
 
 
@@ -392,6 +390,39 @@ def restatement_rate(facts: DataFrame) -> DataFrame:
     return per.select("cik", "groups", "restated", rate.alias("rate"), (1 - F.least(F.lit(0.5), rate)).alias("score"))
 
 
+#: What tells one reported figure from another.
+FIGURE = ["cik", "taxonomy", "concept", "unit", "start_date", "end_date"]
+
+
+def figure_versions(facts: DataFrame) -> DataFrame:
+    """Each reported figure as it was known over time: one row from every filing that changed its value to the next.
+
+    ``valid_from`` is the day of that filing, ``valid_to`` that of the next change
+    or null. Of several rows filed on one day the greatest accession number counts,
+    then the greatest value. A figure has a row for each filing day at most, so the
+    windows are small.
+    """
+    f = facts.where(F.col("value").isNotNull() & F.col("end_date").isNotNull())
+    filed = f.groupBy(*FIGURE, "filed").agg(F.max(F.struct("accession_number", "value")).alias("last")).select(*FIGURE, "filed", "last.*")
+    w = Window.partitionBy(*FIGURE).orderBy("filed")
+    before = F.lag("value").over(w)
+    starts = filed.withColumn("changed", before.isNull() | (before != F.col("value"))).where("changed")
+    return starts.select(
+        *FIGURE, F.row_number().over(w).alias("version"), "value", "accession_number", F.col("filed").alias("valid_from"),
+        F.lead("filed").over(w).alias("valid_to"),
+    )
+
+
+def known_on(asked: DataFrame, versions: DataFrame, day: str) -> DataFrame:
+    """``asked`` with the ``value`` and ``accession_number`` of each figure as known on its ``day``; rows before the first filing drop out."""
+    v = versions.withColumnsRenamed({c: f"_{c}" for c in FIGURE})
+    same = F.lit(True)
+    for c in FIGURE:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    holds = (F.col("valid_from") <= F.col(day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col(day)))
+    return asked.join(v, same & holds).select(*[asked[c] for c in asked.columns], "value", "accession_number")
+
+
 def unit_consistency(facts: DataFrame, threshold: float = 0.90) -> DataFrame:
     """Per concept, distinct units and rows; gate share of single-unit concepts."""
     g = facts.where(F.col("value").isNotNull()).groupBy("concept").agg(
@@ -549,6 +580,11 @@ def restatement_rate_job(spark, base_dir):
     return restatement_rate(load(spark, base_dir))
 
 
+def figure_versions_job(spark, base_dir):
+    """History of every reported figure as known at each date."""
+    return figure_versions(load(spark, base_dir))
+
+
 def unit_consistency_job(spark, base_dir):
     """Unit consistency gate per concept."""
     return unit_consistency(load(spark, base_dir))

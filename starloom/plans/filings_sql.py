@@ -263,3 +263,17 @@ UNION ALL SELECT 'fact_financials', 'foreign_key_not_null', 'period_key', true,
 UNION ALL SELECT 'fact_financials', 'numeric_measure', 'fiscal_year,value', true, NULL
 UNION ALL SELECT 'fact_financials', 'keys_present', 'company_key,metric_key,period_key', true, NULL
 """
+
+POINT_IN_TIME = """
+WITH filed AS (
+  SELECT * FROM filing_facts WHERE value IS NOT NULL AND end_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cik, taxonomy, concept, unit, start_date, end_date, filed ORDER BY accession_number DESC, value DESC) = 1
+), starts AS (
+  SELECT * FROM filed
+  WINDOW w AS (PARTITION BY cik, taxonomy, concept, unit, start_date, end_date ORDER BY filed)
+  QUALIFY lag(value) OVER w IS DISTINCT FROM value
+)
+SELECT cik, taxonomy, concept, unit, start_date, end_date, CAST(row_number() OVER w AS INTEGER) AS version, value, accession_number,
+  filed AS valid_from, lead(filed) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY cik, taxonomy, concept, unit, start_date, end_date ORDER BY filed)
+"""

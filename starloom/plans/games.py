@@ -79,8 +79,13 @@ def with_metrics(latest: DataFrame) -> DataFrame:
     )
 
 
-def _latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_metrics(latest_snapshot(load(spark, base_dir)))
+#: What the metrics of a game are worked out from.
+METRIC_INPUTS = ("appid", "snapshot_date", "positive", "negative", "owners", "is_free", "price_cents")
+
+
+def _latest_metrics(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The latest metrics of each game, with those ``columns`` of its listing that a report names."""
+    return with_metrics(latest_snapshot(load(spark, base_dir).select(*METRIC_INPUTS, *columns)))
 
 
 # ---------------------------------------------------------------- star
@@ -162,7 +167,7 @@ def merge_listing_snapshots(spark: SparkSession, target_dir: str, batch: DataFra
     The snapshot table is keyed by (appid, snapshot_date), so a rerun or a repeated
     batch leaves it, and hence the history, unchanged.
     """
-    merge_batch(spark, f"{target_dir}/snapshots", snapshot_rows(batch), snapshot_rows)
+    merge_batch(spark, f"{target_dir}/snapshots", snapshot_rows(batch), snapshot_rows, ["appid"])
     current = read_current(spark, f"{target_dir}/snapshots")
     return listing_history(current)
 
@@ -171,11 +176,15 @@ def merge_listing_snapshots(spark: SparkSession, target_dir: str, batch: DataFra
 
 
 def tag_bridge(latest: DataFrame, max_tags: int = 20) -> DataFrame:
-    """(appid, tag, position, votes) for the first ``max_tags`` tags in written order."""
-    m = F.from_json(F.col("tags"), "map<string,bigint>")
-    e = latest.select("appid", F.posexplode(F.map_entries(m)).alias("pos", "kv"))
-    return e.where(F.col("pos") < max_tags).select(
-        "appid", F.col("kv.key").alias("tag"), (F.col("pos") + 1).cast("int").alias("position"), F.col("kv.value").alias("votes")
+    """(appid, tag, position, votes) for the first ``max_tags`` tags in written order.
+
+    A tag that is written again counts once, at its first place and with its last votes.
+    """
+    entries = latest.select("appid", F.map_entries(F.from_json("tags", "map<string,bigint>")).alias("tags"))
+    tags = F.slice(F.array_distinct("tags.key"), 1, max_tags)
+    return entries.select("appid", "tags", F.posexplode(tags).alias("pos", "tag")).select(
+        "appid", "tag", (F.col("pos") + 1).cast("int").alias("position"),
+        F.element_at(F.filter("tags", lambda t: t["key"] == F.col("tag")), -1)["value"].alias("votes"),
     )
 
 
@@ -289,7 +298,7 @@ def top_revenue(g: DataFrame, k: int = 100) -> DataFrame:
 
 def player_metrics_job(spark, base_dir):
     """One-row player metrics."""
-    return player_metrics(_latest_metrics(spark, base_dir))
+    return player_metrics(_latest_metrics(spark, base_dir, "players_2weeks", "average_forever", "ccu"))
 
 
 def review_metrics_job(spark, base_dir):
@@ -299,7 +308,7 @@ def review_metrics_job(spark, base_dir):
 
 def critic_bands_job(spark, base_dir):
     """Critic score bands."""
-    return critic_bands(_latest_metrics(spark, base_dir))
+    return critic_bands(_latest_metrics(spark, base_dir, "metacritic_score"))
 
 
 def financials_job(spark, base_dir):
@@ -309,25 +318,25 @@ def financials_job(spark, base_dir):
 
 def genre_leaders_job(spark, base_dir):
     """Top genres by games, owners and revenue."""
-    return genre_leaders(_latest_metrics(spark, base_dir))
+    return genre_leaders(_latest_metrics(spark, base_dir, "genres"))
 
 
 def top_revenue_job(spark, base_dir):
     """Top 100 games by estimated revenue."""
-    return top_revenue(_latest_metrics(spark, base_dir))
+    return top_revenue(_latest_metrics(spark, base_dir, "name"))
 
 
 def tag_bridge_job(spark, base_dir):
     """Write the tag dimension and the bridge of each game's first twenty tags; returns the written bridge."""
     out = output_dir(spark, "games_tag_bridge")
-    bridge = stage(tag_bridge(latest_snapshot(load(spark, base_dir))), out)
+    bridge = stage(tag_bridge(latest_snapshot(load(spark, base_dir).select("appid", "snapshot_date", "positive", "tags"))), out)
     write_tables({"dim_tag": tag_dimension(bridge), "bridge_game_tag": bridge}, out)
     return spark.read.parquet(f"{out}/bridge_game_tag")
 
 
 def release_dates_job(spark, base_dir):
     """Parsed release dates per game."""
-    return release_dates(latest_snapshot(load(spark, base_dir)))
+    return release_dates(latest_snapshot(load(spark, base_dir).select("appid", "snapshot_date", "positive", "release_date")))
 
 
 def player_engagement(g: DataFrame) -> DataFrame:
@@ -342,4 +351,4 @@ def player_engagement(g: DataFrame) -> DataFrame:
 
 def player_engagement_job(spark, base_dir):
     """Activity share and hours played per game."""
-    return player_engagement(_latest_metrics(spark, base_dir))
+    return player_engagement(_latest_metrics(spark, base_dir, "name", "players_2weeks", "average_forever"))

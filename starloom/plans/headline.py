@@ -31,14 +31,14 @@ def headline_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("respondent").alias("authorities"),
     )
     ga = games.financials(games._latest_metrics(spark, base_dir))
-    sp = sports.final_games(sports.load(spark, base_dir)).agg(
+    sp = sports._games(spark, base_dir).agg(
         F.count(F.lit(1)).alias("games"), F.avg(F.col("home_score") + F.col("away_score")).alias("mean_total"),
         (F.count_if(F.col("home_score") > F.col("away_score")) / F.count(F.lit(1)) * 100).alias("home_win_pct"),
     )
     me = media.load_titles(spark, base_dir).agg(
         F.count(F.lit(1)).alias("titles"), F.count("average_rating").alias("rated"), F.avg("average_rating").alias("mean_rating")
     )
-    cr = crypto.market_overview(crypto.daily_bars(crypto.load(spark, base_dir)))
+    cr = crypto.market_overview_job(spark, base_dir)
     amount = lambda metric: F.sum(F.when((F.col("metric") == metric) & (F.col("unit") == "USD"), F.col("value")))
     fi = filings.headline_metrics_job(spark, base_dir).agg(
         F.count_distinct("cik").alias("companies"), amount("revenue").alias("revenue"), amount("net_income").alias("net_income")

@@ -17,6 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.series import with_previous
+from starloom.plans.crypto import _bars, calendar_returns
+
 TRADING_DAYS = 252
 # The standard normal quantile at 95%, for parametric VaR.
 Z_95 = 1.6448536
@@ -32,6 +35,23 @@ def series_points(bars: DataFrame, series: str = "coin_id", time: str = "day", p
     )
 
 
+def return_series(bars: DataFrame, block: Column | None = None) -> DataFrame:
+    """Simple, logarithmic and cumulative return at every close of each coin.
+
+    Returns link a close with the one before it, however many days back, and with
+    the coin's first. A return on a price of 0 is null, and so is the logarithm of
+    a ratio that isn't positive. Series are scanned in blocks, by default of a
+    year.
+    """
+    closes = bars.where(F.col("close").isNotNull()).select("coin_id", "day", "close")
+    p = with_previous(closes, "coin_id", "day", "close", F.year("day") if block is None else block)
+    ratio = F.try_divide("close", "previous")
+    return p.select(
+        "coin_id", "day", "close", (ratio - 1).alias("simple_return"), F.when(ratio > 0, F.log(ratio)).alias("log_return"),
+        (F.try_divide("close", "first") - 1).alias("cumulative_return"),
+    )
+
+
 def _std_or_zero_ratio(num: Column, den: Column) -> Column:
     return F.when((den.isNull()) | (den == 0), F.lit(0.0)).otherwise(num / den)
 
@@ -116,9 +136,7 @@ def beta_to_market(returns: DataFrame) -> DataFrame:
 
 
 def _points(spark, base_dir):
-    from starloom.plans.crypto import daily_bars, load
-
-    return series_points(daily_bars(load(spark, base_dir)))
+    return series_points(_bars(spark, base_dir))
 
 
 def arithmetic_job(spark, base_dir):
@@ -138,9 +156,7 @@ def drawdown_periods_job(spark, base_dir):
 
 def beta_job(spark, base_dir):
     """Beta of each coin against the equal-weight market."""
-    from starloom.plans.crypto import calendar_returns, daily_bars, load
-
-    bars = daily_bars(load(spark, base_dir)).where(F.col("close") != 0)
+    bars = _bars(spark, base_dir).where(F.col("close") != 0)
     return beta_to_market(calendar_returns(bars).select("coin_id", "day", "ret"))
 
 
@@ -164,3 +180,8 @@ def drawdown_recovery(points: DataFrame) -> DataFrame:
 def drawdown_recovery_job(spark, base_dir):
     """Days from each coin's deepest trough back to its prior peak."""
     return drawdown_recovery(_points(spark, base_dir))
+
+
+def return_series_job(spark, base_dir):
+    """Daily returns of every coin."""
+    return return_series(_bars(spark, base_dir))

@@ -61,3 +61,16 @@ rc AS (SELECT dp.coin_id, min(p.day) AS recovery_day FROM dp JOIN p ON p.coin_id
 SELECT dp.coin_id, max_drawdown, peak_day, trough_day, recovery_day, CAST(recovery_day - trough_day AS INTEGER) AS recovery_days
 FROM dp LEFT JOIN rc ON dp.coin_id = rc.coin_id
 """
+
+RETURN_SERIES = """
+WITH bars AS (
+  SELECT coin_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, close FROM coin_history
+  QUALIFY row_number() OVER (PARTITION BY coin_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) ORDER BY ts_ms DESC, close DESC NULLS LAST) = 1
+), points AS (
+  SELECT coin_id, day, close, nullif(lag(close) OVER w, 0) AS previous, nullif(first_value(close) OVER w, 0) AS first_close
+  FROM bars WHERE close IS NOT NULL WINDOW w AS (PARTITION BY coin_id ORDER BY day)
+)
+SELECT coin_id, day, close, close / previous - 1 AS simple_return, CASE WHEN close / previous > 0 THEN ln(close / previous) END AS log_return,
+  close / first_close - 1 AS cumulative_return
+FROM points
+"""

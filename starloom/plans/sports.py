@@ -9,11 +9,13 @@ is seen from both sides by exploding it into a home row and an away row, so
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import exact_key, folded_key, tagged_key
-from starloom.operators.pick import pick_per_key
+from starloom.operators.pick import OrderItem, pick_per_key
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_any, read_table
@@ -26,14 +28,18 @@ def load(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "matches")
 
 
-def final_games(matches: DataFrame) -> DataFrame:
-    """Final games with a valid time, one row per game_id, null scores as 0."""
+def final_games(matches: DataFrame, ties: Sequence[OrderItem] = ()) -> DataFrame:
+    """Final games with a valid time, one row per game_id, null scores as 0.
+
+    Of several rows the one with more scores counts, then the greater attendance,
+    then the first in the order of ``ties`` and of the other columns.
+    """
     t = F.try_to_timestamp(F.col("date"), F.lit(KICKOFF_FORMAT))
     m = matches.where(F.col("status") == "STATUS_FINAL").withColumn("game_time", t).where(F.col("game_time").isNotNull())
     scored = F.col("home_score").isNotNull().cast("int") + F.col("away_score").isNotNull().cast("int")
     m = m.withColumn("_scored", scored)
     rest = [c for c in matches.columns if c not in ("game_id",)]
-    order = [("_scored", True), ("attendance", True)] + [(c, False) for c in rest if c != "attendance"]
+    order = [("_scored", True), ("attendance", True), *ties] + [(c, False) for c in rest if c != "attendance" and c not in dict(ties)]
     one = pick_per_key(m, ["game_id"], order, rest + ["game_time"])
     return one.withColumn("home_score", F.coalesce("home_score", F.lit(0))).withColumn(
         "away_score", F.coalesce("away_score", F.lit(0))
@@ -64,7 +70,7 @@ def team_sides(g: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("is_home"), F.col("home_team_id").alias("team_id"), F.col("home_score").alias("pf"), F.col("away_score").alias("pa")),
         F.struct(F.lit(False).alias("is_home"), F.col("away_team_id").alias("team_id"), F.col("away_score").alias("pf"), F.col("home_score").alias("pa")),
     )
-    return g.select("game_id", "league", "season", "attendance", F.inline(sides))
+    return g.select("game_id", "game_time", "league", "season", "attendance", F.inline(sides))
 
 
 # ---------------------------------------------------------------- star
@@ -156,6 +162,33 @@ def team_season_view(g: DataFrame) -> DataFrame:
     )
 
 
+def standings_history(g: DataFrame) -> DataFrame:
+    """Standing of each team after every day on which it played, with its current streak.
+
+    Games are numbered by time within team and season, a few hundred at most. The
+    streak reaches back to the last game with another result.
+    """
+    result = F.when(F.col("pf") > F.col("pa"), "W").when(F.col("pf") < F.col("pa"), "L").otherwise("T")
+    s = team_sides(g).withColumn("result", result).withColumn("day", F.to_date("game_time"))
+    order = Window.partitionBy("league", "season", "team_id").orderBy("game_time", "game_id", "is_home")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    s = s.withColumn("n", F.row_number().over(order))
+    last = {r: F.coalesce(F.max(F.when(F.col("result") == r, F.col("n"))).over(upto), F.lit(0)) for r in "WLT"}
+    other = F.when(F.col("result") == "W", F.greatest(last["L"], last["T"])).when(
+        F.col("result") == "L", F.greatest(last["W"], last["T"])).otherwise(F.greatest(last["W"], last["L"]))
+    running = s.select(
+        "league", "season", "team_id", "day", "n",
+        *[F.count_if(F.col("result") == r).over(upto).alias(name) for r, name in (("W", "wins"), ("L", "losses"), ("T", "ties"))],
+        F.sum("pf").over(upto).cast("bigint").alias("points_for"), F.sum("pa").over(upto).cast("bigint").alias("points_against"),
+        F.col("result").alias("streak_type"), (F.col("n") - other).cast("bigint").alias("streak_length"),
+        F.lead("day").over(order).alias("next_day"),
+    )
+    return running.where(F.col("next_day").isNull() | (F.col("next_day") > F.col("day"))).select(
+        "league", "season", "team_id", "day", "wins", "losses", "ties", "points_for", "points_against",
+        (F.col("points_for") - F.col("points_against")).alias("point_differential"), "streak_type", "streak_length",
+    )
+
+
 def betting_trends(g: DataFrame) -> DataFrame:
     o = with_outcomes(g)
     sr, tr = F.col("spread_result"), F.col("total_result")
@@ -234,28 +267,29 @@ def team_keys(matches: DataFrame) -> DataFrame:
     )
 
 
-def _games(spark, base_dir):
-    return final_games(load(spark, base_dir))
+def _games(spark, base_dir, *columns):
+    """Final games with their scores and those ``columns`` that a report names."""
+    return final_games(load(spark, base_dir).select("game_id", "league", "date", "status", "home_score", "away_score", "attendance", *columns))
 
 
 def team_performance_job(spark, base_dir):
     """Team records over all final games."""
-    return team_performance(_games(spark, base_dir))
+    return team_performance(_games(spark, base_dir, "home_team_id", "away_team_id"))
 
 
 def team_season_view_job(spark, base_dir):
     """Team records per league and season."""
-    return team_season_view(_games(spark, base_dir))
+    return team_season_view(_games(spark, base_dir, "home_team_id", "away_team_id"))
 
 
 def betting_trends_job(spark, base_dir):
     """Cover and over rates per league."""
-    return betting_trends(_games(spark, base_dir))
+    return betting_trends(_games(spark, base_dir, "spread", "over_under"))
 
 
 def home_advantage_job(spark, base_dir):
     """Home win rate per league and overall."""
-    return home_advantage(_games(spark, base_dir))
+    return home_advantage(_games(spark, base_dir, "is_neutral_site"))
 
 
 def scoring_trends_job(spark, base_dir):
@@ -265,7 +299,7 @@ def scoring_trends_job(spark, base_dir):
 
 def upset_rate_job(spark, base_dir):
     """Moneyline upsets per league."""
-    return upset_rate(_games(spark, base_dir))
+    return upset_rate(_games(spark, base_dir, "home_moneyline", "away_moneyline", "spread"))
 
 
 def team_keys_job(spark, base_dir):
@@ -292,3 +326,12 @@ def player_leaders_job(spark, base_dir):
     """Scoring averages of all athletes with ten games or more."""
     configure(spark)
     return player_leaders(read_any(spark, base_dir, "box_scores"))
+
+
+def standings_history_job(spark, base_dir):
+    """Write the standings fact, partitioned by season; returns it."""
+    matches = load(spark, base_dir).select("game_id", "league", "date", "status", "home_score", "away_score", "attendance", "home_team_id", "away_team_id")
+    found = standings_history(final_games(matches, [("date", True), ("home_score", True), ("away_score", True)]))
+    out = output_dir(spark, "standings_history")
+    write_tables({"fact_standings": found}, out, {"fact_standings": ["season"]})
+    return spark.read.parquet(f"{out}/fact_standings").select(*found.columns)

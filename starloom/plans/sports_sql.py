@@ -79,3 +79,28 @@ SELECT league, team_id,
   substr(md5(concat_ws('|', 'team', league, team_id)), 1, 16) AS key_tagged
 FROM p
 """
+
+# A streak is a run of equal results: the numbers of its games less the numbers among equal results are one value.
+STANDINGS_HISTORY = """
+WITH final AS (
+  SELECT *, try_strptime(date, '%Y-%m-%dT%H:%MZ') AS t FROM matches WHERE status = 'STATUS_FINAL' AND try_strptime(date, '%Y-%m-%dT%H:%MZ') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY (home_score IS NOT NULL)::INT + (away_score IS NOT NULL)::INT DESC,
+    attendance DESC NULLS LAST, date DESC, home_score DESC NULLS LAST, away_score DESC NULLS LAST) = 1
+), sides AS (
+  SELECT league, home_team_id AS team_id, game_id, t, coalesce(home_score, 0) AS pf, coalesce(away_score, 0) AS pa FROM final
+  UNION ALL SELECT league, away_team_id, game_id, t, coalesce(away_score, 0), coalesce(home_score, 0) FROM final
+), results AS (
+  SELECT *, CAST(year(t) AS INTEGER) AS season, CAST(t AS DATE) AS day, CASE WHEN pf > pa THEN 'W' WHEN pf < pa THEN 'L' ELSE 'T' END AS r FROM sides
+), runs AS (
+  SELECT *, row_number() OVER (PARTITION BY league, season, team_id ORDER BY t, game_id) - row_number() OVER (PARTITION BY league, season, team_id, r ORDER BY t, game_id) AS run
+  FROM results
+), running AS (
+  SELECT *, count(*) FILTER (r = 'W') OVER w AS wins, count(*) FILTER (r = 'L') OVER w AS losses, count(*) FILTER (r = 'T') OVER w AS ties,
+    CAST(sum(pf) OVER w AS BIGINT) AS points_for, CAST(sum(pa) OVER w AS BIGINT) AS points_against,
+    count(*) OVER (PARTITION BY league, season, team_id, r, run ORDER BY t, game_id) AS streak_length
+  FROM runs WINDOW w AS (PARTITION BY league, season, team_id ORDER BY t, game_id)
+)
+SELECT league, season, team_id, day, wins, losses, ties, points_for, points_against, points_for - points_against AS point_differential,
+  r AS streak_type, streak_length
+FROM running QUALIFY row_number() OVER (PARTITION BY league, season, team_id, day ORDER BY t DESC, game_id DESC) = 1
+"""

@@ -1,8 +1,9 @@
 """Declared schemas of the raw inputs and a reader that enforces them.
 
-Every job reads its input with a declared ``StructType``: a missing
-column reads as nulls, and only the listed columns reach the scan
-(``ReadSchema`` in the plan), so later projections prune further.
+Every job reads its input with a declared ``StructType``. A column that a source
+may leave out reads as nulls; any other that is missing stops the job. Only the
+listed columns reach the scan (``ReadSchema`` in the plan), so later projections
+prune further.
 """
 
 from __future__ import annotations
@@ -76,6 +77,16 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+#: Columns that a delivery may lack.
+OPTIONAL: dict[str, set[str]] = {
+    "awards": {"generated_internal_id", "recipient_uei", "place_city", "place_zip", "cfda_number", "total_outlays", "end_date"},
+    "prescriptions": {"provider_first_name", "brand_name"},
+    "matches": {"venue_id", "attendance", "spread", "over_under", "home_moneyline", "away_moneyline"},
+    "games": {"metacritic_score", "players_2weeks", "average_forever", "median_forever", "ccu"},
+    "coin_history": {"platform"},
+}
+
+
 def schema_of(name: str) -> T.StructType:
     """The declared schema of raw input ``name``."""
     return T.StructType.fromDDL(SCHEMAS[name])
@@ -86,8 +97,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read raw input ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
+    """Read raw input ``name`` from ``base_dir`` with its declared schema; a missing required column is an error."""
+    schema, path = schema_of(name), table_path(base_dir, name)
+    missing = set(schema.names) - set(spark.read.parquet(path).columns) - OPTIONAL.get(name, set())
+    if missing:
+        raise ValueError(f"{name} lacks the required columns {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_any(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

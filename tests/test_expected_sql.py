@@ -5,7 +5,7 @@ import pytest
 
 from starloom.plans import (
     crypto, crypto_sql, filings, filings_sql, games, games_sql, grid, grid_sql, media, media_sql, ops, ops_sql,
-    prescriptions, prescriptions_sql, sports, sports_sql, vulns, vulns_sql,
+    prescriptions, prescriptions_sql, risk, risk_sql, sports, sports_sql, vulns, vulns_sql,
 )
 from tests.conftest import check_against_sql
 
@@ -72,6 +72,9 @@ CASES = [
     (grid.top_renewable_days_job, grid_sql.TOP_RENEWABLE_DAYS, ["grid_readings"]),
     (sports.home_advantage_job, sports_sql.HOME_ADVANTAGE, ["matches"]),
     (sports.team_keys_job, sports_sql.TEAM_KEYS, ["matches"]),
+    (sports.standings_history_job, sports_sql.STANDINGS_HISTORY, ["matches"]),
+    (filings.figure_versions_job, filings_sql.POINT_IN_TIME, ["filing_facts"]),
+    (risk.return_series_job, risk_sql.RETURN_SERIES, ["coin_history"]),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
@@ -126,8 +129,6 @@ def test_company_kpi_view_keeps_kpi_rows(spark, sf_small):
 
 @pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
 def test_risk_metrics_match_sql(spark, request, base):
-    from starloom.plans import risk, risk_sql
-
     folder = request.getfixturevalue(base)
     for job, sql in ((risk.arithmetic_job, risk_sql.ARITHMETIC), (risk.geometric_job, risk_sql.GEOMETRIC),
                      (risk.beta_job, risk_sql.ASSET_BETA), (risk.drawdown_periods_job, risk_sql.DRAWDOWN_PERIODS)):
@@ -229,7 +230,5 @@ def test_star_conventions_match_sql(spark, request, base):
 
 @pytest.mark.parametrize("base", ["sf_small", "odd_dir"])
 def test_drawdown_recovery_matches_sql(spark, request, base):
-    from starloom.plans import risk, risk_sql
-
     folder = request.getfixturevalue(base)
     check_against_sql(spark, risk.drawdown_recovery_job, risk_sql.DRAWDOWN_RECOVERY, folder, ["coin_history"])
