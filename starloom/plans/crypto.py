@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.bands import band_counts
 from starloom.functions.keys import exact_key
 from starloom.operators.pick import order_key, pick_per_key
 from starloom.operators.ranking import top_k_per_group
@@ -142,6 +143,22 @@ def top_movers(bars: DataFrame, k: int = 10, min_cap: float = 1e6) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(w).cast("int")).select("list", "rank", "coin_id", "symbol", "change_pct", "market_cap")
 
 
+CHANGE_EDGES = (-100, -10, -5, 0, 5, 10, 100)
+CHANGE_BANDS = ("<-10%", "-10% to -5%", "-5% to 0%", "0% to 5%", "5% to 10%", ">10%")
+
+
+def change_bands(bars: DataFrame) -> DataFrame:
+    """Coins per band of price change on the latest day; a change that can't be told counts as none."""
+    j, _ = latest_with_change(bars)
+    return band_counts(j, F.coalesce("change_pct", F.lit(0.0)), CHANGE_EDGES, CHANGE_BANDS, "coins")
+
+
+def most_traded(bars: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` coins with the highest volume on the latest day."""
+    today = bars.where((F.col("day") == F.lit(_latest_day(bars))) & F.col("total_volume").isNotNull())
+    return today.orderBy(F.desc("total_volume"), "coin_id").limit(k).select("coin_id", "total_volume")
+
+
 def category_summary(bars: DataFrame) -> DataFrame:
     j, _ = latest_with_change(bars)
     cats = F.array_distinct(F.coalesce(F.col("categories"), F.array().cast("array<string>")))
@@ -286,3 +303,11 @@ def exchange_league_job(spark, base_dir):
     """League table of trading venues."""
     configure(spark)
     return exchange_league(read_any(spark, base_dir, "exchanges"))
+
+
+def change_bands_job(spark, base_dir):
+    """Write the coins per band of daily change and the ten traded most; returns the bands."""
+    out = output_dir(spark, "crypto_change_bands")
+    bars = stage(_bars(spark, base_dir, "total_volume"), out)
+    write_tables({"change_bands": change_bands(bars), "most_traded": most_traded(bars)}, out)
+    return spark.read.parquet(f"{out}/change_bands")

@@ -69,3 +69,16 @@ SELECT CAST(row_number() OVER (ORDER BY market_cap DESC, coin_id) AS INTEGER) AS
   close, market_cap, total_volume
 FROM b, d WHERE b.day = d.dmax AND market_cap IS NOT NULL ORDER BY market_cap DESC, coin_id LIMIT 100
 """
+
+CHANGE_BANDS = """
+WITH bars AS (
+  SELECT coin_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, close FROM coin_history
+  QUALIFY row_number() OVER (PARTITION BY coin_id, CAST(make_timestamp(ts_ms * 1000) AS DATE) ORDER BY ts_ms DESC, close DESC NULLS LAST) = 1
+), changes AS (
+  SELECT coalesce((t.close / nullif(y.close, 0) - 1) * 100, 0) AS change
+  FROM bars t LEFT JOIN bars y ON y.coin_id = t.coin_id AND y.day = t.day - 1 WHERE t.day = (SELECT max(day) FROM bars)
+), bands(band, label, low, high) AS (
+  VALUES (1, '<-10%', -100, -10), (2, '-10% to -5%', -10, -5), (3, '-5% to 0%', -5, 0), (4, '0% to 5%', 0, 5), (5, '5% to 10%', 5, 10), (6, '>10%', 10, 100)
+)
+SELECT band, label, count(change) AS coins FROM bands LEFT JOIN changes ON change > low AND change <= high GROUP BY band, label
+"""

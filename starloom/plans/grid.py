@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import exact_key
+from starloom.operators.ranking import top_k_per_group
 from starloom.operators.scalars import lit_or_null, scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
@@ -179,6 +180,29 @@ def top_renewable_days(readings: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def renewable_day_stats(readings: DataFrame) -> DataFrame:
+    """Mean, lowest and highest daily renewable percentage per authority, and over all of them in the row without one."""
+    g = distinct_rows(readings).where((F.col("data_type") == "generation") & F.col("value").isNotNull())
+    days = g.groupBy("respondent", F.to_date("period").alias("day")).agg(
+        F.sum("value").alias("total"), _sum0(F.when(F.col("fueltype").isin(*PENETRATION_CLASSES["renewable"]), F.col("value"))).alias("renewable")
+    ).where(F.col("total") != 0)
+    pct = F.col("renewable") / F.col("total") * 100
+    found = days.rollup("respondent").agg(
+        F.count(F.lit(1)).alias("days"), F.avg(pct).alias("mean_pct"), F.min(pct).alias("min_pct"), F.max(pct).alias("max_pct"),
+        F.sum("total").alias("total_mwh"),
+    )
+    return found.where(F.col("days") > 0)
+
+
+def demand_peak_days(readings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` days with the highest total demand in each region; the earlier of equal ones comes first."""
+    d = distinct_rows(readings).where((F.col("data_type") == "demand") & F.col("value").isNotNull())
+    days = d.groupBy("region", F.to_date("period").alias("day")).agg(F.sum("value").alias("demand_mwh"))
+    top = top_k_per_group(days, ["region"], [("demand_mwh", True), ("day", False)], k)
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("demand_mwh"), "day"))
+    return top.select("region", rank.alias("rank"), "day", "demand_mwh")
+
+
 def regional_demand_hourly(readings: DataFrame) -> DataFrame:
     d = distinct_rows(readings).where(F.col("data_type") == "demand")
     return d.groupBy("region", F.to_date("period").alias("day"), F.hour("period").alias("hour")).agg(
@@ -307,3 +331,13 @@ def forecast_bias_by_hour(readings: DataFrame) -> DataFrame:
 def forecast_bias_by_hour_job(spark, base_dir):
     """Forecast error per authority and hour of day."""
     return forecast_bias_by_hour(load(spark, base_dir))
+
+
+def renewable_day_stats_job(spark, base_dir):
+    """Daily renewable percentages of every authority in short."""
+    return renewable_day_stats(load(spark, base_dir))
+
+
+def demand_peak_days_job(spark, base_dir):
+    """Peak demand days of every region."""
+    return demand_peak_days(load(spark, base_dir))

@@ -100,3 +100,23 @@ g AS (SELECT 'regions_seen' AS gate, regions AS value, 0.5 AS threshold FROM s
 SELECT gate, value, threshold, value >= threshold AS passed,
   CAST(100 - 25 * (SELECT count(*) FROM g WHERE value < threshold) AS INTEGER) AS score FROM g
 """
+
+RENEWABLE_DAY_STATS = """
+WITH days AS (
+  SELECT respondent, CAST(period AS DATE) AS day, sum(value) AS total,
+    coalesce(sum(value) FILTER (fueltype IN ('SUN', 'WND', 'WAT', 'GEO', 'BIO', 'OTH')), 0) / nullif(sum(value), 0) * 100 AS pct
+  FROM (SELECT DISTINCT * FROM grid_readings WHERE data_type = 'generation' AND value IS NOT NULL) GROUP BY ALL
+)
+SELECT respondent, count(*) AS days, avg(pct) AS mean_pct, min(pct) AS min_pct, max(pct) AS max_pct, sum(total) AS total_mwh
+FROM days WHERE total <> 0 GROUP BY respondent
+UNION ALL SELECT NULL, count(*), avg(pct), min(pct), max(pct), sum(total) FROM days WHERE total <> 0 HAVING count(*) > 0
+"""
+
+DEMAND_PEAK_DAYS = """
+WITH days AS (
+  SELECT region, CAST(period AS DATE) AS day, sum(value) AS demand_mwh
+  FROM (SELECT DISTINCT * FROM grid_readings WHERE data_type = 'demand' AND value IS NOT NULL) GROUP BY ALL
+)
+SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY demand_mwh DESC, day) AS INTEGER) AS rank, day, demand_mwh
+FROM days QUALIFY row_number() OVER (PARTITION BY region ORDER BY demand_mwh DESC, day) <= 10
+"""

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.bands import band_counts
 from starloom.functions.keys import exact_key, folded_key, tagged_key
 from starloom.operators.pick import OrderItem, pick_per_key
 from starloom.session import configure, output_dir
@@ -39,7 +40,7 @@ def final_games(matches: DataFrame, ties: Sequence[OrderItem] = ()) -> DataFrame
     scored = F.col("home_score").isNotNull().cast("int") + F.col("away_score").isNotNull().cast("int")
     m = m.withColumn("_scored", scored)
     rest = [c for c in matches.columns if c not in ("game_id",)]
-    order = [("_scored", True), ("attendance", True), *ties] + [(c, False) for c in rest if c != "attendance" and c not in dict(ties)]
+    order = [("_scored", True), ("attendance", True), *ties] + [(c, False) for c in rest if c != "attendance" and c not in [t for t, _ in ties if isinstance(t, str)]]
     one = pick_per_key(m, ["game_id"], order, rest + ["game_time"])
     return one.withColumn("home_score", F.coalesce("home_score", F.lit(0))).withColumn(
         "away_score", F.coalesce("away_score", F.lit(0))
@@ -240,6 +241,10 @@ def scoring_trends(g: DataFrame) -> DataFrame:
     )
 
 
+TOTAL_EDGES = (0, 150, 180, 200, 220, 240, 260, 500)
+TOTAL_BANDS = ("<150", "150-180", "180-200", "200-220", "220-240", "240-260", "260+")
+
+
 def upset_rate(g: DataFrame) -> DataFrame:
     hm, am = F.col("home_moneyline"), F.col("away_moneyline")
     priced = hm.isNotNull() & am.isNotNull() & (hm != am)
@@ -335,3 +340,13 @@ def standings_history_job(spark, base_dir):
     out = output_dir(spark, "standings_history")
     write_tables({"fact_standings": found}, out, {"fact_standings": ["season"]})
     return spark.read.parquet(f"{out}/fact_standings").select(*found.columns)
+
+
+def total_bands_job(spark, base_dir):
+    """Write the games per band of total score and the five highest-scoring ones; returns the bands."""
+    out, total = output_dir(spark, "scoring_total_bands"), F.col("home_score") + F.col("away_score")
+    matches = load(spark, base_dir).select("game_id", "league", "date", "status", "home_score", "away_score", "attendance")
+    g = stage(final_games(matches, [(total, True)]).withColumn("total", total), out)
+    top = g.orderBy(F.desc("total"), "game_id").limit(5).select("game_id", "league", "game_time", "home_score", "away_score", "total")
+    write_tables({"total_bands": band_counts(g, F.col("total"), TOTAL_EDGES, TOTAL_BANDS, "games"), "top_games": top}, out)
+    return spark.read.parquet(f"{out}/total_bands")

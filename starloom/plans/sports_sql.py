@@ -104,3 +104,16 @@ SELECT league, season, team_id, day, wins, losses, ties, points_for, points_agai
   r AS streak_type, streak_length
 FROM running QUALIFY row_number() OVER (PARTITION BY league, season, team_id, day ORDER BY t DESC, game_id DESC) = 1
 """
+
+TOTAL_BANDS = """
+WITH final AS (
+  SELECT coalesce(home_score, 0) + coalesce(away_score, 0) AS total FROM matches
+  WHERE status = 'STATUS_FINAL' AND try_strptime(date, '%Y-%m-%dT%H:%MZ') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY (home_score IS NOT NULL)::INT + (away_score IS NOT NULL)::INT DESC,
+    attendance DESC NULLS LAST, home_score + away_score DESC NULLS LAST) = 1
+), bands(band, label, low, high) AS (
+  VALUES (1, '<150', 0, 150), (2, '150-180', 150, 180), (3, '180-200', 180, 200), (4, '200-220', 200, 220), (5, '220-240', 220, 240),
+    (6, '240-260', 240, 260), (7, '260+', 260, 500)
+)
+SELECT band, label, count(total) AS games FROM bands LEFT JOIN final ON total > low AND total <= high GROUP BY band, label
+"""

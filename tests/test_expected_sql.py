@@ -75,6 +75,10 @@ CASES = [
     (sports.standings_history_job, sports_sql.STANDINGS_HISTORY, ["matches"]),
     (filings.figure_versions_job, filings_sql.POINT_IN_TIME, ["filing_facts"]),
     (risk.return_series_job, risk_sql.RETURN_SERIES, ["coin_history"]),
+    (crypto.change_bands_job, crypto_sql.CHANGE_BANDS, ["coin_history"]),
+    (sports.total_bands_job, sports_sql.TOTAL_BANDS, ["matches"]),
+    (grid.demand_peak_days_job, grid_sql.DEMAND_PEAK_DAYS, ["grid_readings"]),
+    (grid.renewable_day_stats_job, grid_sql.RENEWABLE_DAY_STATS, ["grid_readings"]),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
