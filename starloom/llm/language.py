@@ -15,10 +15,8 @@ from starloom.llm.words import LOWER, Substrings, Words, chunks, find_words, mix
 UNKNOWN = "und"
 LETTERS = np.isin(np.arange(256), [*range(0x61, 0x7B), *range(0x80, 0x100)])
 LONGEST_GRAM = 5
-#: Labelled texts that the model is fitted on for each language, about, and entries that it keeps of each, most frequent first.
+#: Labelled texts that the model is fitted on for each language, about. They bound its size.
 SAMPLE_TEXTS = 5_000
-ENTRIES = 400_000
-LEAST_COUNT = 2
 UNSEEN = 0.5
 
 
@@ -86,10 +84,10 @@ class LanguageModel:
         return total[words.first[1:]] - total[words.first[:-1]]
 
 
-def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS, entries: int = ENTRIES) -> LanguageModel:
+def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> LanguageModel:
     """A model from ``doc_id, text, lang``, fitted on about ``texts`` rows of each language, chosen by a hash of the id.
 
-    Each language has its own ``entries``, so that those of languages with few texts are not crowded out.
+    Every word and n-gram of these texts counts, also those seen once.
     """
     labelled = labelled.filter("lang is not null and text is not null")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -120,11 +118,10 @@ def fit(labelled: DataFrame, texts: int = SAMPLE_TEXTS, entries: int = ENTRIES)
 
     counts = keep(
         labelled.filter(chosen).select("text", "lang").mapInArrow(scan, "order int, key bigint, lang string, n bigint")
-        .groupBy("order", "key", "lang").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT),
+        .groupBy("order", "key", "lang").agg(F.sum("n").alias("n")),
         "language-counts",
     )
-    most = [counts.filter(F.col("lang") == lang).orderBy(F.desc("n"), "order", "key").limit(entries).toArrow() for lang in sizes]
-    return LanguageModel(sorted(sizes), pa.concat_tables(most or [counts.limit(0).toArrow()]).to_pandas())
+    return LanguageModel(sorted(sizes), counts.toArrow().to_pandas())
 
 
 def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
