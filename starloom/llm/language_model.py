@@ -3,10 +3,14 @@
 Every pair seen in training has its discounted share of its first word's
 count. What the discounts leave goes to all other words in proportion to their
 own probability: log P(w|u) = backoff(u) + log P(w). So a text's score is a sum
-of one value for each word (its probability, and its backoff weight as the
-first of a pair) and a gain for each pair in the table. Both come from tables
-of any size, by joins. Frequent words and pairs, whose number is bounded, are
-sent to the executors instead, so that no hot key is ever joined.
+of the words' own values and of what each word's predecessor adds to them.
+
+Pairs are kept in a table that is partitioned by their first word. Words are
+written as codes, the frequent ones as small numbers, and sorted, so that a pair
+takes about three bytes. Texts to be scored send their pairs to the partitions in
+the same form and get one sum back from each. Words that would fill a partition
+are spread over all by both words of the pair; their number is bounded, so what
+they leave to other words is sent to all partitions.
 """
 
 from __future__ import annotations
@@ -17,25 +21,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.hash_filter import HashFilter
 from starloom.llm.language import held_out
 from starloom.llm.tables import keep, read
 from starloom.llm.words import LOWER, NOT_SPACE, Substrings, chunks, find_words, mix, text_bytes
 
 #: Counts above this are not discounted.
 LARGE = 5
-#: Shares of all tokens from which every executor holds a word or pair. There can't be more of them than one over
-#: the share, whatever the size of the corpus. All others are joined.
-WORD_SHARE, PAIR_SHARE = 2e-7, 3e-7
-#: Tokens of a training batch before its pairs are counted, and tokens in one bucket of pairs.
+#: Share of all tokens from which every executor holds a word. There can't be more of them than one over the share,
+#: whatever the size of the corpus. All others are joined.
+WORD_SHARE = 2e-7
+#: Tokens of a batch of texts before its pairs are sent, and tokens in one bucket of pairs.
 BATCH_TOKENS, BUCKET_TOKENS = 1_500_000, 2_000_000
 SMOOTHING = 0.1
 #: Stand for the start and the end of a text among word hashes.
 START, END = np.uint64(1), np.uint64(2)
+#: Marks the hash of a word that isn't frequent; codes without it are numbers of frequent words.
+RARE = np.uint64(1 << 63)
+#: Sums travel as whole multiples of this, so that their order doesn't matter.
+STEP = 1e-8
 
 
 class Tokens(NamedTuple):
@@ -61,7 +70,7 @@ def text_tokens(texts: pa.Array) -> Tokens:
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+    return mix(mix(before) + words)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -88,68 +97,6 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "w bigint, c bigint").groupBy("w").agg(F.sum("c").alias("c"))
 
 
-def pair_counts(docs: DataFrame, tokens: int, hot: np.ndarray, least: int = 1) -> DataFrame:
-    """``u, w, c`` for pairs seen ``least`` times or more, and rows without ``u`` that tell how many pairs were seen ``c`` times.
-
-    Each task counts the pairs of its batch and packs them by bucket, sorted by
-    first word, which is then written once for all its pairs. Pairs of a first
-    word go to one bucket, but those of the ``hot`` words are spread.
-    """
-    buckets = tokens // BUCKET_TOKENS + 1
-    sent = docs.sparkSession.sparkContext.broadcast(np.sort(hot))
-
-    def packed(before: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-        _, one, n = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
-        before, words, n = before[one], words[one], n.astype(np.uint32)
-        hot = sent.value
-        spread = np.isin(before, hot) if len(hot) else np.zeros(len(before), bool)
-        bucket = (np.where(spread, pair_keys(before, words), before) % np.uint64(buckets)).astype(np.int32)
-        order = np.lexsort((before, bucket))
-        bucket, before, words, n = bucket[order], before[order], words[order], n[order]
-        edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
-        rows = []
-        for a, b in zip(edges, edges[1:]):
-            first = np.flatnonzero(np.r_[True, before[a + 1 : b] != before[a : b - 1]])
-            runs = np.diff(np.r_[first, b - a]).astype(np.uint32)
-            rows.append([bucket[a], before[a:b][first].tobytes(), runs.tobytes(), words[a:b].tobytes(), n[a:b].tobytes()])
-        types = [pa.int32(), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "u", "runs", "w", "n"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                tokens = text_tokens(part["text"])
-                held.append((tokens.before, tokens.words))
-                size += len(tokens.words)
-                if size > BATCH_TOKENS:
-                    both = [np.concatenate(x) for x in zip(*held)]
-                    held, size = [], 0
-                    yield packed(*both)
-        if size:
-            yield packed(*[np.concatenate(x) for x in zip(*held)])
-
-    def total(bucket: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in bucket[name].to_pylist()])
-        before = np.repeat(column("u", np.uint64), column("runs", np.uint32))
-        words, n = column("w", np.uint64), column("n", np.uint32)
-        _, one, at = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
-        n = np.bincount(at, n).astype(np.int64)
-        few = np.bincount(n[n <= LARGE + 1], minlength=LARGE + 2)[1:]
-        kept = n >= least
-        u = np.r_[before[one][kept], np.zeros(len(few), np.uint64)].view(np.int64)
-        return pa.table({
-            "u": pa.array(u, mask=np.r_[np.zeros(kept.sum(), bool), np.ones(len(few), bool)]),
-            "w": np.r_[words[one][kept].view(np.int64), few], "c": np.r_[n[kept], np.arange(1, LARGE + 2)],
-        })
-
-    return (
-        docs.select("text").mapInArrow(scan, "bucket int, u binary, runs binary, w binary, n binary")
-        .groupBy("bucket").applyInArrow(total, "u bigint, w bigint, c bigint")
-    )
-
-
 def discounts(seen: dict[int, int]) -> list[float]:
     """Good-Turing discount of counts 1 to ``LARGE``, from how many things were seen how often.
 
@@ -169,83 +116,270 @@ def _discounted(count: str, values: list[float]) -> Column:
     return F.when(F.col(count) <= LARGE, share * F.col(count)).otherwise(F.col(count).cast("double"))
 
 
-def _frequent(table: DataFrame, tokens: int, share: float) -> DataFrame:
-    return table.filter(F.col("c") >= F.lit(max(tokens * share, 1.0)))
+def shrunk(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: differences of neighbours, byte by byte of all of them, compressed."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(len(steps), -1).T).tobytes())
 
 
-class Head:
-    """Values by hash, for keys whose number is bounded."""
+def grown(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
-    def __init__(self, rows: pa.Table, columns: list[str]):
-        keys = rows["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], [rows[c].to_numpy()[order] for c in columns]
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        if not len(self.keys):
-            return np.zeros(len(hashes), bool), [np.zeros(0) for _ in self.values]
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        known = self.keys[at] == hashes
-        return known, [v[at[known]] for v in self.values]
+class Vocabulary:
+    """The frequent words, numbered by frequency, with their count, share and values over an unknown word."""
+
+    def __init__(self, rows: pa.Table, texts: int, bucket_tokens: int):
+        """``rows`` has ``w, c, p, base, score``, the most frequent first. The start of a text gets the last number."""
+        hashes = np.r_[rows["w"].to_numpy().view(np.uint64), START]
+        self.numbers = np.argsort(hashes)
+        self.hashes = hashes[self.numbers]
+        self.counts = np.r_[rows["c"].to_numpy(), texts]
+        self.shares, self.base, self.score = (np.r_[rows[c].to_numpy(), 0.0] for c in ("p", "base", "score"))
+        self.spread = self.counts > bucket_tokens // 4
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at].astype(np.uint64), hashes | RARE)
+
+    def buckets(self, before: np.ndarray, words: np.ndarray, buckets: int) -> np.ndarray:
+        spread = np.zeros(len(before), bool)
+        known = before < RARE
+        spread[known] = self.spread[before[known].astype(np.int64)]
+        return (mix(np.where(spread, mix(before) + words, before)) % np.uint64(buckets)).astype(np.int64)
+
+
+SENT = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("u", pa.binary()), ("w", pa.binary()), ("n", pa.binary())])
+SPREAD = pa.struct([("u", pa.int64()), ("few", pa.list_(pa.int64())), ("large", pa.int64()), ("p", pa.float64())])
+
+
+def _sent(vocabulary: Vocabulary, buckets: int, tokens: Tokens, texts: np.ndarray | None) -> Iterator[dict]:
+    """The pairs of a batch for every bucket, sorted; with how often each occurs or, for ``texts``, where."""
+    before, words = vocabulary.codes(tokens.before), vocabulary.codes(tokens.words)
+    bucket = vocabulary.buckets(before, words, buckets)
+    order = np.lexsort((words, before, bucket))
+    bucket, before, words = bucket[order], before[order], words[order]
+    if texts is None:
+        first = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (words[1:] != words[:-1]) | (bucket[1:] != bucket[:-1])])
+        extra = np.diff(np.r_[first, len(words)]).astype(np.uint32)
+        bucket, before, words = bucket[first], before[first], words[first]
+    else:
+        extra = texts[order].astype(np.uint32)
+    edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
+    for a, b in zip(edges, edges[1:]):
+        yield {"bucket": int(bucket[a]), "u": shrunk(before[a:b]), "w": shrunk(words[a:b]), "n": shrunk(extra[a:b])}
+
+
+def sent_pairs(docs: DataFrame, vocabulary: Broadcast, buckets: int, placed: bool) -> DataFrame:
+    """All pairs of ``docs`` for their buckets, packed: counted by batch or, if ``placed``, with the place of their text.
+
+    ``block`` is the number of the batch's first text, counted from the partition's.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, texts, block = [], 0, 0, TaskContext.get().partitionId() << 40
+
+        def packed() -> pa.RecordBatch:
+            whole = Tokens(*(np.concatenate(x) for x in zip(*[(t.words, t.before) for t, _ in held])), None)
+            places = np.concatenate([own for _, own in held]) if placed else None
+            rows = list(_sent(vocabulary.value, buckets, whole, places))
+            return pa.RecordBatch.from_pylist([r | {"block": block} for r in rows], SENT)
+
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                tokens = text_tokens(part["text"])
+                held.append((tokens, np.repeat(np.arange(part.num_rows), np.diff(tokens.first)) + texts))
+                texts, size = texts + part.num_rows, size + len(tokens.words)
+                if size > BATCH_TOKENS:
+                    yield packed()
+                    held, size, texts, block = [], 0, 0, block + texts
+        if held:
+            yield packed()
+
+    return docs.select("text").mapInArrow(scan, "bucket bigint, block bigint, u binary, w binary, n binary")
+
+
+def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([grown(x, kind) for x in rows[name].to_pylist()] or [np.zeros(0, kind)])
+
+
+def pair_table(docs: DataFrame, vocabulary: Broadcast, buckets: int, least: int) -> DataFrame:
+    """A row for each bucket with its pairs and their counts, packed, and what the discounts and shares need.
+
+    ``seen`` tells how many pairs occur once, twice and so on. ``rare`` lists the
+    words that aren't frequent, each with the frequent first word of the pair if
+    that is spread over buckets, else null. ``spread`` sums the pairs of such a
+    first word: how many occur once and so on, the total of larger counts, and the
+    shares of their frequent words.
+    """
+
+    def total(rows: pa.Table) -> pa.Table:
+        vocab = vocabulary.value
+        u, w, n = _column(rows, "u", np.uint64), _column(rows, "w", np.uint64), _column(rows, "n", np.uint32)
+        order = np.lexsort((w, u))
+        u, w = u[order], w[order]
+        first = np.flatnonzero(np.r_[True, (u[1:] != u[:-1]) | (w[1:] != w[:-1])])
+        n = np.add.reduceat(n[order].astype(np.int64), first)
+        u, w = u[first], w[first]
+        kept, rare = n >= least, w >= RARE
+        hot = np.zeros(len(u), bool)
+        hot[u < RARE] = vocab.spread[u[u < RARE].astype(np.int64)]
+        lone = np.unique(w[rare & kept])
+        both = rare & kept & hot
+        names = pa.StructArray.from_arrays([
+            pa.array(np.r_[np.zeros(len(lone), np.int64), u[both].astype(np.int64)], mask=np.arange(len(lone) + both.sum()) < len(lone)),
+            pa.array(np.r_[lone, w[both]].view(np.int64)),
+        ], ["u", "w"])
+        spread = []
+        for a in np.unique(u[hot & kept]).tolist():
+            own = slice(*np.searchsorted(u, np.array([a, a + 1], np.uint64)))
+            counts, words = n[own][kept[own]], w[own][kept[own]]
+            spread.append({
+                "u": a, "few": np.bincount(counts[counts <= LARGE], minlength=LARGE + 1)[1:].tolist(), "large": int(counts[counts > LARGE].sum()),
+                "p": float(vocab.shares[words[words < RARE].astype(np.int64)].sum()),
+            })
+        seen = np.bincount(n[n <= LARGE + 1], minlength=LARGE + 2)[1:]
+        return pa.table({
+            "bucket": rows["bucket"][:1], "u": [shrunk(u)], "w": [shrunk(w)], "n": [shrunk(n)], "seen": [seen.tolist()],
+            "rare": pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names), "spread": pa.array([spread], pa.list_(SPREAD)),
+        })
+
+    return sent_pairs(docs, vocabulary, buckets, placed=False).groupBy("bucket").applyInArrow(
+        total, "bucket bigint, u binary, w binary, n binary, seen array<bigint>, rare array<struct<u: bigint, w: bigint>>, "
+               "spread array<struct<u: bigint, few: array<bigint>, large: bigint, p: double>>"
+    )
 
 
 class Model(NamedTuple):
-    """``words``: key, c, base, score; ``pairs``: key, c, score, all as gains over an unknown word; and totals."""
+    """``words``: key, c, base, score, values as gains over an unknown word; the pair table by bucket; and totals."""
 
     words: DataFrame
+    vocabulary: Broadcast
     pairs: DataFrame
+    rare: DataFrame
+    spread: dict[int, float]
+    discounts: list[float]
+    buckets: int
+    least: int
     tokens: int
     unknown_base: float
     unknown_score: float
-    start_score: float
+
+
+def _backoff(kept: np.ndarray, shares: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """What a first word adds to the words it wasn't seen with, from the sums over those that it was seen with."""
+    return np.log10((1 - kept / (count + 1)) / np.maximum(1 - shares, 1e-12))
+
+
+def _kept(n: np.ndarray, values: list[float]) -> np.ndarray:
+    return n * np.where(n <= LARGE, np.array(values)[np.minimum(n, LARGE) - 1], 1.0)
 
 
 def train(docs: DataFrame, least: int = 1) -> Model:
-    """Fit the model on all texts of ``docs``. Its tables are written to shared storage."""
+    """Fit the model on all texts of ``docs``. Its tables are written to shared storage.
+
+    Pairs seen fewer than ``least`` times are left to the backoff.
+    """
+    context = docs.sparkSession.sparkContext
     counts = keep(word_counts(docs), "model-words")
     tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     texts = int((counts.filter(F.col("w") == int(END)).agg(F.sum("c")).first()[0]) or 0)
     few = {r.c: r.n for r in counts.filter(F.col("c") <= LARGE + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
-    hot = counts.filter(F.col("c") > max(tokens // 1_000, 1_000)).select("w").toArrow()["w"].to_numpy().view(np.uint64)
     words = counts.withColumn("p", _discounted("c", discounts(few)) / F.lit(tokens + 1.0))
-    known_share = words.agg(F.sum("p")).first()[0] or 0.0
-    unknown = log10(max(1.0 - known_share, 1e-12))
+    unknown = log10(max(1.0 - (words.agg(F.sum("p")).first()[0] or 0.0), 1e-12))
+    words = keep(words.select(
+        "w", "c", "p", (F.log10(F.col("c") + SMOOTHING) - log10(SMOOTHING)).alias("base"), (F.log10("p") - unknown).alias("score")
+    ), "model-word-scores")
+    frequent = words.filter(F.col("c") >= F.lit(max(tokens * WORD_SHARE, 1.0))).orderBy(F.desc("c"), "w").toArrow()
+    vocabulary = context.broadcast(Vocabulary(frequent, texts, BUCKET_TOKENS))
 
-    found = keep(pair_counts(docs, tokens, np.r_[hot, START], least), "model-pairs")
-    seen = {r.c: r.n for r in found.filter("u is null").groupBy("c").agg(F.sum("w").alias("n")).collect()}
-    contexts = counts.filter(F.col("w") != int(END)).select(F.col("w").alias("u"), F.col("c").alias("u_c")).unionByName(
-        docs.sparkSession.range(1).select(F.lit(int(START)).alias("u"), F.lit(texts).cast("long").alias("u_c"))
-    )
-    pairs = (
-        found.filter("u is not null").withColumn("kept", _discounted("c", discounts(seen)))
-        .join(words.select("w", "p"), "w")
-    )
-    weights = keep(
-        pairs.groupBy("u").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p")).join(contexts, "u").select(
-            "u", "u_c", F.log10((1 - F.col("kept") / (F.col("u_c") + 1)) / F.greatest(1 - F.col("p"), F.lit(1e-12))).alias("backoff")
-        ),
-        "model-backoff",
-    )
-    start = weights.filter(F.col("u") == int(START)).select("backoff").first()
+    buckets = tokens // BUCKET_TOKENS + 1
+    pairs = keep(pair_table(docs, vocabulary, buckets, least), "model-pairs")
+    seen = {r.c + 1: r.n for r in pairs.select(F.posexplode("seen").alias("c", "n")).groupBy("c").agg(F.sum("n").alias("n")).collect()}
+    values = discounts(seen)
+    code = F.col("w").bitwiseOR(F.lit(-(1 << 63)))
+    rare = keep(pairs.select("bucket", F.inline("rare")).join(words.select(code.alias("w"), "p"), "w"), "model-rare-words")
+    # A row for each word that fills a bucket.
+    sums = pairs.select(F.inline("spread")).groupBy("u").agg(
+        *[F.sum(F.col("few")[i]).alias(f"n{i + 1}") for i in range(LARGE)], F.sum("large").alias("large"), F.sum("p").alias("p")
+    ).join(rare.filter("u is not null").groupBy("u").agg(F.sum("p").alias("more")), "u", "left").collect()
+    kept = {r.u: r.large + sum(r[f"n{i}"] * i * d for i, d in enumerate(values, 1)) for r in sums}
+    spread = {r.u: float(_backoff(kept[r.u], r.p + (r.more or 0.0), vocabulary.value.counts[r.u])) for r in sums}
     base_total = log10(tokens + SMOOTHING * (distinct + 1))
-    word_table = words.join(weights.select(F.col("u").alias("w"), "backoff"), "w", "left").select(
-        F.col("w").alias("key"), "c", (F.log10(F.col("c") + SMOOTHING) - log10(SMOOTHING)).alias("base"),
-        (F.log10("p") + F.coalesce("backoff", F.lit(0.0)) - unknown).alias("score"),
-    )
-    pair_table = pairs.join(weights, "u").select(
-        "u", "w", "c", (F.log10(F.col("kept") / (F.col("u_c") + 1)) - F.col("backoff") - F.log10("p")).alias("score")
+    return Model(words, vocabulary, pairs, rare.filter("u is null").drop("u"), spread, values, buckets, least, tokens,
+                 log10(SMOOTHING) - base_total, unknown)
+
+
+def pair_gains(docs: DataFrame, model: Model) -> DataFrame:
+    """``row, gain``: what the words' predecessors add to the score of each text."""
+    vocabulary, spread, values, least = model.vocabulary, model.spread, model.discounts, model.least
+
+    def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
+        vocab = vocabulary.value
+        elsewhere = np.zeros(len(vocab.counts))
+        elsewhere[list(spread)] = list(spread.values())
+        packed = held.filter(pc.is_valid(held["u"]))
+        names = held.filter(pc.is_null(held["u"]))
+        order = np.argsort(names["rare"].to_numpy().view(np.uint64))
+        rare, shares = names["rare"].to_numpy().view(np.uint64)[order], names["p"].to_numpy()[order]
+        u, w, n = _column(packed, "u", np.uint64), _column(packed, "w", np.uint64), _column(packed, "n", np.int64)
+
+        # Counts of all first words, of which the spread ones have their backoff from elsewhere.
+        first = np.flatnonzero(np.r_[True, u[1:] != u[:-1]]) if len(u) else np.zeros(0, np.int64)
+        count = np.add.reduceat(n, first) if len(u) else first
+        own = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(u)]))
+        known = u[first] < RARE
+        count[known] = vocab.counts[u[first][known].astype(np.int64)]
+        mask = n >= least
+        first_words, count_of, u, w, n, own = u[first], count, u[mask], w[mask], n[mask], own[mask]
+        p = np.zeros(len(w))
+        common = w < RARE
+        p[common] = vocab.shares[w[common].astype(np.int64)]
+        p[~common] = shares[np.searchsorted(rare, w[~common])] if len(rare) else 0.0
+        kept = _kept(n, values)
+        backoff = _backoff(np.bincount(own, kept, len(count_of)), np.bincount(own, p, len(count_of)), count_of)
+        hot = np.flatnonzero(known)
+        hot = hot[vocab.spread[first_words[hot].astype(np.int64)]]
+        backoff[hot] = elsewhere[first_words[hot].astype(np.int64)]
+        gains = np.log10(kept / (count_of[own] + 1)) - np.log10(p)
+        keys = pair_keys(u, w)
+        order = np.argsort(keys)
+        keys, gains = keys[order], gains[order]
+
+        blocks, texts, sums = [], [], []
+        for row in asked.to_pylist():
+            u, w, text = grown(row["u"], np.uint64), grown(row["w"], np.uint64), grown(row["n"], np.uint32)
+            at = np.minimum(np.searchsorted(first_words, u), max(len(first_words) - 1, 0))
+            gain = np.where(first_words[at] == u, backoff[at], 0.0) if len(first_words) else np.zeros(len(u))
+            hot = np.flatnonzero(u < RARE)
+            hot = hot[vocab.spread[u[hot].astype(np.int64)]]
+            gain[hot] = elsewhere[u[hot].astype(np.int64)]
+            if len(keys):
+                asked_keys = pair_keys(u, w)
+                at = np.minimum(np.searchsorted(keys, asked_keys), len(keys) - 1)
+                met = keys[at] == asked_keys
+                gain[met] = gains[at[met]]
+            places = np.unique(text)
+            total = np.bincount(text, gain)[places]
+            blocks.append(row["block"])
+            texts.append(shrunk(places))
+            sums.append(shrunk(np.rint(total / STEP).astype(np.int64)))
+        return pa.table({"block": pa.array(blocks, pa.int64()), "texts": pa.array(texts, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+    def add(rows: pa.Table) -> pa.Table:
+        texts, sums = _column(rows, "texts", np.uint32), _column(rows, "sums", np.int64)
+        total = np.zeros(int(texts.max()) + 1, np.int64)
+        np.add.at(total, texts, sums)
+        return pa.table({"row": np.arange(len(total)) + rows["block"][0].as_py(), "gain": total * STEP})
+
+    none = F.lit(None)
+    held = model.pairs.select("bucket", "u", "w", "n", none.cast("bigint").alias("rare"), none.cast("double").alias("p")).unionByName(
+        model.rare.select("bucket", none.cast("binary").alias("u"), none.cast("binary").alias("w"), none.cast("binary").alias("n"), F.col("w").alias("rare"), "p")
     )
-    return Model(keep(word_table, "model-word-scores"), keep(_with_key(pair_table), "model-pair-scores"), tokens,
-                 log10(SMOOTHING) - base_total, unknown, start.backoff if start else 0.0)
-
-
-def _with_key(pairs: DataFrame) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            u, w = (np.asarray(b[c]).view(np.uint64) for c in ("u", "w"))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(u, w).view(np.int64)), b["c"], b["score"]], ["key", "c", "score"])
-
-    return pairs.mapInArrow(scan, "key bigint, c bigint, score double")
+    asked = sent_pairs(docs, vocabulary, model.buckets, placed=True)
+    found = asked.groupBy("bucket").cogroup(held.groupBy("bucket")).applyInArrow(look_up, "block bigint, texts binary, sums binary")
+    return found.groupBy("block").applyInArrow(add, "row bigint, gain double")
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
@@ -254,36 +388,30 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     Tokens are words, upper-case ASCII letters as lower case, and one end for
     each text; null and empty texts have the end alone. ``score`` is the log10
     probability of the text. ``base_score`` adds a tenth to each word's count and
-    knows no pairs. Words outside the model share one probability. Repeated rows
-    get equal results, an empty table no rows. Other columns are not read.
+    knows no pairs. Words outside the model share one probability. A text must fit
+    in memory. Repeated rows get equal results, an empty table no rows. Other
+    columns are not read. ``docs`` is read twice and must give its rows in the same
+    partitions and order, as a table does.
     """
-    context = docs.sparkSession.sparkContext
-    words = context.broadcast(Head(_frequent(model.words, model.tokens, WORD_SHARE).select("key", "base", "score").toArrow(), ["base", "score"]))
-    pairs = context.broadcast(Head(_frequent(model.pairs, model.tokens, PAIR_SHARE).select("key", "score").toArrow(), ["score"]))
-    wanted = context.broadcast(HashFilter(model.pairs.select("key"), "key"))
-    unknown_base, unknown_score, start = model.unknown_base, model.unknown_score, model.start_score
+    vocabulary, unknown_base, unknown_score = model.vocabulary, model.unknown_base, model.unknown_score
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
+        vocab, row = vocabulary.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in chunks(batch, "text"):
                 tokens = text_tokens(part["text"])
                 n, size = np.diff(tokens.first), part.num_rows
                 own = np.repeat(np.arange(size), n)
-                known, (base, score) = words.value.find(tokens.words)
-                keys = pair_keys(tokens.before, tokens.words)
-                met, (gain,) = pairs.value.find(keys)
-                total = n * unknown_score + start + np.bincount(own[known], score, size) + np.bincount(own[met], gain, size)
-                rest = ~met & wanted.value.has(keys)
-                lost = np.concatenate([np.flatnonzero(~known), np.flatnonzero(rest)])
-                left = np.concatenate([tokens.words[~known], keys[rest]]).view(np.int64)
-                order = np.argsort(own[lost], kind="stable")
+                codes = vocab.codes(tokens.words)
+                known = codes < RARE
+                at, lost = codes[known].astype(np.int64), np.flatnonzero(~known)
                 lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(own[lost][order], np.arange(size + 1)).astype(np.int32)), pa.array(left[order])
+                    pa.array(np.searchsorted(own[lost], np.arange(size + 1)).astype(np.int32)), pa.array(tokens.words[lost].view(np.int64))
                 )
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + size)), part["doc_id"], pa.array(n), pa.array(np.bincount(own[known], minlength=size)),
-                     pa.array(n * unknown_base + np.bincount(own[known], base, size)), pa.array(total), lists],
+                     pa.array(n * unknown_base + np.bincount(own[known], vocab.base[at], size)),
+                     pa.array(n * unknown_score + np.bincount(own[known], vocab.score[at], size)), lists],
                     ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rest"],
                 )
                 row += size
@@ -292,15 +420,12 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     found = keep(docs.select("doc_id", "text").mapInArrow(
         scan, f"row bigint, doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, rest array<bigint>"
     ), "scored-tokens")
-    table = model.words.select("key", "base", "score", F.lit(1).alias("known")).unionByName(
-        model.pairs.select("key", F.lit(0.0).alias("base"), "score", F.lit(0).alias("known"))
-    )
-    more = found.select("row", F.explode("rest").alias("key")).join(table, "key").groupBy("row").agg(
-        F.sum("base").alias("more_base"), F.sum("score").alias("more_score"), F.sum("known").alias("more_known")
+    more = found.select("row", F.explode("rest").alias("w")).join(model.words, "w").groupBy("row").agg(
+        F.sum("base").alias("more_base"), F.sum("score").alias("more_score"), F.count("*").alias("more_known")
     )
-    plus = lambda a: (F.col(a) + F.coalesce(F.col("more_" + a.removesuffix("_score").removeprefix("n_")), F.lit(0))).alias(a)
-    return found.drop("rest").join(more, "row", "left").select(
-        "doc_id", "n_tokens", plus("n_known"), plus("base_score"), (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score")
+    plus = lambda a, *b: sum((F.coalesce(F.col(x), F.lit(0)) for x in b), F.col(a)).alias(a)
+    return found.drop("rest").join(more, "row", "left").join(pair_gains(docs, model), "row", "left").select(
+        "doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more_score", "gain")
     )
 
 
