@@ -89,6 +89,11 @@ def fit_grades(features: np.ndarray, first: np.ndarray, grades: np.ndarray, leve
     return GradeModel(weights, start[0] + np.r_[0.0, np.cumsum(np.exp(gaps))])
 
 
+def drawn(rated: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """At most ``texts`` rows that have a grade, the same ones in every run: the first by a hash of ``doc_id``, then by the other columns."""
+    return rated.filter("grade is not null").orderBy(F.xxhash64("doc_id"), *rated.columns).limit(texts)
+
+
 def fit(rated: DataFrame, levels: int, texts: int = SAMPLE_TEXTS) -> GradeModel:
     """A model from ``doc_id, text, grade``, grades from 0 to ``levels - 1``, fitted on at most ``texts`` rows.
 
@@ -102,13 +107,8 @@ def fit(rated: DataFrame, levels: int, texts: int = SAMPLE_TEXTS) -> GradeModel:
                 lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(features))
                 yield pa.RecordBatch.from_arrays([part["grade"], lists], ["grade", "features"])
 
-    rated = rated.filter("grade is not null")
-    share = min(1.0, texts / max(rated.count(), 1))
-    sample = rated.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    rows = (
-        sample.select("text", F.col("grade").cast("int").alias("grade")).mapInArrow(scan, "grade int, features array<int>")
-        .limit(2 * texts).toArrow()
-    )
+    sample = drawn(rated.select("doc_id", "text", F.col("grade").cast("int").alias("grade")), texts)
+    rows = sample.select("text", "grade").mapInArrow(scan, "grade int, features array<int>").toArrow()
     lists = rows["features"].combine_chunks()
     lists = lists if isinstance(lists, pa.ListArray) else pa.concat_arrays(lists.chunks or [pa.array([], pa.list_(pa.int32()))])
     first = np.asarray(lists.offsets, np.int64)
@@ -150,4 +150,5 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document in ``folder``, learnt from the rated ones; good documents are selected."""
     docs = read(spark, folder, "documents", ["doc_id", "text"])
     ratings = read(spark, folder, "labels", ["doc_id", "quality", "toxic"]).select("doc_id", rating_grade().alias("grade"))
-    return graded(docs, fit(docs.join(ratings, "doc_id"), levels=3), least=2)
+    # The ratings are drawn first, so that few texts are read into the model, however many are rated.
+    return graded(docs, fit(docs.join(F.broadcast(drawn(ratings)), "doc_id"), levels=3), least=2)
