@@ -17,6 +17,7 @@ from starloom.functions.dates import fiscal_quarter, fiscal_year
 from starloom.functions.geo import STATE_NAMES
 from starloom.functions.keys import folded_key
 from starloom.functions.text import acronym, strip_all, upper_name
+from starloom.operators.components import connected_components
 from starloom.operators.pick import latest_version
 from starloom.operators.quality import orphan_report, star_validation
 from starloom.operators.ranking import exact_percentiles, rank_within, top_k_per_group
@@ -616,3 +617,50 @@ def agency_vendor_concentration(current: DataFrame) -> DataFrame:
 def agency_vendor_concentration_job(spark, base_dir):
     """Vendor concentration per agency and fiscal year."""
     return agency_vendor_concentration(_current(spark, base_dir))
+
+
+def organisations(awards: DataFrame) -> DataFrame:
+    """The organisation of every recipient name: names that share a registration id, directly or through others.
+
+    An organisation is called by the smallest of its names. Each id links its names
+    to the smallest one, so an id with very many names gives one link for each.
+    """
+    uei = F.upper(strip_all(F.col("recipient_uei")))
+    rows = awards.select(upper_name(F.col("recipient_name")).alias("name"), F.when(uei != "", uei).alias("uei"), "award_id").distinct()
+    rows = stage(rows, output_dir(awards.sparkSession, "organisations"))
+    pairs = rows.where(F.col("uei").isNotNull()).select("name", "uei").distinct()
+    links = pairs.join(pairs.groupBy("uei").agg(F.min("name").alias("first_name")), "uei").select(F.col("first_name").alias("a"), F.col("name").alias("b"))
+    found = connected_components(links.where("a <> b")).select(F.col("node").alias("name"), "component")
+    named = rows.join(found, "name", "left").withColumn("organisation", F.coalesce("component", "name"))
+    sizes = named.groupBy("organisation").agg(
+        F.count_distinct("name").alias("names"), F.count_distinct("uei").alias("ueis"), F.count_distinct("award_id").alias("awards")
+    )
+    return named.select("name", "organisation").distinct().join(sizes, "organisation").select("name", "organisation", "names", "ueis", "awards")
+
+
+def cost_growth(awards: DataFrame) -> DataFrame:
+    """How each award's amount has changed over its versions, for awards with two or more."""
+    versions = awards.where(F.col("award_amount").isNotNull()).groupBy("award_id", "last_modified").agg(F.max("award_amount").alias("amount"))
+    before = F.lag("amount").over(Window.partitionBy("award_id").orderBy("last_modified"))
+    g = versions.withColumn("step", F.col("amount") - before).groupBy("award_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.min("last_modified").alias("first_modified"), F.max("last_modified").alias("last_modified"),
+        F.min_by("amount", "last_modified").alias("first_amount"), F.max_by("amount", "last_modified").alias("current_amount"),
+        F.max("amount").alias("peak_amount"), F.max("step").alias("largest_step"),
+    ).where(F.col("versions") > 1)
+    change = F.col("current_amount") - F.col("first_amount")
+    return g.select(
+        "award_id", "versions", "first_modified", "last_modified", "first_amount", "current_amount", "peak_amount", change.alias("change"),
+        (F.try_divide(change, F.abs("first_amount")) * 100).alias("growth_pct"), "largest_step",
+    )
+
+
+def organisations_job(spark, base_dir):
+    """Recipients resolved into organisations."""
+    configure(spark)
+    return organisations(read_table(spark, base_dir, "awards").select("recipient_name", "recipient_uei", "award_id"))
+
+
+def cost_growth_job(spark, base_dir):
+    """Growth of every award since its first version."""
+    configure(spark)
+    return cost_growth(read_table(spark, base_dir, "awards").select("award_id", "last_modified", "award_amount"))

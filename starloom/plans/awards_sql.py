@@ -227,3 +227,36 @@ SELECT awarding_agency, fiscal_year, count(*) AS vendors, sum(vendor_total) AS t
   10000 * sum(vendor_total * vendor_total) / (sum(vendor_total) * sum(vendor_total)) AS hhi
 FROM vt WHERE vendor_total > 0 GROUP BY 1, 2
 """
+
+COST_GROWTH = """
+WITH versions AS (
+  SELECT award_id, last_modified, max(award_amount) AS amount FROM awards WHERE award_amount IS NOT NULL GROUP BY ALL
+), steps AS (
+  SELECT *, amount - lag(amount) OVER (PARTITION BY award_id ORDER BY last_modified) AS step FROM versions
+), growth AS (
+  SELECT award_id, count(*) AS versions, min(last_modified) AS first_modified, max(last_modified) AS last_version, arg_min(amount, last_modified) AS first_amount,
+    arg_max(amount, last_modified) AS current_amount, max(amount) AS peak_amount, max(step) AS largest_step
+  FROM steps GROUP BY award_id HAVING count(*) > 1
+)
+SELECT award_id, versions, first_modified, last_version AS last_modified, first_amount, current_amount, peak_amount, current_amount - first_amount AS change,
+  (current_amount - first_amount) / nullif(abs(first_amount), 0) * 100 AS growth_pct, largest_step
+FROM growth
+"""
+
+# Links are followed from every name to all that it reaches.
+ORGANISATIONS = r"""
+WITH RECURSIVE named AS (
+  SELECT DISTINCT upper(regexp_replace(recipient_name, '^\s+|\s+$', '', 'g')) AS name,
+    nullif(upper(regexp_replace(recipient_uei, '^\s+|\s+$', '', 'g')), '') AS uei, award_id FROM awards
+), links AS (
+  SELECT DISTINCT a.name AS a, b.name AS b FROM named a JOIN named b USING (uei)
+), reached AS (
+  SELECT name AS a, name AS b FROM named UNION SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+), organisations AS (
+  SELECT a AS name, min(b) AS organisation FROM reached GROUP BY a
+), sizes AS (
+  SELECT organisation, count(DISTINCT name) AS names, count(DISTINCT uei) AS ueis, count(DISTINCT award_id) AS awards
+  FROM named JOIN organisations USING (name) GROUP BY organisation
+)
+SELECT name, organisation, names, ueis, awards FROM organisations JOIN sizes USING (organisation)
+"""

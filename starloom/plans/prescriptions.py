@@ -13,6 +13,7 @@ from starloom.functions.classify import keyword_classify
 from starloom.functions.keys import exact_key
 from starloom.functions.text import folded, strip_all
 from starloom.operators.quality import star_validation
+from starloom.operators.ranking import percentiles_by_group
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
 from starloom.sources.tables import read_table
@@ -252,3 +253,24 @@ def suppression_gate_job(spark, base_dir):
     """Beneficiary suppression gate over all rows."""
     configure(spark)
     return suppression_gate(read_table(spark, base_dir, "prescriptions"))
+
+
+def cost_outliers(rows: DataFrame) -> DataFrame:
+    """Prescribers whose cost per claim is far above the quartiles of their specialty in the same year."""
+    specialty = F.lower(strip_all(F.col("specialty")))
+    p = rows.withColumn("specialty", specialty).where(F.col("specialty") != "").groupBy("specialty", "year", "npi").agg(
+        F.sum("total_claims").alias("claims"), F.sum("total_drug_cost").alias("cost")
+    ).where(F.col("claims") > 0).withColumn("cost_per_claim", F.col("cost") / F.col("claims"))
+    p = stage(p, output_dir(rows.sparkSession, "prescriber_costs"))
+    peers = p.groupBy("specialty", "year").agg(F.count(F.lit(1)).alias("peers"))
+    quartiles = percentiles_by_group(p, ["specialty", "year"], "cost_per_claim", {"q1": 0.25, "peer_median": 0.5, "q3": 0.75})
+    far = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
+    return p.join(quartiles.join(peers, ["specialty", "year"]), ["specialty", "year"]).where(F.col("cost_per_claim") > far).select(
+        "specialty", "year", "npi", "claims", "cost", "cost_per_claim", "peers", "peer_median",
+        F.try_divide("cost_per_claim", "peer_median").alias("ratio"),
+    )
+
+
+def cost_outliers_job(spark, base_dir):
+    """Prescribers with unusually high cost per claim."""
+    return cost_outliers(load(spark, base_dir))

@@ -58,3 +58,15 @@ SELECT count(*) AS rows, count(total_beneficiaries) AS reported, count(total_ben
   0.60 AS threshold, coalesce(count(total_beneficiaries) / nullif(count(*), 0) >= 0.60, true) AS passed
 FROM prescriptions
 """
+
+COST_OUTLIERS = r"""
+WITH costs AS (
+  SELECT lower(regexp_replace(specialty, '^\s+|\s+$', '', 'g')) AS specialty, year, npi, CAST(sum(total_claims) AS BIGINT) AS claims, sum(total_drug_cost) AS cost,
+    sum(total_drug_cost) / sum(total_claims) AS cost_per_claim
+  FROM (SELECT DISTINCT * FROM prescriptions) WHERE trim(specialty) <> '' GROUP BY 1, 2, 3 HAVING sum(total_claims) > 0
+), peers AS (
+  SELECT specialty, year, count(*) AS peers, quantile_cont(cost_per_claim, [0.25, 0.5, 0.75]) AS q FROM costs GROUP BY ALL
+)
+SELECT specialty, year, npi, claims, cost, cost_per_claim, peers, q[2] AS peer_median, cost_per_claim / nullif(q[2], 0) AS ratio
+FROM costs JOIN peers USING (specialty, year) WHERE cost_per_claim > q[3] + 1.5 * (q[3] - q[1])
+"""

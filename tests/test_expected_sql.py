@@ -4,7 +4,7 @@
 import pytest
 
 from starloom.plans import (
-    crypto, crypto_sql, filings, filings_sql, games, games_sql, grid, grid_sql, media, media_sql, ops, ops_sql,
+    awards, awards_sql, crypto, crypto_sql, filings, filings_sql, games, games_sql, grid, grid_sql, media, media_sql, ops, ops_sql,
     prescriptions, prescriptions_sql, risk, risk_sql, sports, sports_sql, vulns, vulns_sql,
 )
 from tests.conftest import check_against_sql
@@ -75,6 +75,9 @@ CASES = [
     (sports.standings_history_job, sports_sql.STANDINGS_HISTORY, ["matches"]),
     (filings.figure_versions_job, filings_sql.POINT_IN_TIME, ["filing_facts"]),
     (risk.return_series_job, risk_sql.RETURN_SERIES, ["coin_history"]),
+    (awards.cost_growth_job, awards_sql.COST_GROWTH, ["awards"]),
+    (awards.organisations_job, awards_sql.ORGANISATIONS, ["awards"]),
+    (prescriptions.cost_outliers_job, prescriptions_sql.COST_OUTLIERS, ["prescriptions"]),
     (crypto.change_bands_job, crypto_sql.CHANGE_BANDS, ["coin_history"]),
     (sports.total_bands_job, sports_sql.TOTAL_BANDS, ["matches"]),
     (grid.demand_peak_days_job, grid_sql.DEMAND_PEAK_DAYS, ["grid_readings"]),
@@ -94,8 +97,6 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql, tables):
 
 
 def test_recipient_state_mix_matches_sql(spark, sf_small):
-    from starloom.plans import awards, awards_sql
-
     check_against_sql(spark, awards.recipient_state_mix_job, awards_sql.RECIPIENT_STATE_MIX, sf_small, ["awards"])
 
 
