@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+#: Tables of one star that are written at the same time, so that small dimensions don't wait for large facts.
+TABLES_AT_A_TIME = 4
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
     """Write ``df`` as Snappy Parquet at ``path``, optionally partitioned.
@@ -23,9 +27,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 
 def write_tables(tables: Mapping[str, DataFrame], out_dir: str, partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
-    """Write each named table to ``out_dir/<name>``; returns name -> path."""
+    """Write each named table to ``out_dir/<name>``, some at a time; returns name -> path."""
     parts = partition_by or {}
-    return {name: write_table(df, f"{out_dir.rstrip('/')}/{name}", parts.get(name, ())) for name, df in tables.items()}
+    with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
+        paths = {name: pool.submit(write_table, df, f"{out_dir.rstrip('/')}/{name}", parts.get(name, ())) for name, df in tables.items()}
+    return {name: path.result() for name, path in paths.items()}
 
 
 def write_csv(df: DataFrame, path: str) -> str:
