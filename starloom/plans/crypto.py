@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starloom.functions.bands import band_counts
 from starloom.functions.keys import exact_key
 from starloom.operators.pick import order_key, pick_per_key
-from starloom.operators.ranking import top_k_per_group
 from starloom.operators.scalars import scalar_row
 from starloom.session import configure, output_dir
 from starloom.sources.sinks import stage, write_tables
