@@ -132,6 +132,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     judged alike, repeated items count once per id, and items without an id find
     words but are not listed. An empty table gives no rows, an empty ``items`` no
     hits. Columns other than ``doc_id``, ``item_id`` and ``text`` are not read.
+    Whole texts are read, however long; each must fit in memory.
     """
     windows = keep(item_windows(items, window, shingle), "benchmark-windows")
     sizes = [r.run for r in windows.select("run").distinct().collect()] or [shingle]

@@ -122,6 +122,7 @@ def graded(docs: DataFrame, model: GradeModel, least: int) -> DataFrame:
     ``selected`` whether it is at least one half. Null and empty texts are
     graded by the thresholds and the feature for no words. Repeated rows get
     equal results; an empty table gives no rows. Other columns are not read.
+    Whole texts are read, however long; each must fit in memory.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -131,6 +131,7 @@ def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Null texts, texts without a letter, and all texts if the model has learnt no
     language, are ``und`` with score 0. Ties go to the first language by name.
     Repeated rows get equal results; an empty table gives no rows.
+    Whole texts are read, however long; each must fit in memory.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()

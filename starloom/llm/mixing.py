@@ -138,7 +138,7 @@ def _last_place(queue: DataFrame, place, budget: float, slices: int, most: int)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Words of each whole text, with its id and source."""
+    """Words of each whole text, however long, with its id and source; null and empty texts have none."""
     return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
 
 

@@ -158,6 +158,7 @@ def judged(docs: DataFrame, least: int = LEAST_TEXTS) -> DataFrame:
     short text may stray further in word length. Null ``lang`` and ``source``
     form groups of their own; a null text has no words and fails. Repeated rows
     are judged alike. An empty table gives no rows. Other columns aren't read.
+    Whole texts are read, however long; each must fit in memory.
     """
     measures = keep(
         measured(docs).withColumn(

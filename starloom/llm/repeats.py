@@ -171,6 +171,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the other bytes, which may cut a character. Strings never cross texts. Null
     and short texts lose nothing. Repeated rows repeat each other's strings. An
     empty table gives no rows. Other columns are not read.
+    Whole texts are read, however long; each must fit in memory.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     found = repeated_starts(texts.select("key", "text"), length).groupBy("key").agg(

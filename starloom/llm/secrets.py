@@ -137,6 +137,7 @@ def scanned(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
     Null and empty texts have no spans. Every row is scanned by itself, so
     repeated rows get equal spans. A column named ``secret_spans`` is replaced;
     others stay as they are.
+    Whole texts are read, however long; each must fit in memory.
     """
     ratios = pair_ratios(labelled_strings(docs)) if ratios is None else ratios
     return docs.withColumn("secret_spans", secret_spans(F.coalesce("text", F.lit("")), ratios))

@@ -152,6 +152,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, most: int = M
     fingerprint zero and link like any other. Rows that repeat an id stay;
     null ids are never a component's id unless all its ids are null. An empty
     table gives no rows. Other columns are not read.
+    Whole texts are read, however long; each must fit in memory.
     """
     prints = keep(fingerprints(docs, shingle), "simhash-fingerprints")
     ids = prints.groupBy("bits").agg(F.min("doc_id").alias("least_id"))

@@ -1,7 +1,6 @@
 """Judged web addresses against a plain search of all rules."""
 
 import pyarrow as pa
-import xxhash
 
 from starloom.llm import urls
 
