@@ -6,6 +6,9 @@ a document that it takes. Documents are told apart by id and text together, so
 missing or repeated ids neither merge nor multiply different texts. Exact
 repeats of a row pass or fail together, but for near duplicates, of which one
 stays.
+
+An empty table stays empty. Whole texts are read, however long; each must fit in
+memory.
 """
 
 from __future__ import annotations
