@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import first_parsed_date
 from starloom.functions.keys import exact_key
+from starloom.operators.neighbours import nearest_vectors
 from starloom.operators.pick import pick_per_key
 from starloom.operators.ranking import exact_percentiles, top_k_per_group
 from starloom.operators.scalars import scalar_row
@@ -352,3 +353,51 @@ def player_engagement(g: DataFrame) -> DataFrame:
 def player_engagement_job(spark, base_dir):
     """Activity share and hours played per game."""
     return player_engagement(_latest_metrics(spark, base_dir, "name", "players_2weeks", "average_forever"))
+
+
+# ---------------------------------------------------------------- comparables
+
+
+def tag_vectors(latest: DataFrame) -> DataFrame:
+    """``appid, vector``: the tags of each game with their votes as a share of its highest.
+
+    Of a tag written twice the last votes count. Games without positive votes are left out.
+    """
+    entries = F.map_entries(F.from_json("tags", "map<string,bigint>"))
+    votes = lambda tag: F.element_at(F.filter("entries", lambda e: e["key"] == tag), -1)["value"]
+    voted = latest.select("appid", entries.alias("entries")).select("appid", F.filter(
+        F.transform(F.array_distinct("entries.key"), lambda t: F.struct(t.alias("feature"), votes(t).alias("votes"))),
+        lambda x: x["votes"] > 0,
+    ).alias("voted")).where(F.size("voted") > 0)
+    share = lambda x: F.struct(x["feature"].alias("feature"), (x["votes"] / F.array_max("voted.votes")).alias("weight"))
+    return voted.select("appid", F.array_sort(F.transform("voted", share)).alias("vector"))
+
+
+def similar_games(vectors: DataFrame, out_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` games most similar to each game by the votes of its tags.
+
+    Very many games can have the same shares, those with a single tag above all.
+    So distinct vectors are compared, each standing for its first ``k + 1`` games,
+    which are all that any list can need.
+    """
+    first = top_k_per_group(vectors, ["vector"], [("appid", False)], k + 1)
+    heads = stage(first.groupBy("vector").agg(F.min("appid").alias("id"), F.sort_array(F.collect_list("appid")).alias("games")), out_dir, "_heads")
+    near = nearest_vectors(heads.select("id", "vector"), k).unionByName(
+        heads.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
+    )
+    members = near.join(heads.select(F.col("id").alias("other"), "games"), "other").select("id", "similarity", F.explode("games").alias("game"))
+    best = top_k_per_group(members, ["id"], [("similarity", True), ("game", False)], k + 1)
+    lists = best.groupBy("id").agg(F.array_sort(F.collect_list(F.struct((-F.col("similarity")).alias("distance"), "game"))).alias("best"))
+    others = F.slice(F.filter("best", lambda x: x["game"] != F.col("appid")), 1, k)
+    return (
+        vectors.join(heads.select("id", "vector").join(lists, "id"), "vector")
+        .select("appid", F.posexplode(others).alias("place", "found"))
+        .select("appid", (F.col("place") + 1).alias("rank"), F.col("found.game").alias("similar_appid"), (-F.col("found.distance")).alias("similarity"))
+    )
+
+
+def similar_games_job(spark, base_dir):
+    """The ten most similar games of every game by player tags."""
+    out = output_dir(spark, "similar_games")
+    latest = latest_snapshot(load(spark, base_dir).select("appid", "snapshot_date", "positive", "tags"))
+    return similar_games(stage(tag_vectors(latest), out), out)

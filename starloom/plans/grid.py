@@ -341,3 +341,43 @@ def renewable_day_stats_job(spark, base_dir):
 def demand_peak_days_job(spark, base_dir):
     """Peak demand days of every region."""
     return demand_peak_days(load(spark, base_dir))
+
+
+#: Hours that a demand forecast covers.
+FORECAST_HOURS = 168
+#: Readings of one hour of day that an authority needs to count as much as the pattern of all authorities.
+PATTERN_READINGS = 20
+
+
+def demand_forecast(readings: DataFrame, out_dir: str, hours: int = FORECAST_HOURS) -> DataFrame:
+    """Forecast the last ``hours`` hours of demand from what came before them, beside what was observed.
+
+    An authority's forecast is its mean demand plus its daily pattern. Patterns are
+    measured in standard deviations, so that authorities of any size share one; an
+    authority departs from it the more, the more readings it has at that hour.
+    """
+    demand = distinct_rows(readings).where((F.col("data_type") == "demand") & F.col("value").isNotNull())
+    hourly = stage(demand.groupBy("respondent", F.date_trunc("hour", "period").alias("hour")).agg(F.avg("value").alias("actual")), out_dir)
+    last = lit_or_null(scalar_row(hourly, F.max("hour").alias("last"))["last"], "timestamp")
+    start = last - F.make_dt_interval(hours=F.lit(hours - 1))
+
+    past = hourly.where(F.col("hour") < start)
+    levels = past.groupBy("respondent").agg(F.avg("actual").alias("mean"), F.stddev_pop("actual").alias("spread"))
+    stray = F.coalesce(F.try_divide(F.col("actual") - F.col("mean"), F.col("spread")), F.lit(0.0))
+    own = past.join(levels, "respondent").groupBy("respondent", F.hour("hour").alias("hour_of_day")).agg(
+        F.sum(stray).alias("total"), F.count(F.lit(1)).alias("n")
+    )
+    shared = own.groupBy("hour_of_day").agg((F.sum("total") / F.sum("n")).alias("usual"))
+    covered = levels.select("*", F.explode(F.sequence(start, last, F.make_dt_interval(hours=F.lit(1)))).alias("hour"))
+    usual = F.coalesce(F.col("usual"), F.lit(0.0))
+    pattern = usual + F.coalesce((F.col("total") - F.col("n") * usual) / (F.col("n") + PATTERN_READINGS), F.lit(0.0))
+    return (
+        covered.withColumn("hour_of_day", F.hour("hour")).join(shared, "hour_of_day", "left")
+        .join(own, ["respondent", "hour_of_day"], "left").join(hourly, ["respondent", "hour"], "left")
+        .select("respondent", "hour", "actual", (F.col("mean") + F.col("spread") * pattern).alias("forecast"))
+    )
+
+
+def demand_forecast_job(spark, base_dir):
+    """Hourly demand of every authority in the last week, forecast and observed."""
+    return demand_forecast(load(spark, base_dir), output_dir(spark, "grid_demand_forecast"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -190,6 +192,51 @@ def standings_history(g: DataFrame) -> DataFrame:
     )
 
 
+MEAN_RATING = 100.0
+
+
+def _fit_ratings(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Least-squares ratings of one league and season from the summed margins of each pair of teams.
+
+    Conjugate gradients need only sums over the pairs. They start with equal
+    ratings, and no step changes the sum of ratings among linked teams.
+    """
+    codes, teams = pd.factorize(pd.concat([pairs["a"], pairs["b"]]))
+    a, b = codes[: len(pairs)], codes[len(pairs) :]
+    games = pairs["games"].to_numpy(float)
+    sides = lambda x: np.bincount(a, x, len(teams)) - np.bincount(b, x, len(teams))
+    above = np.zeros(len(teams))
+    left = step = sides(pairs["margin"].to_numpy(float))
+    error = first = left @ left
+    for _ in range(10 * len(teams)):
+        if error <= 1e-24 * first:
+            break
+        pull = sides(games * (step[a] - step[b]))
+        size = error / (step @ pull)
+        above, left = above + size * step, left - size * pull
+        error, before = left @ left, error
+        step = left + error / before * step
+    played = np.bincount(a, games, len(teams)) + np.bincount(b, games, len(teams))
+    return pd.DataFrame({
+        "league": pairs["league"].iloc[0], "season": pairs["season"].iloc[0], "team_id": teams,
+        "games": played.astype(int), "rating": MEAN_RATING + above,
+    })
+
+
+def team_ratings(g: DataFrame) -> DataFrame:
+    """Strength of each team in a season, so that differences of ratings fit the winning margins best.
+
+    Teams linked by games have a mean of 100. Games are summed by pair of teams
+    first, so a fit reads one row per pair that met in the season.
+    """
+    home, away = F.col("home_team_id"), F.col("away_team_id")
+    margin = (F.col("home_score") - F.col("away_score")).cast("bigint")
+    pairs = g.where(home != away).groupBy("league", "season", F.least(home, away).alias("a"), F.greatest(home, away).alias("b")).agg(
+        F.count(F.lit(1)).alias("games"), F.sum(F.when(home < away, margin).otherwise(-margin)).alias("margin")
+    )
+    return pairs.groupBy("league", "season").applyInPandas(_fit_ratings, "league string, season int, team_id string, games bigint, rating double")
+
+
 def betting_trends(g: DataFrame) -> DataFrame:
     o = with_outcomes(g)
     sr, tr = F.col("spread_result"), F.col("total_result")
@@ -333,10 +380,20 @@ def player_leaders_job(spark, base_dir):
     return player_leaders(read_any(spark, base_dir, "box_scores"))
 
 
+def _team_games(spark, base_dir):
+    """Final games with teams and scores; rows that tie are told apart by the later date, then the higher scores."""
+    matches = load(spark, base_dir).select("game_id", "league", "date", "status", "home_score", "away_score", "attendance", "home_team_id", "away_team_id")
+    return final_games(matches, [("date", True), ("home_score", True), ("away_score", True)])
+
+
+def team_ratings_job(spark, base_dir):
+    """Ratings of all teams in each league and season."""
+    return team_ratings(_team_games(spark, base_dir))
+
+
 def standings_history_job(spark, base_dir):
     """Write the standings fact, partitioned by season; returns it."""
-    matches = load(spark, base_dir).select("game_id", "league", "date", "status", "home_score", "away_score", "attendance", "home_team_id", "away_team_id")
-    found = standings_history(final_games(matches, [("date", True), ("home_score", True), ("away_score", True)]))
+    found = standings_history(_team_games(spark, base_dir))
     out = output_dir(spark, "standings_history")
     write_tables({"fact_standings": found}, out, {"fact_standings": ["season"]})
     return spark.read.parquet(f"{out}/fact_standings").select(*found.columns)
