@@ -23,6 +23,8 @@ SHARE = 1.5
 MOST_COPIES = 2
 #: Documents in one bucket of the shuffled order, on average.
 BUCKET_ROWS = 5_000
+#: Equal rows that are numbered at a time.
+EQUAL_ROWS = 100_000
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES) -> DataFrame:
@@ -59,6 +61,19 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COP
     )
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``equal_no``, which tells rows with the same id, source and size apart.
+
+    Equal rows are counted and made anew, so that no task has to gather them.
+    """
+    first = F.col("block") * EQUAL_ROWS
+    return (
+        docs.groupBy("doc_id", "source", "size").agg(F.count("*").alias("n"))
+        .select("*", F.explode(F.expr(f"sequence(0L, (n - 1) div {EQUAL_ROWS})")).alias("block"))
+        .select("doc_id", "source", "size", F.explode(F.sequence(first, F.least("n", first + EQUAL_ROWS) - 1)).alias("equal_no"))
+    )
+
+
 def mix_sources(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES, seed=17) -> DataFrame:
     """How often the mix takes each document, from a table with ``doc_id``, ``source`` and ``size``.
 
@@ -67,17 +82,17 @@ def mix_sources(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES
     that, and ``finish_time`` the virtual time of its first copy, by which the
     mix can be ordered. Documents are taken whole. Documents without words have
     size 0 and no copies; a null ``source`` is a source of its own. The order
-    depends on ``doc_id`` and ``seed`` alone, so reruns agree; rows that repeat
-    a ``doc_id`` queue one after another. An empty table gives no rows. Other
-    columns are not read. ``sizes`` is read several times: pass a written table.
+    depends on the rows and ``seed`` alone, so reruns agree. Rows that repeat a
+    ``doc_id``, null ids too, are shuffled like any others. An empty table gives
+    no rows. Other columns are not read. ``sizes`` is read several times: pass a written table.
     """
     docs = sizes.select("doc_id", "source", F.col("size").cast("long").alias("size"))
     targets = source_targets(docs, weights, share, most)
     rows, words = docs.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     buckets = rows // BUCKET_ROWS + 1
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    order = F.xxhash64(F.lit(seed), "doc_id", "source", "size", "equal_no")
     queue = (
-        docs.withColumn("shuffled", order).withColumn("bucket", F.pmod("shuffled", F.lit(buckets)))
+        _numbered(docs).withColumn("shuffled", order).withColumn("bucket", F.pmod("shuffled", F.lit(buckets)))
         .join(targets.withColumnRenamed("source", "target_source"), F.col("source").eqNullSafe(F.col("target_source")))
     )
     earlier = W.partitionBy("source_no").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
@@ -86,7 +101,7 @@ def mix_sources(sizes: DataFrame, weights=WEIGHTS, share=SHARE, most=MOST_COPIES
         .select("source_no", "bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("offset"))
     )
     within = (
-        W.partitionBy("source_no", "bucket").orderBy("shuffled", "doc_id", "size")
+        W.partitionBy("source_no", "bucket").orderBy("shuffled", "doc_id", "size", "equal_no")
         .rowsBetween(W.unboundedPreceding, W.currentRow)
     )
     queue = queue.join(offsets, ["source_no", "bucket"]).withColumn("sent", F.col("offset") + F.sum("size").over(within))
