@@ -286,9 +286,33 @@ def top_by_market_cap_job(spark, base_dir):
     return top_by_market_cap(_bars(spark, base_dir, "symbol", "name", "market_cap", "total_volume"))
 
 
+def _venues(exchanges: DataFrame) -> DataFrame:
+    """One row per trading venue."""
+    return exchanges.groupBy("exchange_id").agg(*[F.max(c).alias(c) for c in ("name", "country", "trust_score", "trade_volume_24h_btc")])
+
+
+def exchange_model(exchanges: DataFrame) -> dict[str, DataFrame]:
+    """Venue dimension and the fact of their daily volume, with each venue's share of all volume in percent."""
+    venues = _venues(exchanges).withColumn("exchange_key", exact_key(F.col("exchange_id")))
+    total = scalar_row(venues, F.sum("trade_volume_24h_btc").alias("total"))["total"]
+    share = F.col("trade_volume_24h_btc") / F.lit(total or None).cast("double") * 100
+    return {
+        "dim_exchange": venues.select("exchange_key", "exchange_id", "name", "country"),
+        "fact_exchange_volume": venues.select("exchange_key", "exchange_id", "trust_score", "trade_volume_24h_btc", share.alias("volume_share_pct")),
+    }
+
+
+def exchange_star_job(spark, base_dir):
+    """Write the venue dimension and volume fact; returns the fact."""
+    configure(spark)
+    out = output_dir(spark, "crypto_exchange_star")
+    write_tables(exchange_model(read_any(spark, base_dir, "exchanges")), out)
+    return spark.read.parquet(f"{out}/fact_exchange_volume")
+
+
 def exchange_league(exchanges: DataFrame, top: int = 10) -> DataFrame:
     """Trading venues as ``report, rank, name, value``: the largest by volume, countries by venues, venues per trust score."""
-    venues = exchanges.groupBy("exchange_id").agg(*[F.max(c).alias(c) for c in ("name", "country", "trust_score", "trade_volume_24h_btc")])
+    venues = _venues(exchanges)
     volume = venues.where(F.col("trade_volume_24h_btc").isNotNull()).select("name", F.col("trade_volume_24h_btc").alias("value"))
     country = venues.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("name")).agg(F.count(F.lit(1)).cast("double").alias("value"))
     trust = venues.groupBy(F.coalesce(F.col("trust_score").cast("string"), F.lit("unknown")).alias("name")).agg(F.count(F.lit(1)).cast("double").alias("value"))

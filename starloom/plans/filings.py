@@ -647,3 +647,21 @@ def company_kpi_view(facts: DataFrame) -> DataFrame:
 def company_kpi_view_job(spark, base_dir):
     """Period ratios with company names."""
     return company_kpi_view(load(spark, base_dir))
+
+
+def form_mix(facts: DataFrame) -> DataFrame:
+    """What arrives on each form for each fiscal period: facts, filings, companies and the share of all facts in percent.
+
+    Filings are counted before companies, so that the heaviest filer's facts shrink to one row per filing first.
+    """
+    by = ["form", "fiscal_period"]
+    filed = without_repeats(facts).groupBy(*by, "cik", "accession_number").agg(F.count(F.lit(1)).alias("facts"))
+    companies = filed.groupBy(*by, "cik").agg(F.sum("facts").alias("facts"), F.count(F.lit(1)).alias("filings"))
+    mix = companies.groupBy(*by).agg(F.sum("facts").alias("facts"), F.sum("filings").alias("filings"), F.count(F.lit(1)).alias("companies"))
+    # One row per form and period: a bounded table, so a single-task window is fine here.
+    return mix.withColumn("fact_share_pct", F.col("facts") / F.sum("facts").over(Window.partitionBy(F.lit(0))) * 100)
+
+
+def form_mix_job(spark, base_dir):
+    """Facts, filings and companies per form and fiscal period."""
+    return form_mix(load(spark, base_dir))

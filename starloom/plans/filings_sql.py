@@ -277,3 +277,9 @@ SELECT cik, taxonomy, concept, unit, start_date, end_date, CAST(row_number() OVE
   filed AS valid_from, lead(filed) OVER w AS valid_to
 FROM starts WINDOW w AS (PARTITION BY cik, taxonomy, concept, unit, start_date, end_date ORDER BY filed)
 """
+
+FORM_MIX = """
+SELECT form, fiscal_period, count(*) AS facts, count(DISTINCT (cik, accession_number)) AS filings, count(DISTINCT cik) AS companies,
+  count(*) / sum(count(*)) OVER () * 100 AS fact_share_pct
+FROM (SELECT DISTINCT * FROM filing_facts) GROUP BY form, fiscal_period
+"""

@@ -381,3 +381,21 @@ def demand_forecast(readings: DataFrame, out_dir: str, hours: int = FORECAST_HOU
 def demand_forecast_job(spark, base_dir):
     """Hourly demand of every authority in the last week, forecast and observed."""
     return demand_forecast(load(spark, base_dir), output_dir(spark, "grid_demand_forecast"))
+
+
+def totals(readings: DataFrame) -> DataFrame:
+    """One row on the whole feed: readings, authorities, regions, days, and total demand and generation in MWh."""
+    of = lambda kind: _sum0(F.when(F.col("data_type") == kind, F.col("value")))
+    days = distinct_rows(readings).groupBy("respondent", "region", F.to_date("period").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), of("demand").alias("demand"), of("generation").alias("generation")
+    )
+    return days.agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"), F.count_distinct("respondent").alias("authorities"),
+        F.count_distinct("region").alias("regions"), F.count_distinct("day").alias("days"),
+        _sum0(F.col("demand")).alias("demand_mwh"), _sum0(F.col("generation")).alias("generation_mwh"),
+    )
+
+
+def totals_job(spark, base_dir):
+    """Totals of all grid readings in one row."""
+    return totals(load(spark, base_dir))

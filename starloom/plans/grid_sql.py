@@ -120,3 +120,10 @@ WITH days AS (
 SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY demand_mwh DESC, day) AS INTEGER) AS rank, day, demand_mwh
 FROM days QUALIFY row_number() OVER (PARTITION BY region ORDER BY demand_mwh DESC, day) <= 10
 """
+
+TOTALS = """
+SELECT count(*) AS readings, count(DISTINCT respondent) AS authorities, count(DISTINCT region) AS regions,
+  count(DISTINCT CAST(period AS DATE)) AS days, coalesce(sum(value) FILTER (data_type = 'demand'), 0) AS demand_mwh,
+  coalesce(sum(value) FILTER (data_type = 'generation'), 0) AS generation_mwh
+FROM (SELECT DISTINCT * FROM grid_readings)
+"""

@@ -176,9 +176,17 @@ def talent_leaders(credits: DataFrame, titles: DataFrame, k: int = 10) -> DataFr
 
 
 def titles_by_decade(titles: DataFrame) -> DataFrame:
-    y = _as_int(F.col("start_year"))
-    t = titles.withColumn("_y", y).where(F.col("_y").between(1900, 2025))
-    return t.groupBy((F.floor(F.col("_y") / 10) * 10).cast("int").alias("decade")).agg(
+    return _titles_by(titles, 1900, (F.floor(F.col("_y") / 10) * 10).cast("int").alias("decade"))
+
+
+def titles_by_year(titles: DataFrame) -> DataFrame:
+    """The figures of :func:`titles_by_decade` for each year from 2015."""
+    return _titles_by(titles, 2015, F.col("_y").alias("year"))
+
+
+def _titles_by(titles: DataFrame, first: int, period: Column) -> DataFrame:
+    t = titles.withColumn("_y", _as_int(F.col("start_year"))).where(F.col("_y").between(first, 2025))
+    return t.groupBy(period).agg(
         F.count(F.lit(1)).alias("titles"), F.count("average_rating").alias("rated"), F.avg("average_rating").alias("mean_rating"),
         F.avg(_as_int(F.col("runtime_minutes"))).alias("mean_runtime"),
         F.coalesce(F.sum("num_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
@@ -252,3 +260,8 @@ def prolific_actors(credits: DataFrame, titles: DataFrame, k: int = 100, min_rat
 def prolific_actors_job(spark, base_dir):
     """Top 100 actors by rated titles."""
     return prolific_actors(load_credits(spark, base_dir), load_titles(spark, base_dir))
+
+
+def titles_by_year_job(spark, base_dir):
+    """Titles, ratings, runtimes and votes per year from 2015."""
+    return titles_by_year(load_titles(spark, base_dir))

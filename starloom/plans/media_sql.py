@@ -77,3 +77,10 @@ SELECT CAST(row_number() OVER (ORDER BY rated_titles DESC, mean_rating DESC, g.n
   rated_titles, mean_rating, total_votes
 FROM g LEFT JOIN n ON g.nconst = n.nconst ORDER BY rated_titles DESC, mean_rating DESC, g.nconst LIMIT 100
 """
+
+TITLES_BY_YEAR = """
+WITH t AS (SELECT *, TRY_CAST(start_year AS INTEGER) AS year, TRY_CAST(runtime_minutes AS INTEGER) AS runtime FROM titles)
+SELECT year, count(*) AS titles, count(average_rating) AS rated, avg(average_rating) AS mean_rating, avg(runtime) AS mean_runtime,
+  CAST(coalesce(sum(num_votes), 0) AS BIGINT) AS total_votes
+FROM t WHERE year BETWEEN 2015 AND 2025 GROUP BY year
+"""

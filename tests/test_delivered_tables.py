@@ -8,7 +8,7 @@ from starloom.operators.components import connected_components
 from starloom.operators.profile import fingerprint
 from starloom.operators.ranking import exact_percentiles, rank_within
 from starloom.plans.awards import schema_drift_gate_job
-from starloom.plans.crypto import exchange_league
+from starloom.plans.crypto import exchange_league, exchange_model
 from starloom.plans.risk import series_points
 from starloom.plans.sports import player_leaders
 from starloom.plans.toolkit import enforce_types, rule_set_job
@@ -82,3 +82,12 @@ def test_venue_league(spark):
                                "exchange_id string, name string, country string, trust_score long, trade_volume_24h_btc double")
     assert {tuple(r) for r in exchange_league(df).collect()} == {
         ("volume", 1, "B", 7.0), ("volume", 2, "A", 5.0), ("country", 1, "X", 2.0), ("trust_score", 1, "9", 2.0), ("trust_score", 2, "unknown", 1.0)}
+
+
+def test_exchange_volume_shares(spark):
+    rows = [("a", "A", None, 7, 30.0), ("a", "A", None, 7, 30.0), ("b", "B", "Malta", None, 10.0), ("c", "C", "Malta", 1, None)]
+    kind = "exchange_id string, name string, country string, trust_score long, trade_volume_24h_btc double"
+    star = exchange_model(spark.createDataFrame(rows, kind))
+    facts = star["fact_exchange_volume"].join(star["dim_exchange"], ["exchange_key", "exchange_id"])
+    assert sorted((r.exchange_id, r.country, r.volume_share_pct) for r in facts.collect()) == [("a", None, 75.0), ("b", "Malta", 25.0), ("c", "Malta", None)]
+    assert exchange_model(spark.createDataFrame([], kind))["fact_exchange_volume"].count() == 0

@@ -82,6 +82,9 @@ CASES = [
     (sports.total_bands_job, sports_sql.TOTAL_BANDS, ["matches"]),
     (grid.demand_peak_days_job, grid_sql.DEMAND_PEAK_DAYS, ["grid_readings"]),
     (grid.renewable_day_stats_job, grid_sql.RENEWABLE_DAY_STATS, ["grid_readings"]),
+    (grid.totals_job, grid_sql.TOTALS, ["grid_readings"]),
+    (filings.form_mix_job, filings_sql.FORM_MIX, ["filing_facts"]),
+    (media.titles_by_year_job, media_sql.TITLES_BY_YEAR, ["titles"]),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES]
 
